@@ -9,6 +9,7 @@ pass, and pivots straight from the tagged rows: one shuffle for the merge, one f
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitetally import rules as R
 from sitetally.operators import indicators as ind
@@ -137,3 +138,96 @@ def concordance_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
 def concordance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of KHIS-to-DATIM concordance across sites reporting in both, per indicator."""
     return ind.concordance_quantiles(ind.concordance(tagged_rule_rows(spark, tables_dir, R.DEFAULT_RULES)))
+
+
+def khis_detail_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KHIS master rows behind the four KHIS rules, once per matching rule, labelled."""
+    return _labelled_master(spark, tables_dir, "KHIS")
+
+
+def datim_detail_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DATIM master rows behind the three DATIM rules, once per matching rule, labelled."""
+    return _labelled_master(spark, tables_dir, "DATIM")
+
+
+def _labelled_master(spark: SparkSession, tables_dir: str, system: str) -> DataFrame:
+    from sitetally.operators.master import MASTER_COLUMNS
+
+    rules = R.rules_for(system)
+    master, _ = rule_inputs(spark, tables_dir, rules)
+    tagged = ind.tag_rows(master, rules, system_col="system")
+    id_name = "datim_data_id" if system == "DATIM" else "khis_data_id"
+    labelled = tagged.withColumn(id_name, F.col("data_id")).withColumn("indicator", F.col("label"))
+    cols = [c for c in MASTER_COLUMNS[system] if c != "attributeOptionCombo"]
+    if system == "KHIS":
+        return labelled.select(id_name, *[c for c in cols if c != id_name], "indicator")
+    return labelled.select(*[c for c in cols if c != id_name], "indicator", id_name)
+
+
+def detail_rows(spark: SparkSession, tables_dir: str, rules=R.DEFAULT_RULES) -> DataFrame:
+    """Row-level extract behind every rule: one row per (source row, matching rule)."""
+    master, ndw = rule_inputs(spark, tables_dir, rules)
+    parts = []
+    master_rules = [r for r in rules if r.source != "NDW"]
+    if master is not None and master_rules:
+        t = ind.tag_rows(master, master_rules, system_col="system")
+        parts.append(
+            t.select(
+                "source",
+                F.col("label").alias("indicator"),
+                "siteCode",
+                F.col("orgUnitName").alias("siteName"),
+                "period",
+                "value",
+                F.col("data_id").alias("row_id"),
+            )
+        )
+    ndw_rules = [r for r in rules if r.source == "NDW"]
+    if ndw is not None and ndw_rules:
+        from sitetally.operators.upsert import row_id_of
+
+        t = ind.tag_rows(ndw, ndw_rules)
+        parts.append(
+            t.select(
+                "source",
+                F.col("label").alias("indicator"),
+                "siteCode",
+                F.col("facilityName").alias("siteName"),
+                F.col("ReportMonth_Year").alias("period"),
+                F.col("value").cast("string").alias("value"),
+                row_id_of([F.col("indicatorName"), F.col("siteCode"), F.col("ReportMonth_Year"), F.col("facilityName"), F.col("value")]).alias("row_id"),
+            )
+        )
+    return ind.union_all(parts)
+
+
+DETAIL_SCHEMA = "indicator string, siteCode string, siteName string, period string, value string, row_id string"
+
+
+def detail_extract_export(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Writes the row-level extract as one CSV dataset per source (each with a header) and reads it back."""
+    from sitetally.sinks.tables import export_by_source
+
+    path = out_path or new_table_path(spark, "detail_extract")
+    export_by_source(detail_rows(spark, tables_dir), path)
+    back = spark.read.schema(DETAIL_SCHEMA + ", source string").option("header", True).csv(path)
+    return back.select("source", "indicator", "siteCode", "siteName", "period", "value", "row_id")
+
+
+def khis_tx_curr_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly KHIS patients on treatment per site with the change from the previous calendar month."""
+    from dataclasses import replace
+
+    from sitetally.functions.periods import is_month
+    from sitetally.operators.quality import month_over_month
+
+    rule = replace(R.KHIS_TX_CURR, periods=None)
+    master, _ = rule_inputs(spark, tables_dir, (rule,))
+    tagged = ind.tag_rows(master.filter(is_month("period") & F.col("siteCode").isNotNull()), (rule,), system_col="system")
+    monthly = tagged.groupBy("siteCode", "period").agg(
+        F.sum(ind.rule_values((rule,))).cast(ind.SUM_TYPE).alias("value")
+    )
+    return month_over_month(monthly).select(
+        "siteCode", "period", "value", F.col("prev_value").cast(ind.SUM_TYPE).alias("prev_value"),
+        F.col("change").cast(ind.SUM_TYPE).alias("change"),
+    )
