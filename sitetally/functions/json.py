@@ -37,5 +37,10 @@ def integral_field(v: Column, path: str) -> Column:
     return (
         F.when(kind.isin(*INTEGRAL_TYPES), F.try_variant_get(v, path, "bigint"))
         .when(kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.try_variant_get(v, path, "bigint"))
+        .when(
+            kind.isin("DOUBLE", "FLOAT")
+            & (F.try_variant_get(v, path, "double") == F.floor(F.try_variant_get(v, path, "double"))),
+            F.try_variant_get(v, path, "bigint"),
+        )
         .when((kind == "STRING") & as_text.rlike("^[0-9]+$"), as_text.try_cast("bigint"))
     )

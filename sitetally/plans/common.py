@@ -93,3 +93,91 @@ def tagged_rule_rows(spark: SparkSession, tables_dir: str, rules: Sequence) -> D
             tagged_long(ndw, ndw_rules) if ndw is not None else None,
         ]
     )
+
+
+# Reference SQL (DuckDB dialect) of the shared building blocks, over the landed tables registered as
+# views under their own names. Query reference SQL is assembled from these fragments.
+
+CURRENT_VALUES_SQL = """
+current_values AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY system, dataElement, orgUnit, period, categoryOptionCombo, attributeOptionCombo
+      ORDER BY fetched_at DESC, batch_id DESC, seq DESC) AS rn
+    FROM data_values
+    WHERE dataElement IS NOT NULL AND orgUnit IS NOT NULL AND period IS NOT NULL
+      AND categoryOptionCombo IS NOT NULL AND attributeOptionCombo IS NOT NULL)
+  WHERE rn = 1
+  UNION ALL
+  SELECT * FROM data_values
+  WHERE dataElement IS NULL OR orgUnit IS NULL OR period IS NULL
+     OR categoryOptionCombo IS NULL OR attributeOptionCombo IS NULL
+)"""
+
+MASTER_SQL = """
+master AS (
+  SELECT v.system,
+    v.categoryOptionCombo AS categoryOptionComboId,
+    c.name AS categoryOptionComboName,
+    split_part(c.name, ',', 1) AS age_group,
+    string_split(c.name, ',')[least(2, len(string_split(c.name, ',')))] AS sex,
+    string_split(c.name, ',')[-1] AS hiv_status,
+    v.dataElement AS dataElementId,
+    e.name AS dataElementName,
+    split_part(e.name, '(', 1) AS program_area,
+    string_split(e.name, ',')[least(2, len(string_split(e.name, ',')))] AS service_del,
+    CASE WHEN v.system = 'KHIS' THEN string_split(e.name, ' ')[-1]
+         ELSE split_part(string_split(e.name, '(')[-1], ',', 1) END AS numerdom,
+    trim(string_split(e.name, ',')[least(3, len(string_split(e.name, ',')))]) AS disaggregation,
+    CASE WHEN lower(string_split(e.name, ':')[-1]) LIKE '%received results%'
+         THEN trim(split_part(trim(string_split(e.name, ',')[least(3, len(string_split(e.name, ',')))]), '/', 1))
+    END AS modality,
+    trim(replace(o.code, 'Keipsl', '')) AS siteCode,
+    v.orgUnit AS orgUnitId,
+    o.name AS orgUnitName,
+    v.period,
+    CASE v.period WHEN '2023Q4' THEN '2024Q1' WHEN '2024Q1' THEN '2024Q2'
+                  WHEN '2024Q2' THEN '2024Q3' WHEN '2024Q3' THEN '2024Q4' ELSE 'N/A' END AS quarter,
+    v.value,
+    v.attributeOptionCombo
+  FROM current_values v
+  LEFT JOIN option_combos c ON c.system = v.system AND c.id = v.categoryOptionCombo
+  LEFT JOIN data_elements e ON e.system = v.system AND e.id = v.dataElement
+  LEFT JOIN org_units o ON o.system = v.system AND o.id = v.orgUnit
+)"""
+
+NDW_ROWS_SQL = r"""
+ndw_json AS (
+  SELECT * FROM (
+    SELECT request_id, indicator, CAST(item AS JSON) AS j
+    FROM ndw_items WHERE json_valid(item))
+  WHERE json_type(j) = 'OBJECT'
+),
+ndw_rows AS (
+  SELECT request_id,
+    CASE WHEN json_type(j, '$.FacilityCode') = 'VARCHAR'
+         THEN regexp_replace(json_extract_string(j, '$.FacilityCode'), '^\s+|\s+$', '', 'g') END AS siteCode,
+    CASE WHEN json_type(j, '$.FacilityName') = 'VARCHAR'
+         THEN regexp_replace(json_extract_string(j, '$.FacilityName'), '^\s+|\s+$', '', 'g') END AS facilityName,
+    CASE WHEN json_type(j, '$.County') = 'VARCHAR'
+         THEN regexp_replace(json_extract_string(j, '$.County'), '^\s+|\s+$', '', 'g') END AS countyName,
+    json_extract_string(j, '$.period') AS ReportMonth_Year,
+    CASE WHEN length(json_extract_string(j, '$.period')) > 0 THEN substr(json_extract_string(j, '$.period'), 5, 2) END AS month,
+    CASE WHEN length(json_extract_string(j, '$.period')) > 0 THEN substr(json_extract_string(j, '$.period'), 1, 4) END AS year,
+    CASE WHEN json_type(j, '$.indicator_value') IN ('UBIGINT', 'BIGINT')
+           THEN TRY_CAST(json_extract_string(j, '$.indicator_value') AS BIGINT)
+         WHEN json_type(j, '$.indicator_value') = 'DOUBLE'
+              AND CAST(json_extract_string(j, '$.indicator_value') AS DOUBLE)
+                  = floor(CAST(json_extract_string(j, '$.indicator_value') AS DOUBLE))
+           THEN TRY_CAST(CAST(json_extract_string(j, '$.indicator_value') AS DOUBLE) AS BIGINT)
+         WHEN json_type(j, '$.indicator_value') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(j, '$.indicator_value'), '[0-9]+')
+           THEN TRY_CAST(json_extract_string(j, '$.indicator_value') AS BIGINT)
+    END AS value,
+    CAST(NULL AS VARCHAR) AS program,
+    indicator AS indicatorName
+  FROM ndw_json
+)"""
+
+# Count text summed by its numeric prefix; no prefix counts 0 and NULL stays NULL.
+NUMERIC_PREFIX_SQL = r"""(CASE WHEN {v} IS NULL THEN NULL ELSE coalesce(TRY_CAST(nullif(regexp_extract({v}, '^\s*(-?[0-9]+(\.[0-9]+)?)', 1), '') AS DECIMAL(38,6)), 0) END)"""

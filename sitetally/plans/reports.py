@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from sitetally import rules as R
 from sitetally.operators import indicators as ind
-from sitetally.plans.common import rule_inputs, tagged_rule_rows
+from sitetally.plans.common import (
+    CURRENT_VALUES_SQL,
+    MASTER_SQL,
+    NDW_ROWS_SQL,
+    NUMERIC_PREFIX_SQL,
+    rule_inputs,
+    tagged_rule_rows,
+)
 from sitetally.sinks.tables import new_table_path, write_csv_report
 from sitetally.sources.tables import Tables
 
@@ -231,3 +238,179 @@ def khis_tx_curr_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         "siteCode", "period", "value", F.col("prev_value").cast(ind.SUM_TYPE).alias("prev_value"),
         F.col("change").cast(ind.SUM_TYPE).alias("change"),
     )
+
+
+# Reference SQL (DuckDB) of the indicator and concordance queries, over the landed tables.
+
+
+_VALUE = NUMERIC_PREFIX_SQL.format(v="value")
+_WITH = f"WITH {CURRENT_VALUES_SQL}, {MASTER_SQL}, {NDW_ROWS_SQL}"
+
+_RULE_SELECTS = {
+    "khis_hts_tst_pos": f"""SELECT 'KHIS' AS source, 'HTS_TST_POS' AS indicator, siteCode, orgUnitName AS siteName,
+  CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value, period AS quarter
+FROM master WHERE system = 'KHIS' AND lower(numerdom) IN
+  ('hv01-17','hv01-18','hv01-19','hv01-20','hv01-21','hv01-22','hv01-23','hv01-24','hv01-25')
+GROUP BY siteCode, orgUnitName, period""",
+    "khis_tx_curr": f"""SELECT 'KHIS' AS source, 'TX_CURR' AS indicator, siteCode, orgUnitName AS siteName,
+  CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value, period AS quarter
+FROM master WHERE system = 'KHIS' AND period = '202406' AND lower(numerdom) IN
+  ('hv03-028','hv03-029','hv03-030','hv03-031','hv03-032','hv03-033','hv03-034','hv03-035','hv03-036','hv03-037')
+GROUP BY siteCode, orgUnitName, period""",
+    "khis_mat_haart": f"""SELECT 'KHIS' AS source, 'MAT_HAART' AS indicator, siteCode, orgUnitName AS siteName,
+  CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value, period AS quarter
+FROM master WHERE system = 'KHIS' AND lower(numerdom) IN ('hv02-16','hv02-17','hv02-18','hv02-19','hv02-21')
+GROUP BY siteCode, orgUnitName, period""",
+    "khis_infant_prophylaxis": f"""SELECT 'KHIS' AS source, 'Infant Profilaxis' AS indicator, siteCode, orgUnitName AS siteName,
+  CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value, period AS quarter
+FROM master WHERE system = 'KHIS' AND lower(numerdom) IN ('hv02-39','hv02-40','hv02-41')
+GROUP BY siteCode, orgUnitName, period""",
+    "datim_hts_tst_pos": f"""SELECT 'DATIM' AS source, 'HTS_TST_POS' AS indicator, siteCode, orgUnitName AS siteName,
+  CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value, quarter
+FROM master WHERE system = 'DATIM' AND lower(program_area) = 'hts_tst ' AND lower(hiv_status) = ' positive'
+  AND quarter = '2024Q3'
+GROUP BY siteCode, orgUnitName, quarter""",
+    "datim_tx_curr": f"""SELECT 'DATIM' AS source, 'TX_CURR' AS indicator, siteCode, orgUnitName AS siteName,
+  CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value, quarter
+FROM master WHERE system = 'DATIM' AND contains(lower(dataElementId), lower('Pk8dWn2sLqT')) AND quarter = '2024Q3'
+GROUP BY siteCode, orgUnitName, quarter""",
+    "datim_mat_haart": f"""SELECT 'DATIM' AS source, 'MAT_HAART' AS indicator, siteCode, orgUnitName AS siteName,
+  CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value, quarter
+FROM master WHERE system = 'DATIM' AND lower(program_area) LIKE '%pmtct_art%' AND quarter = '2024Q3'
+GROUP BY siteCode, orgUnitName, quarter""",
+    "ndw_hts_tst_pos": """SELECT 'NDW' AS source, 'HTS_TST_POS' AS indicator, siteCode, facilityName AS siteName,
+  CAST(sum(value) AS DECIMAL(38,6)) AS value, ReportMonth_Year AS quarter
+FROM ndw_rows WHERE indicatorName = 'HTSTSTPOS' AND ReportMonth_Year IN ('202404','202405','202406')
+GROUP BY siteCode, facilityName, ReportMonth_Year""",
+    "ndw_tx_curr": """SELECT 'NDW' AS source, 'TX_CURR' AS indicator, siteCode, facilityName AS siteName,
+  CAST(sum(value) AS DECIMAL(38,6)) AS value, ReportMonth_Year AS quarter
+FROM ndw_rows WHERE indicatorName = 'TXCURR' AND ReportMonth_Year = '202406'
+GROUP BY siteCode, facilityName, ReportMonth_Year""",
+}
+
+KHIS_HTS_TST_POS_SQL = f"{_WITH} {_RULE_SELECTS['khis_hts_tst_pos']}"
+KHIS_TX_CURR_SQL = f"{_WITH} {_RULE_SELECTS['khis_tx_curr']}"
+KHIS_MAT_HAART_SQL = f"{_WITH} {_RULE_SELECTS['khis_mat_haart']}"
+KHIS_INFANT_PROPHYLAXIS_SQL = f"{_WITH} {_RULE_SELECTS['khis_infant_prophylaxis']}"
+DATIM_HTS_TST_POS_SQL = f"{_WITH} {_RULE_SELECTS['datim_hts_tst_pos']}"
+DATIM_TX_CURR_SQL = f"{_WITH} {_RULE_SELECTS['datim_tx_curr']}"
+DATIM_MAT_HAART_SQL = f"{_WITH} {_RULE_SELECTS['datim_mat_haart']}"
+NDW_HTS_TST_POS_SQL = f"{_WITH} {_RULE_SELECTS['ndw_hts_tst_pos']}"
+NDW_TX_CURR_SQL = f"{_WITH} {_RULE_SELECTS['ndw_tx_curr']}"
+
+_LONG = "long_rows AS (" + "\nUNION ALL\n".join(f"({s})" for s in _RULE_SELECTS.values()) + ")"
+
+CONSOLIDATE_INDICATORS_SQL = f"{_WITH}, {_LONG} SELECT * FROM long_rows"
+
+_PIVOT = """pivoted AS (
+  SELECT indicator, siteCode,
+    coalesce(CAST(sum(CASE WHEN source = 'DATIM' THEN value END) AS DOUBLE), 0.0) AS DATIM,
+    coalesce(CAST(sum(CASE WHEN source = 'KHIS' THEN value END) AS DOUBLE), 0.0) AS KHIS,
+    coalesce(CAST(sum(CASE WHEN source = 'NDW' THEN value END) AS DOUBLE), 0.0) AS NDW
+  FROM long_rows WHERE siteCode IS NOT NULL GROUP BY indicator, siteCode)"""
+
+PIVOT_SOURCES_SQL = f"{_WITH}, {_LONG}, {_PIVOT} SELECT * FROM pivoted"
+
+_RATIOS = """SELECT indicator, siteCode, DATIM, KHIS, NDW,
+  CASE WHEN KHIS <> 0 THEN DATIM / KHIS * 100 ELSE 0.0 END AS concordance_KHIS_to_DATIM,
+  CASE WHEN KHIS <> 0 THEN NDW / KHIS * 100 ELSE 0.0 END AS concordance_KHIS_to_NDW
+FROM pivoted"""
+
+CONCORDANCE_RATIOS_SQL = f"{_WITH}, {_LONG}, {_PIVOT} {_RATIOS}"
+CONCORDANCE_REPORT_SQL = f"{_WITH}, {_LONG}, {_PIVOT} {_RATIOS} ORDER BY indicator, siteCode"
+
+SITE_COVERAGE_GAPS_SQL = f"""{_WITH}, {_LONG},
+present AS (
+  SELECT indicator, siteCode,
+    bool_or(source = 'KHIS') AS k, bool_or(source = 'DATIM') AS d, bool_or(source = 'NDW') AS n
+  FROM long_rows WHERE siteCode IS NOT NULL GROUP BY indicator, siteCode),
+gaps AS (
+  SELECT indicator, siteCode, list_filter([
+      CASE WHEN NOT k THEN 'KHIS' END,
+      CASE WHEN NOT d AND indicator IN ('HTS_TST_POS', 'TX_CURR', 'MAT_HAART') THEN 'DATIM' END,
+      CASE WHEN NOT n AND indicator IN ('HTS_TST_POS', 'TX_CURR') THEN 'NDW' END], lambda x: x IS NOT NULL) AS missing
+  FROM present)
+SELECT * FROM gaps WHERE len(missing) > 0"""
+
+CONCORDANCE_BY_COUNTY_SQL = f"""{_WITH}, {_LONG}, {_PIVOT},
+counts AS (SELECT siteCode, countyName, count(*) AS n FROM analytics_facts GROUP BY siteCode, countyName),
+site_county AS (
+  SELECT siteCode, countyName AS county FROM (
+    SELECT *, row_number() OVER (PARTITION BY siteCode ORDER BY n DESC, countyName ASC) AS rn FROM counts)
+  WHERE rn = 1),
+rolled AS (
+  SELECT p.indicator, coalesce(c.county, 'Unknown') AS county, count(*) AS sites,
+    sum(DATIM) AS DATIM, sum(KHIS) AS KHIS, sum(NDW) AS NDW
+  FROM pivoted p LEFT JOIN site_county c ON c.siteCode = p.siteCode
+  GROUP BY p.indicator, coalesce(c.county, 'Unknown'))
+SELECT indicator, county, sites, DATIM, KHIS, NDW,
+  CASE WHEN KHIS <> 0 THEN DATIM / KHIS * 100 ELSE 0.0 END AS concordance_KHIS_to_DATIM,
+  CASE WHEN KHIS <> 0 THEN NDW / KHIS * 100 ELSE 0.0 END AS concordance_KHIS_to_NDW
+FROM rolled"""
+
+_FQ = """(CASE WHEN regexp_full_match({p}, '[0-9]{{4}}(0[1-9]|1[0-2])')
+           THEN strftime(make_date(CAST(substr({p}, 1, 4) AS INT), CAST(substr({p}, 5, 2) AS INT), 1) + INTERVAL 3 MONTH, '%Y')
+                || 'Q' || CAST(quarter(make_date(CAST(substr({p}, 1, 4) AS INT), CAST(substr({p}, 5, 2) AS INT), 1) + INTERVAL 3 MONTH) AS VARCHAR)
+         WHEN regexp_full_match({p}, '[0-9]{{4}}Q[1-4]')
+           THEN strftime(make_date(CAST(substr({p}, 1, 4) AS INT), (CAST(substr({p}, 6, 1) AS INT) - 1) * 3 + 1, 1) + INTERVAL 3 MONTH, '%Y')
+                || 'Q' || CAST(quarter(make_date(CAST(substr({p}, 1, 4) AS INT), (CAST(substr({p}, 6, 1) AS INT) - 1) * 3 + 1, 1) + INTERVAL 3 MONTH) AS VARCHAR)
+    END)"""
+_LAST_MONTH = "(regexp_full_match({p}, '[0-9]{{4}}(0[1-9]|1[0-2])') AND CAST(substr({p}, 5, 2) AS INT) % 3 = 0)"
+_MONTHLY = "regexp_full_match({p}, '[0-9]{{6}}')"
+
+CONCORDANCE_BY_FISCAL_QUARTER_SQL = f"""{_WITH},
+fq_rows AS (
+  SELECT 'KHIS' AS source, 'HTS_TST_POS' AS indicator, siteCode, {_FQ.format(p='period')} AS fiscal_quarter, {_VALUE} AS value
+  FROM master WHERE system = 'KHIS' AND lower(numerdom) IN
+    ('hv01-17','hv01-18','hv01-19','hv01-20','hv01-21','hv01-22','hv01-23','hv01-24','hv01-25')
+  UNION ALL
+  SELECT 'KHIS', 'TX_CURR', siteCode, {_FQ.format(p='period')}, {_VALUE}
+  FROM master WHERE system = 'KHIS' AND lower(numerdom) IN
+    ('hv03-028','hv03-029','hv03-030','hv03-031','hv03-032','hv03-033','hv03-034','hv03-035','hv03-036','hv03-037')
+    AND (NOT {_MONTHLY.format(p='period')} OR {_LAST_MONTH.format(p='period')})
+  UNION ALL
+  SELECT 'KHIS', 'MAT_HAART', siteCode, {_FQ.format(p='period')}, {_VALUE}
+  FROM master WHERE system = 'KHIS' AND lower(numerdom) IN ('hv02-16','hv02-17','hv02-18','hv02-19','hv02-21')
+  UNION ALL
+  SELECT 'KHIS', 'Infant Profilaxis', siteCode, {_FQ.format(p='period')}, {_VALUE}
+  FROM master WHERE system = 'KHIS' AND lower(numerdom) IN ('hv02-39','hv02-40','hv02-41')
+  UNION ALL
+  SELECT 'DATIM', 'HTS_TST_POS', siteCode, {_FQ.format(p='period')}, {_VALUE}
+  FROM master WHERE system = 'DATIM' AND lower(program_area) = 'hts_tst ' AND lower(hiv_status) = ' positive'
+  UNION ALL
+  SELECT 'DATIM', 'TX_CURR', siteCode, {_FQ.format(p='period')}, {_VALUE}
+  FROM master WHERE system = 'DATIM' AND contains(lower(dataElementId), lower('Pk8dWn2sLqT'))
+  UNION ALL
+  SELECT 'DATIM', 'MAT_HAART', siteCode, {_FQ.format(p='period')}, {_VALUE}
+  FROM master WHERE system = 'DATIM' AND lower(program_area) LIKE '%pmtct_art%'
+  UNION ALL
+  SELECT 'NDW', 'HTS_TST_POS', siteCode, {_FQ.format(p='ReportMonth_Year')}, CAST(value AS DECIMAL(38,6))
+  FROM ndw_rows WHERE indicatorName = 'HTSTSTPOS'
+  UNION ALL
+  SELECT 'NDW', 'TX_CURR', siteCode, {_FQ.format(p='ReportMonth_Year')}, CAST(value AS DECIMAL(38,6))
+  FROM ndw_rows WHERE indicatorName = 'TXCURR'
+    AND (NOT {_MONTHLY.format(p='ReportMonth_Year')} OR {_LAST_MONTH.format(p='ReportMonth_Year')})
+),
+pivoted AS (
+  SELECT indicator, siteCode, fiscal_quarter,
+    coalesce(CAST(sum(CASE WHEN source = 'DATIM' THEN value END) AS DOUBLE), 0.0) AS DATIM,
+    coalesce(CAST(sum(CASE WHEN source = 'KHIS' THEN value END) AS DOUBLE), 0.0) AS KHIS,
+    coalesce(CAST(sum(CASE WHEN source = 'NDW' THEN value END) AS DOUBLE), 0.0) AS NDW
+  FROM fq_rows WHERE siteCode IS NOT NULL AND fiscal_quarter IS NOT NULL
+  GROUP BY indicator, siteCode, fiscal_quarter)
+SELECT indicator, siteCode, fiscal_quarter, DATIM, KHIS, NDW,
+  CASE WHEN KHIS <> 0 THEN DATIM / KHIS * 100 ELSE 0.0 END AS concordance_KHIS_to_DATIM,
+  CASE WHEN KHIS <> 0 THEN NDW / KHIS * 100 ELSE 0.0 END AS concordance_KHIS_to_NDW
+FROM pivoted"""
+
+KHIS_TX_CURR_TREND_SQL = f"""{_WITH},
+monthly AS (
+  SELECT siteCode, period, CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value
+  FROM master WHERE system = 'KHIS' AND siteCode IS NOT NULL
+    AND regexp_full_match(period, '[0-9]{{4}}(0[1-9]|1[0-2])')
+    AND lower(numerdom) IN
+    ('hv03-028','hv03-029','hv03-030','hv03-031','hv03-032','hv03-033','hv03-034','hv03-035','hv03-036','hv03-037')
+  GROUP BY siteCode, period)
+SELECT m.siteCode, m.period, m.value, p.value AS prev_value, m.value - p.value AS change
+FROM monthly m LEFT JOIN monthly p ON p.siteCode = m.siteCode
+  AND p.period = strftime(make_date(CAST(substr(m.period, 1, 4) AS INT), CAST(substr(m.period, 5, 2) AS INT), 1) - INTERVAL 1 MONTH, '%Y%m')"""
