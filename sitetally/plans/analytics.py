@@ -11,7 +11,7 @@ from sitetally.functions import periods as P
 from sitetally.functions.text import clean_admin_names as clean_names
 from sitetally.operators import analytics as A
 from sitetally.operators import work_units as W
-from sitetally.sinks.tables import append_rows, new_table_path, read_table
+from sitetally.sinks.tables import PARTITION_COLUMN, append_rows, new_table_path, period_partition, read_table
 from sitetally.sources import analytics as S
 from sitetally.sources.ndw import NDW_INDICATORS
 from sitetally.sources.tables import Tables
@@ -95,7 +95,7 @@ def load_analytics(
         loaded_at.alias("created_at"),
         loaded_at.alias("updated_at"),
     )
-    append_rows(stamped, facts_table, ("period",))
+    append_rows(stamped.withColumn(PARTITION_COLUMN, period_partition("period")), facts_table, (PARTITION_COLUMN,))
     append_rows(
         validated.filter(~F.col("accepted")).select("request_id", "row_no", *A.FACT_COLUMNS, "reasons"),
         quarantine_table,
@@ -129,7 +129,11 @@ def append_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work_root(spark)
     t = Tables(spark, tables_dir)
     facts = new_table_path(spark, "khis_data")
-    append_rows(t.analytics_facts.select(*STORED_FACT_COLUMNS), facts, ("period",))
+    append_rows(
+        t.analytics_facts.select(*STORED_FACT_COLUMNS).withColumn(PARTITION_COLUMN, period_partition("period")),
+        facts,
+        (PARTITION_COLUMN,),
+    )
     load_analytics(
         spark,
         t.analytics_responses,
@@ -281,3 +285,204 @@ def catalogue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
         )
     )
+
+
+# Reference SQL (DuckDB) of the analytics and work-planning queries, over the landed tables.
+
+_ROWS = """ok AS (
+  SELECT * FROM (
+    SELECT request_id, dx, period, start_date, end_date, CAST(body AS JSON) AS j
+    FROM analytics_responses WHERE status = 200 AND json_valid(body))
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.rows') = 'ARRAY'),
+numbered AS (
+  SELECT request_id, dx, period, start_date, end_date, j,
+    unnest(range(CAST(json_array_length(j, '$.rows') AS BIGINT))) AS row_no
+  FROM ok),
+arows AS (
+  SELECT request_id, dx, period, start_date, end_date, CAST(row_no AS INT) AS row_no,
+    json_extract(j, '$.rows[' || row_no || ']') AS r
+  FROM numbered),
+cells AS (
+  SELECT request_id, dx, period, start_date, end_date, row_no,
+    json_extract_string(r, '$[1]') AS county, json_extract_string(r, '$[2]') AS sub_county,
+    json_extract_string(r, '$[3]') AS ward, json_extract_string(r, '$[4]') AS facility,
+    json_extract_string(r, '$[5]') AS org_unit, json_extract_string(r, '$[7]') AS site_code,
+    CAST(json_array_length(r) AS BIGINT) AS n_cells, r
+  FROM arows)"""
+
+READ_ANALYTICS_ROWS_SQL = f"""WITH {_ROWS}
+SELECT request_id, row_no, county, sub_county, ward, facility, org_unit, site_code,
+  list_transform(range(9, greatest(n_cells, 9)), lambda i: json_extract_string(r, '$[' || i || ']')) AS "values"
+FROM cells"""
+
+CLEAN_ADMIN_NAMES_SQL = f"""WITH {_ROWS}
+SELECT request_id, row_no, replace(county, ' County', '') AS countyName,
+  replace(sub_county, ' Sub County', '') AS subCountyName, replace(ward, ' Ward', '') AS wardName
+FROM cells"""
+
+_ATTACHED = f"""{_ROWS},
+cat AS (
+  SELECT khis_uid, data_element_name, data_element_code, program_area, dataset FROM (
+    SELECT *, row_number() OVER (PARTITION BY khis_uid ORDER BY row_order) AS rn FROM catalogue
+    WHERE khis_uid IS NOT NULL) WHERE rn = 1),
+per_element AS (
+  SELECT c.*, u.k, u.dx_value,
+    CASE WHEN 9 + u.k < c.n_cells THEN json_extract_string(c.r, '$[' || (9 + u.k) || ']') END AS value_text
+  FROM cells c,
+    LATERAL (SELECT unnest(range(len(string_split(c.dx, ';')))) AS k,
+                    unnest(string_split(c.dx, ';')) AS dx_value) u),
+attached AS (
+  SELECT p.*, cat.data_element_name, cat.data_element_code, cat.program_area, cat.dataset
+  FROM per_element p LEFT JOIN cat ON cat.khis_uid = p.dx_value)"""
+
+ATTACH_CATALOGUE_SQL = f"""WITH {_ATTACHED}
+SELECT request_id, row_no, dx_value, value_text, data_element_name, data_element_code, program_area, dataset,
+  start_date, end_date, period FROM attached"""
+
+_COUNT = r"""(CASE WHEN regexp_full_match({t}, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim({t}) AS BIGINT) END)"""
+
+PARSE_COUNT_SQL = f"""WITH {_ATTACHED}
+SELECT request_id, row_no, dx_value, value_text, {_COUNT.format(t='value_text')} AS value FROM attached"""
+
+_FACTS = f"""{_ATTACHED},
+facts AS (
+  SELECT request_id, row_no, replace(county, ' County', '') AS countyName,
+    replace(sub_county, ' Sub County', '') AS subCountyName, replace(ward, ' Ward', '') AS wardName,
+    facility AS facilityName, org_unit AS orgUnitID, site_code AS siteCode, dx_value, start_date, end_date, period,
+    {_COUNT.format(t='value_text')} AS value, data_element_name, data_element_code, program_area, dataset
+  FROM attached),
+validated AS (
+  SELECT *, list_filter([
+      CASE WHEN countyName IS NULL THEN 'countyName is null' END,
+      CASE WHEN subCountyName IS NULL THEN 'subCountyName is null' END,
+      CASE WHEN wardName IS NULL THEN 'wardName is null' END,
+      CASE WHEN facilityName IS NULL THEN 'facilityName is null' END,
+      CASE WHEN orgUnitID IS NULL THEN 'orgUnitID is null' END,
+      CASE WHEN siteCode IS NULL THEN 'siteCode is null' END,
+      CASE WHEN dx_value IS NULL THEN 'dx_value is null' END,
+      CASE WHEN start_date IS NULL THEN 'start_date is null' END,
+      CASE WHEN end_date IS NULL THEN 'end_date is null' END,
+      CASE WHEN period IS NULL THEN 'period is null' END], lambda x: x IS NOT NULL) AS reasons
+  FROM facts)"""
+
+VALIDATE_FACT_ROWS_SQL = f"""WITH {_FACTS}
+SELECT request_id, row_no, dx_value, len(reasons) = 0 AS accepted, reasons FROM validated"""
+
+ANALYTICS_LOAD_SQL = f"""WITH {_FACTS}
+SELECT countyName, subCountyName, wardName, facilityName, orgUnitID, siteCode, dx_value, start_date, end_date, period,
+  value, data_element_name, data_element_code, program_area, dataset
+FROM validated WHERE len(reasons) = 0"""
+
+LEDGER_LATEST_STATUS_SQL = """WITH outcomes AS (
+  SELECT unnest(string_split(dx, ';')) AS dx_value, period,
+    CASE WHEN status = 200 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'
+         THEN 'completed' ELSE 'failed' END AS status,
+    fetched_at AS updated_at, 1 AS is_new, request_id AS rid
+  FROM analytics_responses),
+entries AS (
+  SELECT dx_value, period, status, updated_at, 0 AS is_new, id AS rid FROM load_ledger
+  UNION ALL SELECT * FROM outcomes)
+SELECT dx_value, period, status, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY dx_value, period ORDER BY updated_at DESC, is_new DESC, rid DESC) AS rn
+  FROM entries) WHERE rn = 1"""
+
+LATEST_LOAD_SQL = "SELECT period, dx_value, max(updated_at) AS updated_at FROM analytics_facts GROUP BY period, dx_value"
+
+_RUN_MONTHS = "(SELECT strftime(unnest(generate_series(DATE '2024-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)), '%Y%m') AS period)"
+
+_LATEST_LEDGER = """latest AS (
+  SELECT dx_value, period, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY dx_value, period ORDER BY updated_at DESC, id DESC) AS rn
+    FROM load_ledger) WHERE rn = 1)"""
+
+SKIP_COMPLETED_SQL = f"""WITH {_LATEST_LEDGER},
+units AS (SELECT DISTINCT c.khis_uid AS dx_value, m.period FROM catalogue c, {_RUN_MONTHS} m WHERE c.khis_uid IS NOT NULL)
+SELECT u.dx_value, u.period, l.status AS last_status
+FROM units u LEFT JOIN latest l ON l.dx_value = u.dx_value AND l.period = u.period
+WHERE l.status IS NULL OR l.status <> 'completed'"""
+
+SKIP_LOADED_SQL = f"""WITH units AS (
+  SELECT DISTINCT c.khis_uid AS dx_value, m.period FROM catalogue c, {_RUN_MONTHS} m WHERE c.khis_uid IS NOT NULL)
+SELECT u.dx_value, u.period FROM units u
+WHERE NOT EXISTS (SELECT 1 FROM analytics_facts f WHERE f.dx_value = u.dx_value AND f.period = u.period)"""
+
+ANALYTICS_LOAD_RESUME_SQL = f"""WITH {_LATEST_LEDGER},
+units AS (
+  SELECT c.khis_uid, c.row_order, m.period FROM catalogue c, {_RUN_MONTHS} m WHERE c.khis_uid IS NOT NULL),
+remaining AS (
+  SELECT u.* FROM units u LEFT JOIN latest l ON l.dx_value = u.khis_uid AND l.period = u.period
+  WHERE l.status IS NULL OR l.status <> 'completed'),
+numbered AS (
+  SELECT *, CAST(floor((row_number() OVER (PARTITION BY period ORDER BY row_order) - 1) / 5) + 1 AS INT) AS batch_no
+  FROM remaining)
+SELECT period, batch_no, string_agg(khis_uid, ';' ORDER BY row_order) AS dx FROM numbered GROUP BY period, batch_no"""
+
+FILTER_CATALOGUE_SQL = """SELECT row_order, khis_uid, data_element_name, data_element_code, program_area, dataset
+FROM catalogue WHERE program_area = 'Care and Treatment'"""
+
+LIMIT_CATALOGUE_SQL = """SELECT row_order, khis_uid, data_element_name, data_element_code, program_area, dataset
+FROM catalogue WHERE dataset = 'MOH 731 CT' ORDER BY row_order LIMIT 10"""
+
+EXPAND_WORK_UNITS_SQL = f"""SELECT 'analytics' AS kind, c.khis_uid AS item, c.row_order, m.period
+FROM catalogue c, {_RUN_MONTHS} m WHERE c.khis_uid IS NOT NULL
+UNION ALL
+SELECT 'ndw', i.item, CAST(NULL AS BIGINT), m.period
+FROM (SELECT unnest(['HTSTSTPOS', 'PrEPNEW', 'TXCURR', 'HTSTST', 'TXNEW']) AS item) i, {_RUN_MONTHS} m"""
+
+_BATCHES = f"""batches AS (
+  SELECT period, batch_no, string_agg(khis_uid, ';' ORDER BY row_order) AS dx, CAST(count(*) AS INT) AS n
+  FROM (
+    SELECT c.khis_uid, c.row_order, m.period,
+      CAST(floor((row_number() OVER (PARTITION BY m.period ORDER BY c.row_order) - 1) / 5) + 1 AS INT) AS batch_no
+    FROM catalogue c, {_RUN_MONTHS} m WHERE c.khis_uid IS NOT NULL)
+  GROUP BY period, batch_no)"""
+
+BATCH_WORK_UNITS_SQL = f"WITH {_BATCHES} SELECT * FROM batches"
+
+BUILD_REQUESTS_SQL = f"""WITH {_BATCHES}
+SELECT period, batch_no,
+  '/analytics?dimension=ou:LEVEL-5;&dimension=dx:' || dx || ';&dimension=pe:' || period
+  || ';&displayProperty=NAME&showHierarchy=true&tableLayout=true&columns=dx;pe&rows=ou&hideEmptyRows=true&paging=false' AS path
+FROM batches"""
+
+_RANGES = """ranges AS (
+  SELECT DISTINCT start_date, end_date FROM (
+    SELECT start_date, end_date FROM analytics_responses UNION ALL SELECT start_date, end_date FROM analytics_facts))"""
+
+CALENDAR_MONTH_PERIODS_SQL = f"""WITH {_RANGES}
+SELECT start_date, end_date,
+  strftime(unnest(generate_series(date_trunc('month', start_date), date_trunc('month', end_date), INTERVAL 1 MONTH)), '%Y%m') AS period
+FROM ranges WHERE start_date <= end_date"""
+
+STEPPED_MONTH_PERIODS_SQL = f"""WITH {_RANGES},
+months AS (
+  SELECT start_date, end_date,
+    unnest(generate_series(date_trunc('month', start_date), date_trunc('month', end_date), INTERVAL 1 MONTH)) AS m
+  FROM ranges WHERE start_date <= end_date),
+stepped AS (
+  SELECT start_date, end_date, m,
+    least(day(start_date), min(day(last_day(m))) OVER (PARTITION BY start_date, end_date ORDER BY m
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS d
+  FROM months)
+SELECT start_date, end_date, strftime(m, '%Y%m') AS period FROM stepped
+WHERE make_date(year(m), month(m), d) <= end_date"""
+
+LAST_N_MONTHS_SQL = """SELECT as_of, CAST(date_trunc('month', as_of) - INTERVAL 2 MONTH AS DATE) AS start_date,
+  last_day(as_of) AS end_date
+FROM (SELECT DISTINCT CAST(timezone('UTC', fetched_at) AS DATE) AS as_of FROM analytics_responses)"""
+
+GATE_DATASET_VERSION_SQL = f"""WITH {_RANGES}
+SELECT r.start_date, r.end_date, c.row_order, c.khis_uid, c.dataset
+FROM ranges r, catalogue c
+WHERE c.khis_uid IS NOT NULL AND NOT (c.dataset = 'Ver.2023' AND r.end_date < DATE '2024-02-29')"""
+
+CATALOGUE_COVERAGE_SQL = """WITH cat AS (SELECT khis_uid, count(*) AS catalogue_rows FROM catalogue WHERE khis_uid IS NOT NULL GROUP BY khis_uid),
+req AS (
+  SELECT uid, count(*) AS requests FROM (
+    SELECT DISTINCT request_id, unnest(string_split(dx, ';')) AS uid FROM analytics_responses)
+  GROUP BY uid)
+SELECT c.khis_uid, c.catalogue_rows,
+  EXISTS (SELECT 1 FROM data_elements e WHERE e.system = 'KHIS' AND e.id = c.khis_uid) AS known,
+  (SELECT count(*) FROM analytics_facts f WHERE f.dx_value = c.khis_uid) AS facts,
+  coalesce((SELECT requests FROM req WHERE req.uid = c.khis_uid), 0) AS requests
+FROM cat c"""

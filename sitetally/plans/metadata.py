@@ -99,3 +99,59 @@ def cross_system_site_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decoded_element_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elements with every decoded part, as the masters use them."""
     return decoded_elements(Tables(spark, tables_dir).data_elements)
+
+
+# Reference SQL (DuckDB) of the dimension queries, over the landed tables.
+
+_SECOND = "string_split(name, ',')[least(2, len(string_split(name, ',')))]"
+_THIRD = "string_split(name, ',')[least(3, len(string_split(name, ',')))]"
+
+DECODE_CATEGORY_COMBO_SQL = f"""SELECT id, system, name, split_part(name, ',', 1) AS age_group,
+  {_SECOND} AS sex, string_split(name, ',')[-1] AS hiv_status FROM option_combos"""
+
+DECODE_DATA_ELEMENT_SQL = f"""SELECT id, system, name, split_part(name, '(', 1) AS program_area,
+  {_SECOND} AS service_del, split_part(string_split(name, '(')[-1], ',', 1) AS numerdom,
+  trim({_THIRD}) AS disaggregation FROM data_elements"""
+
+EXTRACT_FORM_CODE_SQL = "SELECT id, name, string_split(name, ' ')[-1] AS numerdom FROM data_elements WHERE system = 'KHIS'"
+
+DERIVE_MODALITY_SQL = f"""SELECT id, name,
+  CASE WHEN lower(string_split(name, ':')[-1]) LIKE '%received results%'
+       THEN trim(split_part(trim({_THIRD}), '/', 1)) END AS modality FROM data_elements"""
+
+NORMALIZE_SITE_CODE_SQL = "SELECT id, code, trim(replace(code, 'Keipsl', '')) AS siteCode FROM org_units"
+
+SITE_CODE_CONFLICTS_SQL = """WITH coded AS (
+  SELECT system, id, name, trim(replace(code, 'Keipsl', '')) AS siteCode FROM org_units)
+SELECT system, siteCode, count(*) AS units,
+  list(id ORDER BY id, name) AS ids, list(name ORDER BY id, name) AS names
+FROM coded WHERE siteCode IS NOT NULL AND siteCode <> ''
+GROUP BY system, siteCode HAVING count(*) >= 2"""
+
+CROSS_SYSTEM_SITE_NAMES_SQL = r"""WITH coded AS (
+  SELECT system, id, name, trim(replace(code, 'Keipsl', '')) AS siteCode,
+    lower(regexp_replace(regexp_replace(name, '\s+', ' ', 'g'), '^\s+|\s+$', '', 'g')) AS cmp
+  FROM org_units)
+SELECT k.siteCode, k.id AS khis_id, d.id AS datim_id, k.name AS khis_name, d.name AS datim_name
+FROM coded k JOIN coded d ON d.siteCode = k.siteCode
+WHERE k.system = 'KHIS' AND d.system = 'DATIM' AND k.siteCode IS NOT NULL AND k.siteCode <> ''
+  AND k.cmp IS DISTINCT FROM d.cmp"""
+
+_METADATA = """metadata AS (
+  SELECT system, 'dataElements' AS kind, id, name, short_name, CAST(NULL AS VARCHAR) AS code FROM data_elements
+  UNION ALL SELECT system, 'categoryOptionCombos', id, name, short_name, NULL FROM option_combos
+  UNION ALL SELECT system, 'organisationUnits', id, name, short_name, code FROM org_units),
+checks AS (
+  SELECT system, kind, count(*) AS rows, count(*) FILTER (WHERE id IS NULL) AS null_ids,
+    count(*) - count(DISTINCT id) - count(*) FILTER (WHERE id IS NULL) AS repeated_ids
+  FROM metadata GROUP BY system, kind)"""
+
+METADATA_REFRESH_SQL = f"""WITH {_METADATA}
+SELECT m.* FROM metadata m JOIN checks c ON c.system = m.system AND c.kind = m.kind
+WHERE c.null_ids = 0 AND c.repeated_ids = 0"""
+
+REPLACE_DIMENSION_SQL = f"""WITH {_METADATA}
+SELECT CASE kind WHEN 'dataElements' THEN 'data_elements' WHEN 'categoryOptionCombos' THEN 'option_combos'
+                 ELSE 'org_units' END AS dimension,
+  system, rows, null_ids, repeated_ids, null_ids = 0 AND repeated_ids = 0 AS accepted
+FROM checks"""

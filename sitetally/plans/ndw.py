@@ -8,7 +8,7 @@ from sitetally import rules as R
 from sitetally.operators import indicators as ind
 from sitetally.operators import ndw as N
 from sitetally.operators.quality import missing_months
-from sitetally.plans.common import ndw_fact_rows
+from sitetally.plans.common import NDW_ROWS_SQL, ndw_fact_rows
 from sitetally.sinks.tables import new_table_path, replace_table
 from sitetally.sources import ndw as S
 from sitetally.sources.tables import Tables
@@ -80,3 +80,58 @@ def ndw_site_name_match(spark: SparkSession, tables_dir: str) -> DataFrame:
         "match_status",
     )
 
+
+
+# Reference SQL (DuckDB) of the NDW queries, over the landed tables.
+
+_NDW_COLS = "siteCode, facilityName, countyName, ReportMonth_Year, month, year, value, program, indicatorName"
+
+NDW_EXTRACT_LOAD_SQL = f"WITH {NDW_ROWS_SQL} SELECT {_NDW_COLS} FROM ndw_rows"
+
+READ_INDICATOR_EXTRACT_SQL = f"WITH {NDW_ROWS_SQL} SELECT request_id, {_NDW_COLS} FROM ndw_rows"
+
+CLEAN_TEXT_FIELDS_SQL = f"""WITH {NDW_ROWS_SQL}
+SELECT request_id, siteCode AS FacilityCode, facilityName AS FacilityName, countyName AS County FROM ndw_rows"""
+
+SPLIT_PERIOD_SQL = f"""WITH {NDW_ROWS_SQL}
+SELECT request_id, ReportMonth_Year AS period, year, month FROM ndw_rows"""
+
+NDW_DETAIL_EXTRACT_SQL = f"""WITH {NDW_ROWS_SQL}
+SELECT {_NDW_COLS} FROM ndw_rows WHERE indicatorName = 'HTSTSTPOS' AND ReportMonth_Year IN ('202404', '202405', '202406')
+UNION ALL
+SELECT {_NDW_COLS} FROM ndw_rows WHERE indicatorName = 'TXCURR' AND ReportMonth_Year = '202406'"""
+
+_TOTALS = """totals AS (
+  SELECT indicatorName, siteCode, ReportMonth_Year, sum(value) AS value, count(*) AS items,
+    count(*) FILTER (WHERE value IS NULL) AS null_values
+  FROM ndw_rows GROUP BY indicatorName, siteCode, ReportMonth_Year)"""
+
+NDW_INDICATOR_TOTALS_SQL = f"WITH {NDW_ROWS_SQL}, {_TOTALS} SELECT * FROM totals"
+
+NDW_HTS_POSITIVITY_SQL = f"""WITH {NDW_ROWS_SQL}, {_TOTALS},
+wide AS (
+  SELECT siteCode, ReportMonth_Year,
+    sum(CASE WHEN indicatorName = 'HTSTSTPOS' THEN value END) AS positives,
+    sum(CASE WHEN indicatorName = 'HTSTST' THEN value END) AS tested
+  FROM totals WHERE siteCode IS NOT NULL AND indicatorName IN ('HTSTSTPOS', 'HTSTST')
+  GROUP BY siteCode, ReportMonth_Year)
+SELECT siteCode, ReportMonth_Year, CAST(positives AS BIGINT) AS positives, CAST(tested AS BIGINT) AS tested,
+  CASE WHEN tested <> 0 THEN CAST(positives AS DOUBLE) / tested * 100 END AS positivity
+FROM wide"""
+
+NDW_MISSING_MONTHS_SQL = f"""WITH {NDW_ROWS_SQL},
+reported AS (
+  SELECT DISTINCT indicatorName, siteCode, ReportMonth_Year AS month FROM ndw_rows
+  WHERE siteCode IS NOT NULL AND regexp_full_match(ReportMonth_Year, '[0-9]{{4}}(0[1-9]|1[0-2])')),
+spans AS (
+  SELECT indicatorName, siteCode,
+    make_date(CAST(substr(min(month), 1, 4) AS INT), CAST(substr(min(month), 5, 2) AS INT), 1) AS first_m,
+    make_date(CAST(substr(max(month), 1, 4) AS INT), CAST(substr(max(month), 5, 2) AS INT), 1) AS last_m
+  FROM reported GROUP BY indicatorName, siteCode),
+inner_months AS (
+  SELECT indicatorName, siteCode, strftime(unnest(generate_series(first_m, last_m, INTERVAL 1 MONTH)), '%Y%m') AS month
+  FROM spans)
+SELECT i.indicatorName, i.siteCode, list(i.month ORDER BY i.month) AS missing
+FROM inner_months i
+WHERE NOT EXISTS (SELECT 1 FROM reported r WHERE r.indicatorName = i.indicatorName AND r.siteCode = i.siteCode AND r.month = i.month)
+GROUP BY i.indicatorName, i.siteCode"""

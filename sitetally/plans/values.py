@@ -12,7 +12,7 @@ from sitetally.operators import quality
 from sitetally.operators import upsert as U
 from sitetally.operators.dimensions import enrich_data_values as enrich
 from sitetally.operators.master import MASTER_COLUMNS, master_for
-from sitetally.plans.common import masters
+from sitetally.plans.common import CURRENT_VALUES_SQL, masters
 from sitetally.sinks.tables import (
     PARTITION_COLUMN,
     new_table_path,
@@ -199,3 +199,132 @@ def fiscal_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     periods = Tables(spark, tables_dir).data_values.select("period").distinct()
     return periods.select("period", fixed_fiscal_quarter("period").alias("quarter"))
+
+
+# Reference SQL (DuckDB) of the data-value queries whose output is fixed, over the landed tables.
+
+_KEY_NULL = (
+    "(dataElement IS NULL OR orgUnit IS NULL OR period IS NULL "
+    "OR categoryOptionCombo IS NULL OR attributeOptionCombo IS NULL)"
+)
+_VALUE_COLS = (
+    "system, dataElement, orgUnit, period, categoryOptionCombo, attributeOptionCombo, "
+    "value, storedBy, comment, followup, created, lastUpdated"
+)
+
+UPSERT_DATA_VALUES_SQL = f"WITH {CURRENT_VALUES_SQL} SELECT {_VALUE_COLS} FROM current_values"
+
+VALUES_AS_OF_SQL = f"""WITH dv AS (SELECT * FROM data_values WHERE fetched_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY system, dataElement, orgUnit, period, categoryOptionCombo, attributeOptionCombo
+      ORDER BY fetched_at DESC, batch_id DESC, seq DESC) AS rn
+    FROM dv WHERE NOT {_KEY_NULL})
+  WHERE rn = 1
+  UNION ALL SELECT * FROM dv WHERE {_KEY_NULL})
+SELECT {_VALUE_COLS} FROM cur"""
+
+UPSERT_DATA_VALUES_THREE_KEY_SQL = f"""WITH keyed AS (
+  SELECT *,
+    first_value(categoryOptionCombo) OVER w_first AS first_coc,
+    first_value(attributeOptionCombo) OVER w_first AS first_aoc,
+    row_number() OVER (PARTITION BY system, dataElement, orgUnit, period
+                       ORDER BY fetched_at DESC, batch_id DESC, seq DESC) AS rn
+  FROM data_values
+  WHERE dataElement IS NOT NULL AND orgUnit IS NOT NULL AND period IS NOT NULL
+  WINDOW w_first AS (PARTITION BY system, dataElement, orgUnit, period ORDER BY fetched_at, batch_id, seq
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT system, dataElement, orgUnit, period, first_coc AS categoryOptionCombo, first_aoc AS attributeOptionCombo,
+  value, storedBy, comment, followup, created, lastUpdated
+FROM keyed WHERE rn = 1
+UNION ALL
+SELECT {_VALUE_COLS} FROM data_values WHERE dataElement IS NULL OR orgUnit IS NULL OR period IS NULL"""
+
+# Audit timestamp text as a UTC instant, mirroring the accepted ISO forms.
+_TS = r"""(CASE
+  WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    THEN TRY_CAST({c} || 'T00:00:00Z' AS TIMESTAMPTZ)
+  WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})')
+    THEN TRY_CAST({c} AS TIMESTAMPTZ)
+  WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?')
+    THEN TRY_CAST({c} || 'Z' AS TIMESTAMPTZ)
+END)"""
+
+PARSE_AUDIT_TIMESTAMPS_SQL = f"""SELECT batch_id, seq, {_TS.format(c='created')} AS created,
+  {_TS.format(c='lastUpdated')} AS lastUpdated FROM data_values"""
+
+INCREMENTAL_CHANGED_VALUES_SQL = f"""WITH {CURRENT_VALUES_SQL},
+parsed AS (SELECT *, {_TS.format(c='lastUpdated')} AS lu FROM current_values)
+SELECT system, dataElement, orgUnit, period, categoryOptionCombo, attributeOptionCombo, value, lu AS lastUpdated
+FROM parsed WHERE lu > TIMESTAMPTZ '2024-10-01 00:00:00+00'"""
+
+ENRICH_DATA_VALUES_SQL = """SELECT v.batch_id, v.seq, v.system, v.dataElement, e.name AS dataElementName,
+  v.categoryOptionCombo, c.name AS categoryOptionComboName, v.orgUnit, o.name AS orgUnitName, o.code AS orgUnitCode,
+  v.period, v.value, v.created, v.lastUpdated
+FROM data_values v
+LEFT JOIN data_elements e ON e.system = v.system AND e.id = v.dataElement
+LEFT JOIN option_combos c ON c.system = v.system AND c.id = v.categoryOptionCombo
+LEFT JOIN org_units o ON o.system = v.system AND o.id = v.orgUnit"""
+
+ORPHAN_DATA_VALUES_SQL = """WITH used AS (
+  SELECT system, 'dataElement' AS dimension, dataElement AS id FROM data_values
+  UNION ALL SELECT system, 'categoryOptionCombo', categoryOptionCombo FROM data_values
+  UNION ALL SELECT system, 'orgUnit', orgUnit FROM data_values),
+known AS (
+  SELECT system, 'dataElement' AS dimension, id FROM data_elements
+  UNION ALL SELECT system, 'categoryOptionCombo', id FROM option_combos
+  UNION ALL SELECT system, 'orgUnit', id FROM org_units)
+SELECT u.system, u.dimension, u.id, count(*) AS rows
+FROM used u WHERE u.id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM known k WHERE k.system = u.system AND k.dimension = u.dimension AND k.id = u.id)
+GROUP BY u.system, u.dimension, u.id"""
+
+DUPLICATE_DELIVERIES_SQL = """WITH d AS (SELECT DISTINCT * FROM data_values),
+per AS (
+  SELECT b.batch_id, b.system, b.rows, coalesce(d.n, 0) AS distinct_rows
+  FROM (SELECT batch_id, system, count(*) AS rows FROM data_values GROUP BY batch_id, system) b
+  LEFT JOIN (SELECT batch_id, system, count(*) AS n FROM d GROUP BY batch_id, system) d
+    ON d.batch_id = b.batch_id AND d.system = b.system)
+SELECT batch_id, system, rows, distinct_rows, rows - distinct_rows AS repeats FROM per WHERE rows > distinct_rows"""
+
+UPSERT_CHANGE_SUMMARY_SQL = f"""WITH ordered AS (
+  SELECT batch_id, system, {_KEY_NULL} AS null_key,
+    row_number() OVER w AS rn,
+    (value IS NOT DISTINCT FROM lag(value) OVER w) AND (storedBy IS NOT DISTINCT FROM lag(storedBy) OVER w)
+      AND (comment IS NOT DISTINCT FROM lag(comment) OVER w) AND (followup IS NOT DISTINCT FROM lag(followup) OVER w)
+      AND (created IS NOT DISTINCT FROM lag(created) OVER w)
+      AND (lastUpdated IS NOT DISTINCT FROM lag(lastUpdated) OVER w) AS same
+  FROM data_values
+  WINDOW w AS (PARTITION BY system, dataElement, orgUnit, period, categoryOptionCombo, attributeOptionCombo
+               ORDER BY fetched_at, batch_id, seq)),
+tagged AS (
+  SELECT batch_id, system,
+    CASE WHEN null_key THEN 'null_key' WHEN rn = 1 THEN 'inserted' WHEN same THEN 'unchanged' ELSE 'updated' END AS change
+  FROM ordered)
+SELECT batch_id, system,
+  count(*) FILTER (WHERE change = 'inserted') AS inserted,
+  count(*) FILTER (WHERE change = 'updated') AS updated,
+  count(*) FILTER (WHERE change = 'unchanged') AS unchanged,
+  count(*) FILTER (WHERE change = 'null_key') AS null_key
+FROM tagged GROUP BY batch_id, system"""
+
+LATE_VALUE_REPORT_SQL = """WITH ends AS (
+  SELECT system, period, fetched_at,
+    CASE WHEN regexp_full_match(period, '[0-9]{4}(0[1-9]|1[0-2])')
+           THEN make_date(CAST(substr(period, 1, 4) AS INT), CAST(substr(period, 5, 2) AS INT), 1) + INTERVAL 1 MONTH
+         WHEN regexp_full_match(period, '[0-9]{4}Q[1-4]')
+           THEN make_date(CAST(substr(period, 1, 4) AS INT), (CAST(substr(period, 6, 1) AS INT) - 1) * 3 + 1, 1) + INTERVAL 3 MONTH
+    END AS period_end
+  FROM data_values),
+lags AS (
+  SELECT system, period,
+    CAST(floor((epoch_us(fetched_at) - epoch_us(CAST(period_end AS TIMESTAMP))) / 86400000000.0) AS BIGINT) AS lag_days
+  FROM ends WHERE period_end IS NOT NULL)
+SELECT system, period, count(*) AS rows, count(*) FILTER (WHERE lag_days > 90) AS late_rows, max(lag_days) AS max_lag_days
+FROM lags GROUP BY system, period"""
+
+FISCAL_QUARTER_SQL = """SELECT period,
+  CASE period WHEN '2023Q4' THEN '2024Q1' WHEN '2024Q1' THEN '2024Q2'
+              WHEN '2024Q2' THEN '2024Q3' WHEN '2024Q3' THEN '2024Q4' ELSE 'N/A' END AS quarter
+FROM (SELECT DISTINCT period FROM data_values)"""
