@@ -20,6 +20,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitetally.functions.periods import MONTH_PATTERN, QUARTER_PATTERN
 
@@ -47,11 +48,19 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None when it does not exist yet."""
+    """The stored table at ``path``, or None when it does not exist yet.
+
+    The partition column is read as text: left to inference, partitions that all look like
+    numbers would come back as integers.
+    """
     try:
-        return spark.read.parquet(path)
+        inferred = spark.read.parquet(path).schema
     except AnalysisException:
         return None
+    fields = [
+        T.StructField(f.name, T.StringType(), True) if f.name == PARTITION_COLUMN else f for f in inferred.fields
+    ]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
 def period_partition(period_col: str = "period"):
