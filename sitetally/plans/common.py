@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sitetally.operators.master import ELEMENT_FIELDS, build_master, master_for, relevant_values
 from sitetally.operators.upsert import FIVE_KEY, current_values
 from sitetally.sources.ndw import ndw_rows
-from sitetally.sources.tables import Tables
+from sitetally.sources.tables import Tables, spread
 
 MASTER_INPUT = ("system",) + FIVE_KEY + ("value", "batch_id", "seq")
 
@@ -27,7 +27,7 @@ def masters(
     """
     t = Tables(spark, tables_dir)
     landed = t.data_values.filter(F.col("system").isin(list(systems)))
-    landed = relevant_values(landed, t.data_elements.filter(F.col("system").isin(list(systems))), element_predicate)
+    landed = spread(relevant_values(landed, t.data_elements.filter(F.col("system").isin(list(systems))), element_predicate))
     current = current_values(landed, keep=MASTER_INPUT, with_id=True)
     return build_master(current, t.data_elements, t.option_combos, t.org_units)
 

@@ -20,7 +20,7 @@ from sitetally.sinks.tables import (
     replace_partitions,
     upsert_table,
 )
-from sitetally.sources.tables import Tables
+from sitetally.sources.tables import Tables, spread
 
 STORED_VALUE_COLUMNS = (
     "id",
@@ -60,11 +60,11 @@ def load_values(spark: SparkSession, landed: DataFrame, table: str, parse_times:
 
     Loading the same rows again changes nothing; a stopped load can simply be run again.
     """
-    upsert_table(spark, table, value_batch(landed, parse_times))
+    upsert_table(spark, table, value_batch(landed, parse_times), batch_is_merged=True)
 
 
 def _system_value_load(spark: SparkSession, tables_dir: str, system: str) -> DataFrame:
-    landed = Tables(spark, tables_dir).data_values.filter(F.col("system") == system)
+    landed = spread(Tables(spark, tables_dir).data_values.filter(F.col("system") == system))
     table = new_table_path(spark, f"{system.lower()}_data")
     load_values(spark, landed, table)
     return spark.read.parquet(table).select(*STORED_VALUE_COLUMNS)
@@ -82,7 +82,7 @@ def khis_value_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_data_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current data values of both systems (five-column key), written as a merged table and read back."""
-    landed = Tables(spark, tables_dir).data_values
+    landed = spread(Tables(spark, tables_dir).data_values)
     table = new_table_path(spark, "current_values")
     load_values(spark, landed, table, parse_times=False)
     return spark.read.parquet(table).select(*U.VALUE_COLUMNS)
@@ -90,7 +90,7 @@ def upsert_data_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_data_values_three_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current data values keyed by element, org unit and period only; combos fixed by the first arrival."""
-    landed = Tables(spark, tables_dir).data_values
+    landed = spread(Tables(spark, tables_dir).data_values)
     merged = U.current_values(landed, key=U.THREE_KEY, keep=U.VALUE_COLUMNS)
     table = new_table_path(spark, "current_values_three_key")
     replace_partitions(merged.withColumn(PARTITION_COLUMN, period_partition("period")), table, (PARTITION_COLUMN,))
@@ -99,19 +99,19 @@ def upsert_data_values_three_key(spark: SparkSession, tables_dir: str) -> DataFr
 
 def values_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Current data values as they stood at ``as_of`` (rows fetched at or before it)."""
-    landed = Tables(spark, tables_dir).data_values
+    landed = spread(Tables(spark, tables_dir).data_values)
     return U.values_as_of(landed, _utc(as_of), keep=U.VALUE_COLUMNS)
 
 
 def assign_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current values with a deterministic id of their system and five-column key."""
-    current = U.current_values(Tables(spark, tables_dir).data_values, keep=("system",) + U.FIVE_KEY)
+    current = U.current_values(spread(Tables(spark, tables_dir).data_values), keep=("system",) + U.FIVE_KEY)
     return U.assign_row_ids(current)
 
 
 def incremental_changed_values(spark: SparkSession, tables_dir: str, watermark: dt.datetime = WATERMARK) -> DataFrame:
     """Current values whose parsed lastUpdated is strictly after the watermark."""
-    current = U.current_values(Tables(spark, tables_dir).data_values, keep=U.VALUE_COLUMNS)
+    current = U.current_values(spread(Tables(spark, tables_dir).data_values), keep=U.VALUE_COLUMNS)
     parsed = current.withColumn("lastUpdated", parse_audit_timestamp("lastUpdated"))
     return parsed.filter(F.col("lastUpdated") > _utc(watermark)).select(
         "system", *U.FIVE_KEY, "value", "lastUpdated"
@@ -120,7 +120,7 @@ def incremental_changed_values(spark: SparkSession, tables_dir: str, watermark:
 
 def upsert_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery batch: rows inserting new keys, updating, changing nothing, or with a NULL key."""
-    return U.change_summary(Tables(spark, tables_dir).data_values)
+    return U.change_summary(spread(Tables(spark, tables_dir).data_values))
 
 
 def parse_audit_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,17 +84,21 @@ def upsert_table(
     batch: DataFrame,
     id_col: str = "id",
     order_cols: tuple[str, ...] = ("fetched_at", "batch_id", "seq"),
+    batch_is_merged: bool = False,
 ) -> None:
     """Merge ``batch`` into the table at ``path``: per ``id`` the latest row by ``order_cols`` wins.
 
     ``batch`` must carry ``id_col``, the order columns and the partition column ``_part``; the id
     must be a function of the partition value so that all versions of a row meet in one partition.
-    Loading the same batch again leaves the table unchanged.
+    Loading the same batch again leaves the table unchanged. ``batch_is_merged`` says that the
+    batch already holds one row per id, so a first load writes it as it is.
     """
     w = Window.partitionBy(PARTITION_COLUMN, id_col).orderBy(*[F.col(c).desc() for c in order_cols])
     existing = read_table(spark, path)
     if existing is None:
-        merged = batch.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+        merged = batch
+        if not batch_is_merged:
+            merged = batch.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
         _write_partitions(merged, path, "overwrite")
         return
     touched = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]

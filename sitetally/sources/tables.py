@@ -61,3 +61,16 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return scan_table(self.spark, self.tables_dir, name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that arrived in fewer partitions than the cluster has cores.
+
+    A landed table written as one large file (or one row group) is read by a single task, which
+    would then do all the map-side work of a merge alone. Large inputs already come in many
+    splits, and for them this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
