@@ -7,6 +7,8 @@ range expands inside its own row without a shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -136,15 +138,12 @@ def last_n_months_range(as_of: Column | str, n: int) -> dict[str, Column]:
 
 def resolve_run_range(start_date=None, end_date=None, last_n: int | None = None, as_of=None):
     """Date range of a run: ``last_n`` months up to ``as_of`` beats explicit dates; neither is an error."""
-    import datetime as _dt
-
     if last_n:
-        ref = as_of or _dt.date.today()
-        first = _dt.date(ref.year, ref.month, 1)
-        month_index = first.year * 12 + first.month - 1 - (last_n - 1)
-        start = _dt.date(month_index // 12, month_index % 12 + 1, 1)
-        nxt = _dt.date(ref.year + (ref.month // 12), ref.month % 12 + 1, 1)
-        return start, nxt - _dt.timedelta(days=1)
+        ref = as_of or dt.date.today()
+        index = ref.year * 12 + ref.month - 1 - (last_n - 1)
+        start = dt.date(index // 12, index % 12 + 1, 1)
+        following = dt.date(ref.year + ref.month // 12, ref.month % 12 + 1, 1)
+        return start, following - dt.timedelta(days=1)
     if start_date is None or end_date is None:
         raise ValueError("give either last_n months or both start_date and end_date")
     return start_date, end_date

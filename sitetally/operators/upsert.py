@@ -126,25 +126,34 @@ def change_summary(landed: DataFrame, key: Sequence[str] = FIVE_KEY) -> DataFram
     """Per delivery batch: rows that insert a new key, update the stored row, change nothing, or have a NULL key.
 
     Replaying in arrival order, a row changes nothing when its measured fields equal those of the
-    key's previous arrival (the stored row at that moment), NULLs counting as equal.
+    key's previous arrival (the stored row at that moment), NULLs counting as equal. Exact copies
+    of a landed row (same batch_id and seq) are first collapsed into one row with a count: the
+    first copy is classified, every further copy changes nothing (or has a NULL key). So a key
+    delivered as many copies costs one row in the ordered window, not one per copy.
     """
     key = tuple(key)
     partition = ("system",) + key
+    copies = landed.groupBy(*partition, *ARRIVAL, *MEASURED).agg(F.count("*").alias("_n"))
     w = Window.partitionBy(*partition).orderBy(*arrival_order())
     same = F.lit(True)
     for c in MEASURED:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
     first = F.row_number().over(w) == 1
-    keyed = landed.filter(~any_null(key)).select(
+    keyed = copies.filter(~any_null(key)).select(
         "batch_id",
         "system",
+        "_n",
         F.when(first, "inserted").when(same, "unchanged").otherwise("updated").alias("change"),
     )
-    nulls = landed.filter(any_null(key)).select("batch_id", "system", F.lit("null_key").alias("change"))
+    nulls = copies.filter(any_null(key)).select("batch_id", "system", "_n", F.lit("null_key").alias("change"))
     tagged = keyed.unionByName(nulls)
+
+    kind = F.col("change")
     return tagged.groupBy("batch_id", "system").agg(
-        F.count(F.when(F.col("change") == "inserted", 1)).alias("inserted"),
-        F.count(F.when(F.col("change") == "updated", 1)).alias("updated"),
-        F.count(F.when(F.col("change") == "unchanged", 1)).alias("unchanged"),
-        F.count(F.when(F.col("change") == "null_key", 1)).alias("null_key"),
+        F.sum(F.when(kind == "inserted", 1).otherwise(0)).cast("bigint").alias("inserted"),
+        F.sum(F.when(kind == "updated", 1).otherwise(0)).cast("bigint").alias("updated"),
+        F.sum(
+            F.when(kind == "unchanged", F.col("_n")).when(kind != "null_key", F.col("_n") - 1).otherwise(0)
+        ).cast("bigint").alias("unchanged"),
+        F.sum(F.when(kind == "null_key", F.col("_n")).otherwise(0)).cast("bigint").alias("null_key"),
     )

@@ -7,7 +7,7 @@ the DATIM values ('HTS_TST ', ' Positive') are part of the text and must match.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -45,19 +45,14 @@ class SourceProfile:
     period: str
     value: str
     value_is_text: bool
-    row_id: str | None = None
-    detail_period: str = "period"
-    extra: tuple[str, ...] = field(default_factory=tuple)
 
 
 SOURCES = ("KHIS", "DATIM", "NDW")
 
 PROFILES = {
-    "KHIS": SourceProfile("KHIS", "siteCode", "orgUnitName", "period", "value", True, "khis_data_id"),
-    "DATIM": SourceProfile("DATIM", "siteCode", "orgUnitName", "quarter", "value", True, "datim_data_id"),
-    "NDW": SourceProfile(
-        "NDW", "siteCode", "facilityName", "ReportMonth_Year", "value", False, None, "ReportMonth_Year"
-    ),
+    "KHIS": SourceProfile("KHIS", "siteCode", "orgUnitName", "period", "value", True),
+    "DATIM": SourceProfile("DATIM", "siteCode", "orgUnitName", "quarter", "value", True),
+    "NDW": SourceProfile("NDW", "siteCode", "facilityName", "ReportMonth_Year", "value", False),
 }
 
 
@@ -132,6 +127,4 @@ def rules_for(source: str, rules=DEFAULT_RULES) -> tuple[Rule, ...]:
 
 def without_periods(rules=DEFAULT_RULES) -> tuple[Rule, ...]:
     """The same rules over all periods."""
-    from dataclasses import replace
-
     return tuple(replace(r, periods=None) for r in rules)

@@ -101,6 +101,8 @@ def upsert_table(
             merged = batch.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
         _write_partitions(merged, path, "overwrite")
         return
+    work_root(spark)
+    batch = batch.checkpoint(eager=True)
     touched = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
     old = existing.filter(F.col(PARTITION_COLUMN).isin(touched)).select(*batch.columns)
     merged = (
@@ -109,7 +111,6 @@ def upsert_table(
         .filter("_rank = 1")
         .drop("_rank")
     )
-    work_root(spark)
     _write_partitions(merged.checkpoint(eager=True), path, "overwrite")
 
 
