@@ -70,12 +70,18 @@ def _date_to_utc(d: Column) -> Column:
 
 
 def general_fiscal_quarter(period: Column | str) -> Column:
-    """October-year fiscal quarter of a month or quarter: first month plus three months, as 'yyyyQn'."""
-    shifted = F.add_months(period_start(period), 3)
-    return F.when(
-        shifted.isNotNull(),
-        F.concat(F.year(shifted).cast("string"), F.lit("Q"), F.quarter(shifted).cast("string")),
+    """October-year fiscal quarter of a month or quarter: first month plus three months, as 'yyyyQn'.
+
+    Computed on a running quarter number (year * 4 + quarter - 1) moved on by one, so each row
+    checks its period form once and the rest is integer arithmetic.
+    """
+    p = _col(period)
+    year = F.substring(p, 1, 4).cast("int")
+    index = (
+        F.when(is_month(p), year * 4 + F.floor((F.substring(p, 5, 2).cast("int") - 1) / 3).cast("int") + 1)
+        .when(is_quarter(p), year * 4 + F.substring(p, 6, 1).cast("int"))
     )
+    return F.concat(F.floor(index / 4).cast("int").cast("string"), F.lit("Q"), (index % 4 + 1).cast("string"))
 
 
 def is_quarter_last_month(period: Column | str) -> Column:

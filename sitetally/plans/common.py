@@ -26,8 +26,8 @@ def masters(
     ``element_predicate`` (over decoded element columns) drops irrelevant elements before the merge.
     """
     t = Tables(spark, tables_dir)
-    landed = t.data_values.filter(F.col("system").isin(list(systems)))
-    landed = spread(relevant_values(landed, t.data_elements.filter(F.col("system").isin(list(systems))), element_predicate))
+    landed = spread(t.data_values).filter(F.col("system").isin(list(systems)))
+    landed = relevant_values(landed, t.data_elements.filter(F.col("system").isin(list(systems))), element_predicate)
     current = current_values(landed, keep=MASTER_INPUT, with_id=True)
     return build_master(current, t.data_elements, t.option_combos, t.org_units)
 

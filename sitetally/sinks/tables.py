@@ -69,9 +69,15 @@ def period_partition(period_col: str = "period"):
     return F.when(p.rlike(MONTH_PATTERN) | p.rlike(QUARTER_PATTERN), p).otherwise(F.lit(OTHER_PARTITION))
 
 
+def _clustered(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Rows of each table partition brought together before writing, so each partition gets a few
+    files instead of one per task. Adaptive execution splits a partition that is too large."""
+    return df.hint("rebalance", *columns)
+
+
 def _write_partitions(df: DataFrame, path: str, mode: str) -> None:
     (
-        df.write.mode(mode)
+        _clustered(df, (PARTITION_COLUMN,)).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
@@ -125,7 +131,7 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Overwrite only the partitions present in ``df``; others stay as they are."""
     (
-        df.write.mode("overwrite")
+        _clustered(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -136,7 +142,7 @@ def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     """Append to the table at ``path``, creating it when absent."""
     writer = df.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = _clustered(df, partition_by).write.mode("append").partitionBy(*partition_by)
     writer.parquet(path)
 
 

@@ -4,17 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "data_values",
-    "data_elements",
-    "option_combos",
-    "org_units",
-    "catalogue",
-    "ndw_items",
-    "analytics_responses",
-    "load_ledger",
-    "analytics_facts",
-)
+# Declared layouts of the landed tables. Reading with a declared schema checks the layout and
+# spares Spark a footer-reading job per table to infer it.
+SCHEMAS = {
+    "data_values": (
+        "batch_id bigint, seq int, fetched_at timestamp, system string, dataset string, dataElement string, "
+        "period string, orgUnit string, categoryOptionCombo string, attributeOptionCombo string, value string, "
+        "storedBy string, created string, lastUpdated string, followup boolean, comment string"
+    ),
+    "data_elements": "id string, system string, name string, short_name string",
+    "option_combos": "id string, system string, name string, short_name string",
+    "org_units": "id string, system string, name string, short_name string, code string",
+    "catalogue": (
+        "row_order bigint, khis_uid string, data_element_name string, data_element_code string, "
+        "program_area string, dataset string"
+    ),
+    "ndw_items": "request_id bigint, indicator string, period string, page int, fetched_at timestamp, item string",
+    "analytics_responses": (
+        "request_id bigint, dx string, period string, ou_root string, start_date date, end_date date, "
+        "fetched_at timestamp, status int, body string"
+    ),
+    "load_ledger": "id bigint, dx_value string, period string, status string, updated_at timestamp",
+    "analytics_facts": (
+        "id bigint, countyName string, subCountyName string, wardName string, facilityName string, "
+        "orgUnitID string, siteCode string, dx_value string, start_date date, end_date date, period string, "
+        "value bigint, data_element_name string, data_element_code string, program_area string, dataset string, "
+        "created_at timestamp, updated_at timestamp"
+    ),
+}
+TABLES = tuple(SCHEMAS)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,8 +40,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def scan_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored table of the folder ``tables_dir`` (``<name>.parquet``)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A landed table of the folder ``tables_dir`` (``<name>.parquet``), read with its declared layout."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def scan_jdbc(
@@ -60,7 +81,9 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return scan_table(self.spark, self.tables_dir, name)
+        df = scan_table(self.spark, self.tables_dir, name)
+        setattr(self, name, df)
+        return df
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -68,7 +91,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     A landed table written as one large file (or one row group) is read by a single task, which
     would then do all the map-side work of a merge alone. Large inputs already come in many
-    splits, and for them this is a no-op.
+    splits, and for them this is a no-op. Apply it to a plain scan: counting the partitions of a
+    plan with joins would already run parts of it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
