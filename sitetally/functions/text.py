@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 DATIM_SITE_PREFIX = "Keipsl"
 
 # Leading numeric part of a count stored as text: spaces skipped, optional minus, digits and an
-# optional fraction. Text without such a prefix counts as 0, as MySQL does when it sums text.
+# optional fraction. Text without such a prefix counts as 0, as SQL engines do when they sum text.
 NUMERIC_PREFIX_PATTERN = r"^\s*(-?[0-9]+(\.[0-9]+)?)"
 
 # An integer count cell: optional spaces, optional sign, digits, optional spaces.

@@ -1,8 +1,8 @@
 """Current data values: deterministic upserts of landed deliveries.
 
 A data value is identified by a key. By default it is the five columns (dataElement, orgUnit, period,
-categoryOptionCombo, attributeOptionCombo); the stored tables of the reporting scripts used only the
-first three, which collapses age/sex cells, so that variant is offered as well. Arrival order is
+categoryOptionCombo, attributeOptionCombo). Tables keyed on the first three only exist too; that key
+collapses age/sex cells into one row, and the variant is offered for them. Arrival order is
 explicit: (fetched_at, batch_id, seq). The latest arrival of a key gives the measured fields, NULLs
 included. Rows with a NULL key part never conflict and are kept one by one.
 
