@@ -71,3 +71,25 @@ def test_catalogue_sheet_keeps_file_order(spark, scratch):
         (1, "u2", "HV01-02", "HTS"),
         (2, "u1", None, "HTS "),
     ]
+
+
+def test_paging_stops_at_the_first_short_page(spark):
+    from sitetally.sources.fetch import fetch_pages
+
+    def make_transport():
+        # made-up service for the test: request 1 has 5 items, request 2 fails on page 2
+        import json
+
+        def answer(request):
+            rid, page, size = request["request_id"], request["page"], request["page_size"]
+            if rid == 2 and page == 2:
+                return 503, None
+            total = 5 if rid == 1 else 10
+            items = list(range(total))[(page - 1) * size: page * size]
+            return 200, json.dumps({"extract": items})
+
+        return answer
+
+    reqs = spark.createDataFrame([(1, "/x"), (2, "/y")], "request_id long, path string")
+    rows = sorted((r["request_id"], r["page"], r["status"]) for r in fetch_pages(reqs, make_transport, page_size=2).collect())
+    assert rows == [(1, 1, 200), (1, 2, 200), (1, 3, 200), (2, 1, 200), (2, 2, 503)]
