@@ -414,3 +414,25 @@ monthly AS (
 SELECT m.siteCode, m.period, m.value, p.value AS prev_value, m.value - p.value AS change
 FROM monthly m LEFT JOIN monthly p ON p.siteCode = m.siteCode
   AND p.period = strftime(make_date(CAST(substr(m.period, 1, 4) AS INT), CAST(substr(m.period, 5, 2) AS INT), 1) - INTERVAL 1 MONTH, '%Y%m')"""
+
+
+def datim_modality_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DATIM positive HIV tests per site, master quarter and testing modality, over all quarters.
+
+    Rows as the DATIM positive-test rule without its quarter filter; modality is the decoded testing
+    modality of the element (NULL for elements that do not report received results).
+    """
+    from dataclasses import replace
+
+    rule = replace(R.DATIM_HTS_TST_POS, periods=None)
+    master, _ = rule_inputs(spark, tables_dir, (rule,))
+    tagged = ind.tag_rows(master, (rule,), system_col="system")
+    return tagged.groupBy("siteCode", "quarter", "modality").agg(
+        F.sum(ind.rule_values((rule,))).cast(ind.SUM_TYPE).alias("value")
+    )
+
+
+DATIM_MODALITY_TOTALS_SQL = f"""{_WITH}
+SELECT siteCode, quarter, modality, CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value
+FROM master WHERE system = 'DATIM' AND lower(program_area) = 'hts_tst ' AND lower(hiv_status) = ' positive'
+GROUP BY siteCode, quarter, modality"""

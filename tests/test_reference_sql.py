@@ -78,6 +78,7 @@ PAIRS = [
     (streams.data_value_stream_upsert, streams.DATA_VALUE_STREAM_UPSERT_SQL),
     (streams.ndw_item_stream_totals, streams.NDW_ITEM_STREAM_TOTALS_SQL),
     (streams.analytics_ledger_stream, streams.ANALYTICS_LEDGER_STREAM_SQL),
+    (reports.datim_modality_totals, reports.DATIM_MODALITY_TOTALS_SQL),
 ]
 
 
