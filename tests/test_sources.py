@@ -93,3 +93,16 @@ def test_paging_stops_at_the_first_short_page(spark):
     reqs = spark.createDataFrame([(1, "/x"), (2, "/y")], "request_id long, path string")
     rows = sorted((r["request_id"], r["page"], r["status"]) for r in fetch_pages(reqs, make_transport, page_size=2).collect())
     assert rows == [(1, 1, 200), (1, 2, 200), (1, 3, 200), (2, 1, 200), (2, 2, 503)]
+
+
+def test_jdbc_scan_reads_in_parallel_slices(spark, scratch):
+    from sitetally.sources.tables import scan_jdbc
+
+    # an embedded, in-process database in the test's own folder: no server and no port
+    url = f"jdbc:derby:{scratch}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = [(i, f"site{i % 7}", i * 2) for i in range(1, 101)]
+    spark.createDataFrame(rows, "id int, siteCode string, v int").write.jdbc(url, "facts", mode="overwrite", properties=props)
+    df = scan_jdbc(spark, url, "facts", props, partition_column="id", lower_bound=1, upper_bound=100, num_partitions=4)
+    assert df.rdd.getNumPartitions() == 4
+    assert df.count() == 100 and df.agg({"v": "sum"}).first()[0] == sum(r[2] for r in rows)
