@@ -117,3 +117,26 @@ def test_values_as_of_after_last_arrival_equals_current(spark, small):
     assert as_set(U.values_as_of(landed, F.lit(late), keep=U.VALUE_COLUMNS)) == as_set(
         U.current_values(landed, keep=U.VALUE_COLUMNS)
     )
+
+
+def test_hot_key_and_large_copy_group_stay_exact(spark):
+    import contextlib
+    import io
+
+    hot = [row(b, 0, b % 60, value=str(b)) for b in range(1, 301)]
+    copies = [row(900, 5, 1, aoc=None, value="3")] * 300
+    rest = [row(b, 1, 0, de=f"de{b}", value="1") for b in range(1, 301)]
+    landed = spark.createDataFrame(hot + copies + rest, SCHEMA).repartition(6)
+    cur = U.current_values(landed, keep=U.VALUE_COLUMNS)
+    hot_rows = cur.filter((F.col("dataElement") == "de1") & F.col("attributeOptionCombo").isNotNull()).collect()
+    latest = max(hot, key=lambda r: (r[2], r[0], r[1]))
+    assert [r["value"] for r in hot_rows] == [latest[10]]
+    assert cur.filter(F.col("attributeOptionCombo").isNull()).count() == 300
+    assert cur.count() == 1 + 300 + 299
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        cur.explain()
+    plan = buf.getvalue()
+    assert plan.index("partial_max") > plan.index("Exchange hashpartitioning")
+    summary = U.change_summary(landed).filter(F.col("batch_id") == 900).first()
+    assert (summary["null_key"], summary["inserted"], summary["unchanged"]) == (300, 0, 0)
