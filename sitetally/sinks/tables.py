@@ -88,18 +88,20 @@ def upsert_table(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
-    id_col: str = "id",
+    id_col: str | tuple[str, ...] = "id",
     order_cols: tuple[str, ...] = ("fetched_at", "batch_id", "seq"),
     batch_is_merged: bool = False,
 ) -> None:
-    """Merge ``batch`` into the table at ``path``: per ``id`` the latest row by ``order_cols`` wins.
+    """Merge ``batch`` into the table at ``path``: per key the latest row by ``order_cols`` wins.
 
-    ``batch`` must carry ``id_col``, the order columns and the partition column ``_part``; the id
-    must be a function of the partition value so that all versions of a row meet in one partition.
+    The key is ``id_col`` (one column or several; NULLs compare equal). ``batch`` must carry the
+    key, the order columns and the partition column ``_part``; the partition value must be a
+    function of the key so that all versions of a row meet in one partition.
     Loading the same batch again leaves the table unchanged. ``batch_is_merged`` says that the
     batch already holds one row per id, so a first load writes it as it is.
     """
-    w = Window.partitionBy(PARTITION_COLUMN, id_col).orderBy(*[F.col(c).desc() for c in order_cols])
+    key = (id_col,) if isinstance(id_col, str) else tuple(id_col)
+    w = Window.partitionBy(PARTITION_COLUMN, *key).orderBy(*[F.col(c).desc() for c in order_cols])
     existing = read_table(spark, path)
     if existing is None:
         merged = batch
