@@ -12,7 +12,7 @@ from sitetally.operators import quality
 from sitetally.operators import upsert as U
 from sitetally.operators.dimensions import enrich_data_values as enrich
 from sitetally.operators.master import MASTER_COLUMNS, master_for
-from sitetally.plans.common import CURRENT_VALUES_SQL, masters
+from sitetally.plans.common import CURRENT_VALUES_SQL, MASTER_SQL, masters
 from sitetally.sinks.tables import (
     PARTITION_COLUMN,
     new_table_path,
@@ -328,3 +328,20 @@ FISCAL_QUARTER_SQL = """SELECT period,
   CASE period WHEN '2023Q4' THEN '2024Q1' WHEN '2024Q1' THEN '2024Q2'
               WHEN '2024Q2' THEN '2024Q3' WHEN '2024Q3' THEN '2024Q4' ELSE 'N/A' END AS quarter
 FROM (SELECT DISTINCT period FROM data_values)"""
+
+# Rows of the stored value tables and masters without their surrogate ids, whose form is open.
+
+_STORED_VALUES = f"""WITH {CURRENT_VALUES_SQL}
+SELECT dataElement, orgUnit, period, categoryOptionCombo, attributeOptionCombo, value, storedBy, comment, followup,
+  {_TS.format(c='created')} AS created, {_TS.format(c='lastUpdated')} AS lastUpdated
+FROM current_values WHERE system = '{{system}}'"""
+KHIS_STORED_VALUES_SQL = _STORED_VALUES.replace("{system}", "KHIS")
+DATIM_STORED_VALUES_SQL = _STORED_VALUES.replace("{system}", "DATIM")
+
+_MASTER_ROWS = f"""WITH {CURRENT_VALUES_SQL}, {MASTER_SQL}
+SELECT categoryOptionComboId, categoryOptionComboName, age_group, sex, hiv_status, dataElementId, dataElementName,
+  program_area, service_del, numerdom, disaggregation, modality, siteCode, orgUnitId, orgUnitName, period, quarter,
+  value, attributeOptionCombo
+FROM master WHERE system = '{{system}}'"""
+KHIS_MASTER_ROWS_SQL = _MASTER_ROWS.replace("{system}", "KHIS")
+DATIM_MASTER_ROWS_SQL = _MASTER_ROWS.replace("{system}", "DATIM")

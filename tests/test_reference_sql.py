@@ -95,3 +95,23 @@ def test_query_matches_reference_sql(spark, tables, query, sql):
     cols = df.columns
     only_spark, only_sql = compare.diff(compare.rows_of_spark(df, cols), compare.rows_of_duckdb(con, sql, cols))
     assert not only_spark and not only_sql, (only_spark, only_sql)
+
+
+WITHOUT_IDS = [
+    (values.khis_value_load, values.KHIS_STORED_VALUES_SQL, "id"),
+    (values.datim_value_load, values.DATIM_STORED_VALUES_SQL, "id"),
+    (values.khis_master_build, values.KHIS_MASTER_ROWS_SQL, "khis_data_id"),
+    (values.datim_master_build, values.DATIM_MASTER_ROWS_SQL, "datim_data_id"),
+]
+
+
+@pytest.mark.parametrize("query,sql,id_col", WITHOUT_IDS, ids=[f.__name__ for f, _, _ in WITHOUT_IDS])
+def test_stored_rows_match_apart_from_their_ids(spark, tables, query, sql, id_col):
+    folder, con = tables
+    df = query(spark, folder)
+    ids = df.select(id_col)
+    assert ids.filter(f"{id_col} IS NULL").count() == 0
+    assert ids.distinct().count() == df.count()
+    cols = [c for c in df.columns if c != id_col]
+    only_spark, only_sql = compare.diff(compare.rows_of_spark(df, cols), compare.rows_of_duckdb(con, sql, cols))
+    assert not only_spark and not only_sql, (only_spark, only_sql)
