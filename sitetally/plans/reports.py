@@ -107,11 +107,14 @@ def build_concordance_report(spark: SparkSession, tables_dir: str, rules=R.DEFAU
 
 
 def concordance_report(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Writes the concordance report as CSV (header, no index) and returns it, read back from the file."""
+    """Writes the concordance report as CSV (header, no index) and returns its rows.
+
+    The report is computed once: checkpointed, written from the checkpoint, and returned from it.
+    """
     path = out_path or new_table_path(spark, "concordance_report")
-    write_csv_report(build_concordance_report(spark, tables_dir), path)
-    schema = "indicator string, siteCode string, DATIM double, KHIS double, NDW double, concordance_KHIS_to_DATIM double, concordance_KHIS_to_NDW double"
-    return spark.read.schema(schema).option("header", True).csv(path)
+    report = build_concordance_report(spark, tables_dir).checkpoint(eager=True)
+    write_csv_report(report, path)
+    return report
 
 
 def concordance_by_fiscal_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,17 +211,17 @@ def detail_rows(spark: SparkSession, tables_dir: str, rules=R.DEFAULT_RULES) ->
     return ind.union_all(parts)
 
 
-DETAIL_SCHEMA = "indicator string, siteCode string, siteName string, period string, value string, row_id string"
-
-
 def detail_extract_export(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Writes the row-level extract as one CSV dataset per source (each with a header) and reads it back."""
+    """Writes the row-level extract as one CSV dataset per source (each with a header) and returns its rows.
+
+    The rows are computed once: checkpointed, written from the checkpoint, and returned from it.
+    """
     from sitetally.sinks.tables import export_by_source
 
     path = out_path or new_table_path(spark, "detail_extract")
-    export_by_source(detail_rows(spark, tables_dir), path)
-    back = spark.read.schema(DETAIL_SCHEMA + ", source string").option("header", True).csv(path)
-    return back.select("source", "indicator", "siteCode", "siteName", "period", "value", "row_id")
+    rows = detail_rows(spark, tables_dir).checkpoint(eager=True)
+    export_by_source(rows, path)
+    return rows.select("source", "indicator", "siteCode", "siteName", "period", "value", "row_id")
 
 
 def khis_tx_curr_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,3 +439,35 @@ DATIM_MODALITY_TOTALS_SQL = f"""{_WITH}
 SELECT siteCode, quarter, modality, CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value
 FROM master WHERE system = 'DATIM' AND lower(program_area) = 'hts_tst ' AND lower(hiv_status) = ' positive'
 GROUP BY siteCode, quarter, modality"""
+
+
+# Rows of the detail extracts without their lineage ids, whose form is open.
+
+_KHIS_DETAIL = """khis_detail AS (
+  SELECT *, 'HTS_TST_POS' AS indicator FROM master WHERE system = 'KHIS' AND lower(numerdom) IN
+    ('hv01-17','hv01-18','hv01-19','hv01-20','hv01-21','hv01-22','hv01-23','hv01-24','hv01-25')
+  UNION ALL SELECT *, 'TX_CURR' FROM master WHERE system = 'KHIS' AND period = '202406' AND lower(numerdom) IN
+    ('hv03-028','hv03-029','hv03-030','hv03-031','hv03-032','hv03-033','hv03-034','hv03-035','hv03-036','hv03-037')
+  UNION ALL SELECT *, 'PMTCT_ART(MAT HAART)' FROM master WHERE system = 'KHIS'
+    AND lower(numerdom) IN ('hv02-16','hv02-17','hv02-18','hv02-19','hv02-21')
+  UNION ALL SELECT *, 'Infant Profilaxis' FROM master WHERE system = 'KHIS'
+    AND lower(numerdom) IN ('hv02-39','hv02-40','hv02-41'))"""
+
+_DATIM_DETAIL = """datim_detail AS (
+  SELECT *, 'HTS_TST_POS' AS indicator FROM master WHERE system = 'DATIM'
+    AND lower(program_area) = 'hts_tst ' AND lower(hiv_status) = ' positive' AND quarter = '2024Q3'
+  UNION ALL SELECT *, 'TX_CURR' FROM master WHERE system = 'DATIM'
+    AND contains(lower(dataElementId), lower('Pk8dWn2sLqT')) AND quarter = '2024Q3'
+  UNION ALL SELECT *, 'MAT_HAART' FROM master WHERE system = 'DATIM'
+    AND lower(program_area) LIKE '%pmtct_art%' AND quarter = '2024Q3')"""
+
+KHIS_DETAIL_ROWS_SQL = f"{_WITH}, {_KHIS_DETAIL} SELECT * EXCLUDE (system) FROM khis_detail"
+DATIM_DETAIL_ROWS_SQL = f"{_WITH}, {_DATIM_DETAIL} SELECT * EXCLUDE (system) FROM datim_detail"
+
+DETAIL_EXPORT_ROWS_SQL = f"""{_WITH}, {_KHIS_DETAIL}, {_DATIM_DETAIL}
+SELECT 'KHIS' AS source, indicator, siteCode, orgUnitName AS siteName, period, value FROM khis_detail
+UNION ALL SELECT 'DATIM', indicator, siteCode, orgUnitName, period, value FROM datim_detail
+UNION ALL SELECT 'NDW', NULL, siteCode, facilityName, ReportMonth_Year, CAST(value AS VARCHAR) FROM ndw_rows
+  WHERE indicatorName = 'HTSTSTPOS' AND ReportMonth_Year IN ('202404', '202405', '202406')
+UNION ALL SELECT 'NDW', NULL, siteCode, facilityName, ReportMonth_Year, CAST(value AS VARCHAR) FROM ndw_rows
+  WHERE indicatorName = 'TXCURR' AND ReportMonth_Year = '202406'"""

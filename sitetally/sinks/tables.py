@@ -148,14 +148,19 @@ def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
+# CSV options that keep text exactly as it is: no trimming of leading or trailing white space.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Report as CSV with a header and no index column, rows in the order of ``df``.
 
     The report is one row per indicator and site, so it is written as a single ordered file.
+    CSV cannot tell an empty text from a missing one; both are written empty.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def export_by_source(df: DataFrame, path: str, source_col: str = "source") -> None:
     """One CSV dataset (folder) per source, each file with its own header row, written by executors."""
-    df.write.mode("overwrite").option("header", True).partitionBy(source_col).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(source_col).csv(path)

@@ -35,3 +35,27 @@ def test_append_creates_then_appends(spark, scratch):
     append_rows(df, table, ("period",))
     append_rows(df, table, ("period",))
     assert spark.read.parquet(table).count() == 2
+
+
+def test_report_and_export_files(spark, small, scratch):
+    import csv
+    import glob
+
+    from sitetally.plans import reports
+
+    report = reports.concordance_report(spark, small, f"{scratch}/report")
+    files = glob.glob(f"{scratch}/report/*.csv")
+    assert len(files) == 1
+    with open(files[0], newline="") as f:
+        lines = list(csv.reader(f))
+    assert lines[0] == list(report.columns)
+    keys = [(r[0], r[1]) for r in lines[1:]]
+    assert keys == sorted(keys) and len(keys) == report.count()
+
+    reports.detail_extract_export(spark, small, f"{scratch}/detail")
+    for source in ("KHIS", "DATIM", "NDW"):
+        parts = glob.glob(f"{scratch}/detail/source={source}/*.csv")
+        assert parts
+        for part in parts:
+            with open(part, newline="") as f:
+                assert next(csv.reader(f)) == ["indicator", "siteCode", "siteName", "period", "value", "row_id"]
