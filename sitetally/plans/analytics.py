@@ -486,3 +486,12 @@ SELECT c.khis_uid, c.catalogue_rows,
   (SELECT count(*) FROM analytics_facts f WHERE f.dx_value = c.khis_uid) AS facts,
   coalesce((SELECT requests FROM req WHERE req.uid = c.khis_uid), 0) AS requests
 FROM cat c"""
+
+# Rows of the appended facts table without the ids and load times a load assigns.
+APPEND_FACTS_ROWS_SQL = f"""WITH {_FACTS}
+SELECT countyName, subCountyName, wardName, facilityName, orgUnitID, siteCode, dx_value, start_date, end_date, period,
+  value, data_element_name, data_element_code, program_area, dataset FROM analytics_facts
+UNION ALL
+SELECT countyName, subCountyName, wardName, facilityName, orgUnitID, siteCode, dx_value, start_date, end_date, period,
+  value, data_element_name, data_element_code, program_area, dataset
+FROM validated WHERE len(reasons) = 0"""

@@ -119,3 +119,18 @@ def test_stored_rows_match_apart_from_their_ids(spark, tables, query, sql, id_co
     cols = [c for c in df.columns if c != id_col]
     only_spark, only_sql = compare.diff(compare.rows_of_spark(df, cols), compare.rows_of_duckdb(con, sql, cols))
     assert not only_spark and not only_sql, (only_spark, only_sql)
+
+
+def test_append_keeps_stored_facts_and_adds_the_load(spark, tables):
+    folder, con = tables
+    df = analytics.append_facts(spark, folder)
+    assert df.select("id").distinct().count() == df.count()
+    stored = spark.read.parquet(f"{folder}/analytics_facts.parquet")
+    new = df.join(stored.select("id"), "id", "left_anti")
+    assert new.select("created_at").distinct().count() <= 1
+    assert new.filter("created_at <> updated_at").count() == 0
+    cols = [c for c in df.columns if c not in ("id", "created_at", "updated_at")]
+    only_spark, only_sql = compare.diff(
+        compare.rows_of_spark(df, cols), compare.rows_of_duckdb(con, analytics.APPEND_FACTS_ROWS_SQL, cols)
+    )
+    assert not only_spark and not only_sql
