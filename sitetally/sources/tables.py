@@ -94,7 +94,9 @@ def spread(df: DataFrame) -> DataFrame:
     splits, and for them this is a no-op. Apply it to a plain scan: counting the partitions of a
     plan with joins would already run parts of it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
