@@ -127,9 +127,10 @@ def change_summary(landed: DataFrame, key: Sequence[str] = FIVE_KEY) -> DataFram
 
     Replaying in arrival order, a row changes nothing when its measured fields equal those of the
     key's previous arrival (the stored row at that moment), NULLs counting as equal. Exact copies
-    of a landed row (same batch_id and seq) are first collapsed into one row with a count: the
-    first copy is classified, every further copy changes nothing (or has a NULL key). So a key
-    delivered as many copies costs one row in the ordered window, not one per copy.
+    of a landed row (same batch_id and seq) are first collapsed into one row with a count, combined
+    map-side: the first copy is classified, every further copy changes nothing (or has a NULL key).
+    So a key delivered as many copies costs one row in the ordered window, not one per copy. One
+    scan, one pass: NULL-key rows are tagged in the same window instead of being split off.
     """
     key = tuple(key)
     partition = ("system",) + key
@@ -138,16 +139,13 @@ def change_summary(landed: DataFrame, key: Sequence[str] = FIVE_KEY) -> DataFram
     same = F.lit(True)
     for c in MEASURED:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.row_number().over(w) == 1
-    keyed = copies.filter(~any_null(key)).select(
-        "batch_id",
-        "system",
-        "_n",
-        F.when(first, "inserted").when(same, "unchanged").otherwise("updated").alias("change"),
+    change = (
+        F.when(any_null(key), "null_key")
+        .when(F.row_number().over(w) == 1, "inserted")
+        .when(same, "unchanged")
+        .otherwise("updated")
     )
-    nulls = copies.filter(any_null(key)).select("batch_id", "system", "_n", F.lit("null_key").alias("change"))
-    tagged = keyed.unionByName(nulls)
-
+    tagged = copies.select("batch_id", "system", "_n", change.alias("change"))
     kind = F.col("change")
     return tagged.groupBy("batch_id", "system").agg(
         F.sum(F.when(kind == "inserted", 1).otherwise(0)).cast("bigint").alias("inserted"),
