@@ -86,17 +86,21 @@ class Tables:
         return df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, fan_out: int = 16) -> DataFrame:
     """Spreads a scan that arrived in fewer partitions than the cluster has cores.
 
     A landed table written as one large file (or one row group) is read by a single task, which
-    would then do all the map-side work of a merge alone. Large inputs already come in many
-    splits, and for them this is a no-op. Apply it to a plain scan: counting the partitions of a
-    plan with joins would already run parts of it.
+    would then do all the map-side work of a merge alone. The scan is spread over at most
+    ``fan_out`` times its splits (and no more partitions than there are cores), so a mid-sized
+    input on a large cluster is not cut into thousands of slivers. Large inputs already come in
+    many splits, and for them this is a no-op. Apply it to a plain scan: counting the partitions
+    of a plan with joins would already run parts of it.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df
-    return df.repartition(cores) if splits < cores else df
+    if splits >= cores:
+        return df
+    return df.repartition(min(cores, splits * fan_out))
