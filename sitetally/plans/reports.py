@@ -471,3 +471,21 @@ UNION ALL SELECT 'NDW', NULL, siteCode, facilityName, ReportMonth_Year, CAST(val
   WHERE indicatorName = 'HTSTSTPOS' AND ReportMonth_Year IN ('202404', '202405', '202406')
 UNION ALL SELECT 'NDW', NULL, siteCode, facilityName, ReportMonth_Year, CAST(value AS VARCHAR) FROM ndw_rows
   WHERE indicatorName = 'TXCURR' AND ReportMonth_Year = '202406'"""
+
+
+def datim_age_sex_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DATIM indicator sums per site, age group and sex for the three DATIM rules (master quarter 2024Q3).
+
+    Age group and sex are the untrimmed parts of the option-combo name, as the masters decode them.
+    """
+    rules = R.rules_for("DATIM")
+    master, _ = rule_inputs(spark, tables_dir, rules)
+    tagged = ind.tag_rows(master, rules, system_col="system")
+    return tagged.groupBy("indicator", "siteCode", "age_group", "sex").agg(
+        F.sum(ind.rule_values(rules)).cast(ind.SUM_TYPE).alias("value")
+    )
+
+
+DATIM_AGE_SEX_TOTALS_SQL = f"""{_WITH}, {_DATIM_DETAIL}
+SELECT indicator, siteCode, age_group, sex, CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value
+FROM datim_detail GROUP BY indicator, siteCode, age_group, sex"""

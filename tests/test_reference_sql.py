@@ -79,6 +79,7 @@ PAIRS = [
     (streams.ndw_item_stream_totals, streams.NDW_ITEM_STREAM_TOTALS_SQL),
     (streams.analytics_ledger_stream, streams.ANALYTICS_LEDGER_STREAM_SQL),
     (reports.datim_modality_totals, reports.DATIM_MODALITY_TOTALS_SQL),
+    (reports.datim_age_sex_totals, reports.DATIM_AGE_SEX_TOTALS_SQL),
 ]
 
 
