@@ -489,3 +489,41 @@ def datim_age_sex_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 DATIM_AGE_SEX_TOTALS_SQL = f"""{_WITH}, {_DATIM_DETAIL}
 SELECT indicator, siteCode, age_group, sex, CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value
 FROM datim_detail GROUP BY indicator, siteCode, age_group, sex"""
+
+
+def concordance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concordance per indicator, site and fiscal quarter with the value and change of the quarter before.
+
+    Built on ``concordance_by_fiscal_quarter``; the previous values are NULL when the site has no
+    row for the fiscal quarter just before. A site holds one row per quarter, so ordering its
+    quarters in a window stays small.
+    """
+    from pyspark.sql import Window
+
+    fq = concordance_by_fiscal_quarter(spark, tables_dir)
+    q = F.col("fiscal_quarter")
+    index = F.substring(q, 1, 4).cast("int") * 4 + F.substring(q, 6, 1).cast("int") - 2
+    previous = F.concat(F.floor(index / 4).cast("int").cast("string"), F.lit("Q"), (index % 4 + 1).cast("string"))
+    w = Window.partitionBy("indicator", "siteCode").orderBy("fiscal_quarter")
+    before = F.lag("fiscal_quarter").over(w) == previous
+    out = fq.select("indicator", "siteCode", "fiscal_quarter", "concordance_KHIS_to_DATIM", "concordance_KHIS_to_NDW")
+    for name in ("concordance_KHIS_to_DATIM", "concordance_KHIS_to_NDW"):
+        out = out.withColumn(f"prev_{name}", F.when(before, F.lag(name).over(w)))
+        out = out.withColumn(f"change_{name}", F.col(name) - F.col(f"prev_{name}"))
+    return out
+
+
+CONCORDANCE_TREND_SQL = f"""WITH fq AS ({CONCORDANCE_BY_FISCAL_QUARTER_SQL}),
+lagged AS (
+  SELECT *, lag(fiscal_quarter) OVER w AS lq,
+    lag(concordance_KHIS_to_DATIM) OVER w AS ld, lag(concordance_KHIS_to_NDW) OVER w AS ln,
+    CAST(substr(fiscal_quarter, 1, 4) AS INT) * 4 + CAST(substr(fiscal_quarter, 6, 1) AS INT) - 2 AS pidx
+  FROM fq WINDOW w AS (PARTITION BY indicator, siteCode ORDER BY fiscal_quarter))
+SELECT indicator, siteCode, fiscal_quarter, concordance_KHIS_to_DATIM, concordance_KHIS_to_NDW,
+  CASE WHEN lq = CAST(pidx // 4 AS VARCHAR) || 'Q' || CAST(pidx % 4 + 1 AS VARCHAR) THEN ld END AS prev_concordance_KHIS_to_DATIM,
+  concordance_KHIS_to_DATIM - CASE WHEN lq = CAST(pidx // 4 AS VARCHAR) || 'Q' || CAST(pidx % 4 + 1 AS VARCHAR) THEN ld END
+    AS change_concordance_KHIS_to_DATIM,
+  CASE WHEN lq = CAST(pidx // 4 AS VARCHAR) || 'Q' || CAST(pidx % 4 + 1 AS VARCHAR) THEN ln END AS prev_concordance_KHIS_to_NDW,
+  concordance_KHIS_to_NDW - CASE WHEN lq = CAST(pidx // 4 AS VARCHAR) || 'Q' || CAST(pidx % 4 + 1 AS VARCHAR) THEN ln END
+    AS change_concordance_KHIS_to_NDW
+FROM lagged"""

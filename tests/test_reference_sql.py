@@ -80,6 +80,7 @@ PAIRS = [
     (streams.analytics_ledger_stream, streams.ANALYTICS_LEDGER_STREAM_SQL),
     (reports.datim_modality_totals, reports.DATIM_MODALITY_TOTALS_SQL),
     (reports.datim_age_sex_totals, reports.DATIM_AGE_SEX_TOTALS_SQL),
+    (reports.concordance_trend, reports.CONCORDANCE_TREND_SQL),
 ]
 
 
