@@ -90,11 +90,6 @@ def is_quarter_last_month(period: Column | str) -> Column:
     return is_month(p) & (F.substring(p, 5, 2).cast("int") % 3 == 0)
 
 
-def previous_month(period: Column | str) -> Column:
-    """'yyyyMM' of the calendar month before a month period."""
-    return F.date_format(F.add_months(period_start(period), -1), "yyyyMM")
-
-
 def month_starts(start_date: Column | str, end_date: Column | str) -> Column:
     """First days of every calendar month the range touches; empty when start is after end."""
     s, e = F.trunc(_col(start_date), "MM"), F.trunc(_col(end_date), "MM")

@@ -28,11 +28,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_part_before(c: Column | str, delim: str, count: int) -> Column:
-    """``substring_index``: text before the ``count``-th delimiter (after it, counting from the end, when negative)."""
-    return F.substring_index(_col(c), delim, count)
-
-
 def decode_category_combo(name: Column | str) -> dict[str, Column]:
     """Split an option-combo name 'age, sex, status' into its three untrimmed parts."""
     n = _col(name)

@@ -150,14 +150,6 @@ def union_all(frames: Sequence[DataFrame | None]) -> DataFrame:
     return out
 
 
-def consolidate(frames: Sequence[DataFrame]) -> DataFrame:
-    """Bag union of indicator results, columns matched by name."""
-    out = frames[0].select(*LONG_COLUMNS)
-    for f in frames[1:]:
-        out = out.unionByName(f.select(*LONG_COLUMNS))
-    return out
-
-
 def pivot_sources(long: DataFrame, sources: Sequence[str] = SOURCES, keys: Sequence[str] = ("indicator", "siteCode")) -> DataFrame:
     """One row per key with one double column per source: the sum over all its periods and names.
 

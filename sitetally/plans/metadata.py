@@ -10,7 +10,6 @@ from sitetally.operators import quality
 from sitetally.operators.dimensions import (
     DIMENSION_KINDS,
     decoded_combos,
-    decoded_elements,
     metadata_rows,
     refresh_checks,
 )
@@ -96,11 +95,6 @@ def cross_system_site_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.cross_system_names(Tables(spark, tables_dir).org_units)
 
 
-def decoded_element_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Elements with every decoded part, as the masters use them."""
-    return decoded_elements(Tables(spark, tables_dir).data_elements)
-
-
 # Reference SQL (DuckDB) of the dimension queries, over the landed tables.
 
 _SECOND = "string_split(name, ',')[least(2, len(string_split(name, ',')))]"

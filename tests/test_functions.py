@@ -151,3 +151,16 @@ def test_json_fields_distinguish_strings_from_numbers(spark):
         (None, None),
         (None, None),
     ]
+
+
+def test_run_range_prefers_last_months_and_needs_some_range():
+    import pytest
+
+    assert P.resolve_run_range(dt.date(2023, 1, 1), dt.date(2023, 2, 1), last_n=3, as_of=dt.date(2024, 3, 15)) == (
+        dt.date(2024, 1, 1),
+        dt.date(2024, 3, 31),
+    )
+    assert P.resolve_run_range(dt.date(2023, 1, 1), dt.date(2023, 2, 1)) == (dt.date(2023, 1, 1), dt.date(2023, 2, 1))
+    assert P.resolve_run_range(last_n=2, as_of=dt.date(2024, 1, 10)) == (dt.date(2023, 12, 1), dt.date(2024, 1, 31))
+    with pytest.raises(ValueError):
+        P.resolve_run_range()

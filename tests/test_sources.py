@@ -106,3 +106,16 @@ def test_jdbc_scan_reads_in_parallel_slices(spark, scratch):
     df = scan_jdbc(spark, url, "facts", props, partition_column="id", lower_bound=1, upper_bound=100, num_partitions=4)
     assert df.rdd.getNumPartitions() == 4
     assert df.count() == 100 and df.agg({"v": "sum"}).first()[0] == sum(r[2] for r in rows)
+
+
+def test_landed_payload_files_read_one_document_each(spark, scratch):
+    import os
+
+    # made-up payload files for the test
+    os.makedirs(f"{scratch}/landed")
+    for i, body in enumerate(['{"dataValues": [{"dataElement": "d1"}]}', '{"dataValues": [\n {"dataElement": "d2"}\n]}']):
+        with open(f"{scratch}/landed/p{i}.json", "w") as f:
+            f.write(body)
+    docs = P.read_landed_payloads(spark, f"{scratch}/landed")
+    rows = P.read_data_values(docs).select("dataElement").collect()
+    assert sorted(r[0] for r in rows) == ["d1", "d2"]
