@@ -5,6 +5,9 @@ unless the caller passes a path. On a local session without that setting a fresh
 is used; on a cluster the setting is required, because a machine-local folder would not survive
 the loss of an executor.
 
+Partitioned writes go straight from the partitions of the merge that produced the rows: each task
+writes one file per table partition it holds (the writer sorts locally), with no extra shuffle.
+
 Upserts never overwrite a path while reading it: the merged rows of the touched partitions are
 checkpointed (which cuts lineage to the target files), then written back with dynamic partition
 overwrite, so only partitions that received rows are rewritten. A load that stops midway leaves
@@ -69,15 +72,9 @@ def period_partition(period_col: str = "period"):
     return F.when(p.rlike(MONTH_PATTERN) | p.rlike(QUARTER_PATTERN), p).otherwise(F.lit(OTHER_PARTITION))
 
 
-def _clustered(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Rows of each table partition brought together before writing, so each partition gets a few
-    files instead of one per task. Adaptive execution splits a partition that is too large."""
-    return df.hint("rebalance", *columns)
-
-
 def _write_partitions(df: DataFrame, path: str, mode: str) -> None:
     (
-        _clustered(df, (PARTITION_COLUMN,)).write.mode(mode)
+        df.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
@@ -133,7 +130,7 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Overwrite only the partitions present in ``df``; others stay as they are."""
     (
-        _clustered(df, partition_by).write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -144,7 +141,7 @@ def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     """Append to the table at ``path``, creating it when absent."""
     writer = df.write.mode("append")
     if partition_by:
-        writer = _clustered(df, partition_by).write.mode("append").partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
