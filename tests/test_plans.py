@@ -30,3 +30,14 @@ def test_master_scan_prunes_columns(spark, small):
     for unused in ("storedBy", "comment", "created", "lastUpdated", "followup", "dataset"):
         assert unused not in scan
     assert "PushedFilters: [IsNotNull(system), EqualTo(system,KHIS)]" in plan or "EqualTo(system,KHIS)" in plan
+
+
+def test_spread_only_touches_scans_with_too_few_splits(spark):
+    from sitetally.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 1000, 1, 1)
+    assert spread(one).rdd.getNumPartitions() == min(cores, 16)
+    many = spark.range(0, 1000, 1, cores * 2)
+    assert spread(many) is many
+    assert sorted(r[0] for r in spread(one).collect()) == list(range(1000))
