@@ -25,8 +25,8 @@ FEATURES = 384
 KERNEL_WIDTH = 4.0
 RIDGE = 1e-3
 REJECT_BELOW = 0.3
-#: The labelled rows are dealt over this many tasks, each of which returns one partial sum.
-FIT_TASKS = 16
+#: Tasks that sum the normal equations; each returns about a megabyte.
+FIT_TASKS = 8
 
 _GROUPS = [b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b" ", b"\n", b".,;:?", b"!", b"|", b"*#$%&", b"_-+=/\\<>{}[]()@~^\"'`"]
 
@@ -121,8 +121,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     rows = saved(
         _labelled_statistics(docs, labels)
         .withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(4)) == 0)
-        .repartition(FIT_TASKS, "doc_id")
-        .sortWithinPartitions("doc_id", "statistics")
     )
     width = len(text_statistics(""))
     moments = rows.select(F.posexplode("statistics")).groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).orderBy("pos").collect()
@@ -152,7 +150,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         if first is not None:
             yield pd.DataFrame({"first": [first], "total": [total.ravel()], "target": [target]})
 
-    sums = rows.where("not calibrates").mapInPandas(partial_sums, "first bigint, total array<double>, target array<double>").toPandas()
+    parts = rows.where("not calibrates").coalesce(FIT_TASKS)
+    sums = parts.mapInPandas(partial_sums, "first bigint, total array<double>, target array<double>").toPandas()
     sums = sums.sort_values("first")
     target = np.sum([np.asarray(t) for t in sums["target"]], axis=0)
     total = np.sum([np.asarray(t) for t in sums["total"]], axis=0).reshape(len(target), -1)
