@@ -20,6 +20,11 @@ def parse_object(text: Column | str) -> Column:
     return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
+def is_object(text: Column | str) -> Column:
+    """True if a text is a JSON object, however large it is and even if it repeats a key."""
+    return F.json_object_keys(text).isNotNull()
+
+
 def field_type(v: Column, path: str) -> Column:
     """JSON type name of a field ('STRING', 'BIGINT', 'DECIMAL(2,1)', 'VOID' for null); NULL when absent."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))

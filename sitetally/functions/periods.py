@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,13 @@ def fixed_fiscal_quarter(period: Column | str) -> Column:
     return expr.otherwise(F.lit(NOT_MAPPED))
 
 
+def periods_of_quarters(quarters: Sequence[str]) -> list[str] | None:
+    """Landed periods whose master-table quarter is one of ``quarters``; None if any other period may be."""
+    if NOT_MAPPED in quarters:
+        return None
+    return [src for src, dst in FIXED_FISCAL_QUARTERS.items() if dst in quarters]
+
+
 def is_month(period: Column | str) -> Column:
     return F.coalesce(_col(period).rlike(MONTH_PATTERN), F.lit(False))
 

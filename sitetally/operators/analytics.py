@@ -59,9 +59,9 @@ def validate_facts(facts: DataFrame) -> DataFrame:
 def unit_outcomes(responses: DataFrame) -> DataFrame:
     """Ledger entries of a run: each uid of each request completed (a 200 with a JSON object body,
     rows or not) or failed, at the response's fetch time."""
-    ok = (F.col("status") == 200) & J.parse_object("body").isNotNull()
+    ok = (F.col("status") == 200) & J.is_object("body")
     return responses.select(
-        F.explode(F.split("dx", ";")).alias("dx_value"),
+        F.posexplode(F.split("dx", ";")).alias("place", "dx_value"),
         "period",
         F.when(F.coalesce(ok, F.lit(False)), F.lit(COMPLETED)).otherwise(F.lit(FAILED)).alias("status"),
         F.col("fetched_at").alias("updated_at"),
@@ -69,6 +69,16 @@ def unit_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def ledger_entries(outcomes: DataFrame, last_id: int) -> DataFrame:
+    """Outcomes as ledger rows, with ids after ``last_id`` that follow the requests.
+
+    Each request has room for 4096 elements, far more than a request path can name.
+    """
+    return outcomes.select(
+        (F.lit(last_id + 1) + F.col("request_id") * 4096 + F.col("place")).alias("id"), "dx_value", "period", "status", "updated_at"
+    )
+
+
 def latest_status(ledger: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
     """Latest entry per (dx_value, period) by updated_at; on a tie a new outcome beats a stored
     entry, then the larger id wins."""

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions.periods import general_fiscal_quarter, is_quarter_last_month
+from sitetally.functions.periods import general_fiscal_quarter, is_quarter_last_month, periods_of_quarters
 from sitetally.functions.text import numeric_prefix
 from sitetally.rules import DEFAULT_RULES, PROFILES, SOURCES, Condition, Rule, rules_for
 
@@ -49,21 +49,22 @@ def rule_predicate(rule: Rule, resolve=F.col, with_periods: bool = True) -> Colu
     return F.coalesce(pred, F.lit(False))
 
 
-def element_prefilter(rules: Sequence[Rule], source: str, field_map: dict[str, str]) -> Column | None:
-    """Predicate over element columns that every row matching one of the source's rules satisfies.
-
-    None when some rule has no element condition (then every element may match).
-    """
-    pred = None
-    for rule in rules_for(source, rules):
-        conds = [c for c in rule.conditions if c.field in field_map]
-        if not conds:
-            return None
-        part = F.lit(True)
-        for c in conds:
-            part = part & condition_column(c, lambda f: F.col(field_map[f]))
-        pred = part if pred is None else pred | part
-    return None if pred is None else F.coalesce(pred, F.lit(False))
+def wanted_values(rules: Sequence[Rule], field_map: dict[str, str]) -> list[tuple[Column, Column | None]]:
+    """For each KHIS or DATIM rule, what its rows' elements and landed periods satisfy (None: any period)."""
+    found = []
+    for rule in rules:
+        if rule.source not in ("KHIS", "DATIM"):
+            continue
+        element = F.col("system") == rule.source
+        for c in rule.conditions:
+            if c.field in field_map:
+                element = element & condition_column(c, lambda f: F.col(field_map[f]))
+        period = None
+        if rule.periods is not None:
+            landed = rule.periods if PROFILES[rule.source].period == "period" else periods_of_quarters(rule.periods)
+            period = None if landed is None else F.col("period").isin(list(landed))
+        found.append((element, period))
+    return found
 
 
 def _pick(values: Sequence, idx: Column) -> Column:

@@ -7,6 +7,9 @@ of the four reported quarters; every other period is 'N/A'.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,16 +55,22 @@ ELEMENT_FIELDS = {
 }
 
 
-def relevant_values(values: DataFrame, elements: DataFrame, element_predicate: Column | None) -> DataFrame:
-    """Keep the data values whose element satisfies ``element_predicate`` (over decoded element columns).
+def relevant_values(values: DataFrame, elements: DataFrame, wanted: Sequence[tuple[Column, Column | None]]) -> DataFrame:
+    """Keep the data values that some pair of ``wanted`` matches.
 
-    The predicate depends on the dataElement key column only, so filtering before the upsert gives
-    the same rows as filtering the finished master, with far less data in the upsert shuffle.
+    A pair is a predicate over decoded element columns and one over the period, or None for all
+    periods. Both depend on key columns only, so filtering before the upsert gives the same rows as
+    filtering the finished master, with far less data in the upsert shuffle.
     """
-    if element_predicate is None:
-        return values
-    keep = decoded_elements(elements).filter(element_predicate).select("system", F.col("id").alias("dataElement"))
-    return values.join(F.broadcast(keep), ["system", "dataElement"], "left_semi")
+    periods = [p for _, p in wanted]
+    if all(p is not None for p in periods):
+        values = values.filter(reduce(Column.__or__, periods))
+    marks = [F.coalesce(e, F.lit(False)).alias(f"_wanted{i}") for i, (e, _) in enumerate(wanted)]
+    keep = decoded_elements(elements).select(F.col("system").alias("_system"), F.col("id").alias("_element"), *marks)
+    keep = keep.filter(reduce(Column.__or__, [F.col(f"_wanted{i}") for i in range(len(wanted))]))
+    matches = reduce(Column.__or__, [F.col(f"_wanted{i}") & (F.lit(True) if p is None else p) for i, p in enumerate(periods)])
+    same = (F.col("system") == F.col("_system")) & (F.col("dataElement") == F.col("_element"))
+    return values.join(F.broadcast(keep), same & matches, "left_semi")
 
 
 def build_master(current: DataFrame, elements: DataFrame, combos: DataFrame, org_units: DataFrame) -> DataFrame:

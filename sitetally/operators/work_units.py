@@ -103,28 +103,14 @@ def build_requests(batches: DataFrame) -> DataFrame:
     return batches.withColumn("path", F.concat(F.lit(head), F.col("dx"), F.lit(middle), F.col("period"), F.lit(tail)))
 
 
-# Largest element sheet accepted as a run's literal work list; the catalogues of these pulls hold
-# a few hundred elements.
-MAX_SHEET_ROWS = 100_000
-
-
-def catalogue_literal(catalogue: DataFrame):
-    """The element sheet as a literal array of (row_order, khis_uid, dataset) structs."""
-    rows = catalogue.filter(F.col("khis_uid").isNotNull()).select("row_order", "khis_uid", "dataset").limit(
-        MAX_SHEET_ROWS + 1
-    ).collect()
-    if len(rows) > MAX_SHEET_ROWS:
-        raise ValueError(f"element sheet has more than {MAX_SHEET_ROWS} rows; split the run")
-    return F.array(
-        *[
-            F.struct(
-                F.lit(r["row_order"]).cast("bigint").alias("row_order"),
-                F.lit(r["khis_uid"]).cast("string").alias("khis_uid"),
-                F.lit(r["dataset"]).cast("string").alias("dataset"),
-            )
-            for r in rows
-        ]
-    )
+def run_units(ranges: DataFrame, catalogue: DataFrame, cutoff: dt.date = OLD_VERSION_CUTOFF) -> DataFrame:
+    """Catalogue elements of each run (start_date, end_date), gated by dataset version."""
+    old = F.coalesce(F.col("dataset") == OLD_VERSION_DATASET, F.lit(False))
+    sheet = catalogue.filter(F.col("khis_uid").isNotNull()).select("row_order", "khis_uid", "dataset", old.alias("_old"))
+    early = F.coalesce(F.col("end_date") < F.lit(cutoff), F.lit(False))
+    allowed = F.when(early, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    runs = ranges.select("start_date", "end_date", F.explode(allowed).alias("_old"))
+    return runs.join(F.broadcast(sheet), "_old").select("start_date", "end_date", "row_order", "khis_uid", "dataset")
 
 
 def gate_dataset_version(units: DataFrame, cutoff: dt.date = OLD_VERSION_CUTOFF) -> DataFrame:

@@ -62,9 +62,11 @@ def parse_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each parsed fact checked against the stored table's NOT NULL rules."""
+    """Each parsed fact checked against the stored table's NOT NULL rules; rejected ones go to a quarantine table."""
     t = Tables(spark, tables_dir)
-    facts = A.validate_facts(S.analytics_facts(t.analytics_responses, t.catalogue))
+    quarantine = new_table_path(spark, "khis_data_rejected")
+    facts = A.validate_facts(S.analytics_facts(t.analytics_responses, t.catalogue)).checkpoint(eager=True)
+    append_rows(facts.filter(~F.col("accepted")).select("request_id", "row_no", *A.FACT_COLUMNS, "reasons"), quarantine)
     return facts.select("request_id", "row_no", "dx_value", "accepted", "reasons")
 
 
@@ -100,10 +102,17 @@ def load_analytics(
         validated.filter(~F.col("accepted")).select("request_id", "row_no", *A.FACT_COLUMNS, "reasons"),
         quarantine_table,
     )
-    append_rows(A.unit_outcomes(responses).drop("request_id"), ledger_table)
+    record_outcomes(spark, responses, ledger_table)
     return accepted
 
 
+def record_outcomes(spark: SparkSession, responses: DataFrame, ledger_table: str) -> None:
+    """Append the outcome of every requested unit to the stored ledger, creating it if absent."""
+    ledger = read_table(spark, ledger_table)
+    last = ledger.agg(F.max("id")).first()[0] if ledger is not None else None
+    append_rows(A.ledger_entries(A.unit_outcomes(responses), last or 0), ledger_table)
+
+
 def analytics_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analytics responses loaded into stored facts (with quarantine and ledger); returns accepted facts."""
     from sitetally.sinks.tables import work_root
@@ -148,7 +157,10 @@ def append_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest status per element and month after recording the outcomes of the landed responses."""
     t = Tables(spark, tables_dir)
-    return A.latest_status(t.load_ledger, A.unit_outcomes(t.analytics_responses))
+    ledger = new_table_path(spark, "khis_resume")
+    append_rows(t.load_ledger.select("id", "dx_value", "period", "status", "updated_at"), ledger)
+    record_outcomes(spark, t.analytics_responses, ledger)
+    return A.latest_status(spark.read.parquet(ledger))
 
 
 def latest_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +250,7 @@ def calendar_month_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_n_months(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """The last-``n``-months range as of each date a response was fetched (UTC)."""
     as_of = Tables(spark, tables_dir).analytics_responses.select(
-        F.to_date(F.from_utc_timestamp("fetched_at", "UTC")).alias("as_of")
+        F.to_date(F.to_utc_timestamp("fetched_at", F.current_timezone())).alias("as_of")
     ).distinct()
     rng = P.last_n_months_range("as_of", n)
     return as_of.select("as_of", rng["start_date"].alias("start_date"), rng["end_date"].alias("end_date"))
@@ -247,16 +259,11 @@ def last_n_months(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame
 def gate_dataset_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue units of each past run, old-version elements dropped from runs ending before 2024-02-29.
 
-    The catalogue is the run's fixed-size element sheet (the same list every run iterates over), so
-    its (row_order, uid, dataset) triples are attached to every run range as a literal array and
-    exploded there, without a join.
+    Each run takes the catalogue rows of the versions it allows: the current one, and the old one
+    unless it ends too early. The catalogue is a fixed-size sheet and is broadcast.
     """
     t = Tables(spark, tables_dir)
-    sheet = W.catalogue_literal(t.catalogue)
-    units = run_ranges(spark, tables_dir).select("start_date", "end_date", F.explode(sheet).alias("_u"))
-    return W.gate_dataset_version(
-        units.select("start_date", "end_date", "_u.row_order", "_u.khis_uid", "_u.dataset")
-    )
+    return W.run_units(run_ranges(spark, tables_dir), t.catalogue)
 
 
 def catalogue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

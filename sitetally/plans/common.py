@@ -19,15 +19,16 @@ def masters(
     spark: SparkSession,
     tables_dir: str,
     systems: Sequence[str] = ("KHIS", "DATIM"),
-    element_predicate: Column | None = None,
+    wanted: Sequence[tuple[Column, Column | None]] = (),
 ) -> DataFrame:
     """Decoded master rows of the given systems from landed data values, in one scan and one merge.
 
-    ``element_predicate`` (over decoded element columns) drops irrelevant elements before the merge.
+    ``wanted`` (element and period predicates) drops values that nobody reads before the merge.
     """
     t = Tables(spark, tables_dir)
     landed = spread(t.data_values).filter(F.col("system").isin(list(systems)))
-    landed = relevant_values(landed, t.data_elements.filter(F.col("system").isin(list(systems))), element_predicate)
+    if wanted:
+        landed = relevant_values(landed, t.data_elements.filter(F.col("system").isin(list(systems))), wanted)
     current = current_values(landed, keep=MASTER_INPUT, with_id=True)
     return build_master(current, t.data_elements, t.option_combos, t.org_units)
 
@@ -48,20 +49,14 @@ def rule_inputs(spark: SparkSession, tables_dir: str, rules: Sequence) -> tuple[
     """Row tables the rules read: the combined KHIS/DATIM master and the NDW rows, or None when unused.
 
     KHIS and DATIM come from one scan of the data values and one merge, restricted before the merge
-    to the elements some rule can match; NDW requests are restricted to the indicators the rules name.
+    to the elements and periods some rule can match; NDW requests are restricted to the indicators the rules name.
     """
-    from sitetally.operators.indicators import element_prefilter
+    from sitetally.operators.indicators import wanted_values
 
     systems = [s for s in ("KHIS", "DATIM") if any(r.source == s for r in rules)]
     master = None
     if systems:
-        preds = {s: element_prefilter(rules, s, ELEMENT_FIELDS) for s in systems}
-        element_predicate = None
-        if all(p is not None for p in preds.values()):
-            element_predicate = F.lit(False)
-            for s, p in preds.items():
-                element_predicate = element_predicate | ((F.col("system") == s) & p)
-        master = masters(spark, tables_dir, systems, element_predicate)
+        master = masters(spark, tables_dir, systems, wanted_values(rules, ELEMENT_FIELDS))
     ndw = None
     if any(r.source == "NDW" for r in rules):
         named = {

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally import rules as R
+from sitetally.functions.periods import general_fiscal_quarter
 from sitetally.operators import indicators as ind
 from sitetally.plans.common import (
     CURRENT_VALUES_SQL,
@@ -220,7 +221,7 @@ def detail_extract_export(spark: SparkSession, tables_dir: str, out_path: str |
 
     path = out_path or new_table_path(spark, "detail_extract")
     rows = detail_rows(spark, tables_dir).checkpoint(eager=True)
-    export_by_source(rows, path)
+    export_by_source(rows, path, R.SOURCES)
     return rows.select("source", "indicator", "siteCode", "siteName", "period", "value", "row_id")
 
 
@@ -420,7 +421,7 @@ FROM monthly m LEFT JOIN monthly p ON p.siteCode = m.siteCode
 
 
 def datim_modality_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """DATIM positive HIV tests per site, master quarter and testing modality, over all quarters.
+    """DATIM positive HIV tests per site, fiscal quarter and testing modality, over all quarters.
 
     Rows as the DATIM positive-test rule without its quarter filter; modality is the decoded testing
     modality of the element (NULL for elements that do not report received results).
@@ -429,16 +430,16 @@ def datim_modality_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     rule = replace(R.DATIM_HTS_TST_POS, periods=None)
     master, _ = rule_inputs(spark, tables_dir, (rule,))
-    tagged = ind.tag_rows(master, (rule,), system_col="system")
+    tagged = ind.tag_rows(master, (rule,), system_col="system").withColumn("quarter", general_fiscal_quarter("period"))
     return tagged.groupBy("siteCode", "quarter", "modality").agg(
         F.sum(ind.rule_values((rule,))).cast(ind.SUM_TYPE).alias("value")
     )
 
 
 DATIM_MODALITY_TOTALS_SQL = f"""{_WITH}
-SELECT siteCode, quarter, modality, CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value
+SELECT siteCode, {_FQ.format(p='period')} AS quarter, modality, CAST(sum({_VALUE}) AS DECIMAL(38,6)) AS value
 FROM master WHERE system = 'DATIM' AND lower(program_area) = 'hts_tst ' AND lower(hiv_status) = ' positive'
-GROUP BY siteCode, quarter, modality"""
+GROUP BY 1, 2, 3"""
 
 
 # Rows of the detail extracts without their lineage ids, whose form is open.

@@ -18,6 +18,7 @@ from sitetally.sinks.tables import (
     new_table_path,
     period_partition,
     replace_partitions,
+    read_current,
     upsert_table,
 )
 from sitetally.sources.tables import Tables, spread
@@ -60,14 +61,14 @@ def load_values(spark: SparkSession, landed: DataFrame, table: str, parse_times:
 
     Loading the same rows again changes nothing; a stopped load can simply be run again.
     """
-    upsert_table(spark, table, value_batch(landed, parse_times), batch_is_merged=True)
+    upsert_table(table, value_batch(landed, parse_times))
 
 
 def _system_value_load(spark: SparkSession, tables_dir: str, system: str) -> DataFrame:
     landed = spread(Tables(spark, tables_dir).data_values.filter(F.col("system") == system))
     table = new_table_path(spark, f"{system.lower()}_data")
     load_values(spark, landed, table)
-    return spark.read.parquet(table).select(*STORED_VALUE_COLUMNS)
+    return read_current(spark, table).select(*STORED_VALUE_COLUMNS)
 
 
 def datim_value_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def upsert_data_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = spread(Tables(spark, tables_dir).data_values)
     table = new_table_path(spark, "current_values")
     load_values(spark, landed, table, parse_times=False)
-    return spark.read.parquet(table).select(*U.VALUE_COLUMNS)
+    return read_current(spark, table).select(*U.VALUE_COLUMNS)
 
 
 def upsert_data_values_three_key(spark: SparkSession, tables_dir: str) -> DataFrame:

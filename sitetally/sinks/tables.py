@@ -8,11 +8,10 @@ the loss of an executor.
 Partitioned writes go straight from the partitions of the merge that produced the rows: each task
 writes one file per table partition it holds (the writer sorts locally), with no extra shuffle.
 
-Upserts never overwrite a path while reading it: the merged rows of the touched partitions are
-checkpointed (which cuts lineage to the target files), then written back with dynamic partition
-overwrite, so only partitions that received rows are rewritten. A load that stops midway leaves
-each partition either old or fully merged; running it again converges to the same state because
-merging the same rows twice changes nothing.
+Upserts only append: every load adds its rows with their arrival order, and reading the table keeps
+the latest row of each key. A load that stops midway has added nothing, as Spark moves a write's
+files in at the end; a load that runs twice adds rows that read as one. ``compact_table`` writes the
+merged rows to a new path now and then, so that reads stay cheap.
 """
 
 from __future__ import annotations
@@ -58,8 +57,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """
     try:
         inferred = spark.read.parquet(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+            return None
+        raise
     fields = [
         T.StructField(f.name, T.StringType(), True) if f.name == PARTITION_COLUMN else f for f in inferred.fields
     ]
@@ -81,42 +82,32 @@ def _write_partitions(df: DataFrame, path: str, mode: str) -> None:
     )
 
 
-def upsert_table(
+def upsert_table(path: str, batch: DataFrame) -> None:
+    """Add ``batch`` to the table at ``path``; ``read_current`` then lets its rows replace older ones.
+
+    ``batch`` carries the key, the columns that order arrivals, and the partition column ``_part``.
+    """
+    append_rows(batch, path, (PARTITION_COLUMN,))
+
+
+def read_current(
     spark: SparkSession,
     path: str,
-    batch: DataFrame,
-    id_col: str | tuple[str, ...] = "id",
-    order_cols: tuple[str, ...] = ("fetched_at", "batch_id", "seq"),
-    batch_is_merged: bool = False,
-) -> None:
-    """Merge ``batch`` into the table at ``path``: per key the latest row by ``order_cols`` wins.
-
-    The key is ``id_col`` (one column or several; NULLs compare equal). ``batch`` must carry the
-    key, the order columns and the partition column ``_part``; the partition value must be a
-    function of the key so that all versions of a row meet in one partition.
-    Loading the same batch again leaves the table unchanged. ``batch_is_merged`` says that the
-    batch already holds one row per id, so a first load writes it as it is.
-    """
-    key = (id_col,) if isinstance(id_col, str) else tuple(id_col)
-    w = Window.partitionBy(PARTITION_COLUMN, *key).orderBy(*[F.col(c).desc() for c in order_cols])
-    existing = read_table(spark, path)
-    if existing is None:
-        merged = batch
-        if not batch_is_merged:
-            merged = batch.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
-        _write_partitions(merged, path, "overwrite")
-        return
-    work_root(spark)
-    batch = batch.checkpoint(eager=True)
-    touched = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
-    old = existing.filter(F.col(PARTITION_COLUMN).isin(touched)).select(*batch.columns)
-    merged = (
-        old.unionByName(batch)
-        .withColumn("_rank", F.row_number().over(w))
-        .filter("_rank = 1")
-        .drop("_rank")
-    )
-    _write_partitions(merged.checkpoint(eager=True), path, "overwrite")
+    key: tuple[str, ...] = ("id",),
+    order: tuple[str, ...] = ("fetched_at", "batch_id", "seq"),
+) -> DataFrame:
+    """The stored table's current rows: for each key the latest by ``order``. NULLs in a key are equal."""
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    stored = read_table(spark, path)
+    if stored is None:
+        raise ValueError(f"no table at {path}")
+    return stored.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+
+
+def compact_table(spark: SparkSession, path: str, new_path: str, **merge) -> DataFrame:
+    """Write the current rows of the table at ``path`` to ``new_path``; the old table stays as it is."""
+    _write_partitions(read_current(spark, path, **merge), new_path, "errorifexists")
+    return spark.read.parquet(new_path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -146,18 +137,23 @@ def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 # CSV options that keep text exactly as it is: no trimming of leading or trailing white space.
-CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes inside a text are doubled, as CSV readers expect.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Report as CSV with a header and no index column, rows in the order of ``df``.
 
-    The report is one row per indicator and site, so it is written as a single ordered file.
+    The part files follow the order of their names.
     CSV cannot tell an empty text from a missing one; both are written empty.
     """
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def export_by_source(df: DataFrame, path: str, source_col: str = "source") -> None:
-    """One CSV dataset (folder) per source, each file with its own header row, written by executors."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(source_col).csv(path)
+def export_by_source(df: DataFrame, path: str, sources: tuple[str, ...]) -> None:
+    """One CSV dataset (folder) per source, each file with a header; a source without rows gets one too.
+
+    ``df`` is read once for each source, so pass a saved table.
+    """
+    for source in sources:
+        df.filter(F.col("source") == source).drop("source").write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/source={source}")

@@ -41,3 +41,8 @@ def test_spread_only_touches_scans_with_too_few_splits(spark):
     many = spark.range(0, 1000, 1, cores * 2)
     assert spread(many) is many
     assert sorted(r[0] for r in spread(one).collect()) == list(range(1000))
+
+
+def test_periods_are_filtered_at_the_scan(spark, small):
+    assert "EqualTo(period,202406)" in plan_text(reports.khis_tx_curr(spark, small)).replace("In(period, [202406])", "EqualTo(period,202406)")
+    assert "EqualTo(period,2024Q2)" in plan_text(reports.datim_tx_curr(spark, small)).replace("In(period, [2024Q2])", "EqualTo(period,2024Q2)")

@@ -45,11 +45,12 @@ def test_report_and_export_files(spark, small, scratch):
 
     report = reports.concordance_report(spark, small, f"{scratch}/report")
     files = glob.glob(f"{scratch}/report/*.csv")
-    assert len(files) == 1
-    with open(files[0], newline="") as f:
-        lines = list(csv.reader(f))
-    assert lines[0] == list(report.columns)
-    keys = [(r[0], r[1]) for r in lines[1:]]
+    keys = []
+    for file in sorted(files):
+        with open(file, newline="") as f:
+            lines = list(csv.reader(f))
+        assert lines[0] == list(report.columns)
+        keys += [(r[0], r[1]) for r in lines[1:]]
     assert keys == sorted(keys) and len(keys) == report.count()
 
     reports.detail_extract_export(spark, small, f"{scratch}/detail")
@@ -59,3 +60,30 @@ def test_report_and_export_files(spark, small, scratch):
         for part in parts:
             with open(part, newline="") as f:
                 assert next(csv.reader(f)) == ["indicator", "siteCode", "siteName", "period", "value", "row_id"]
+
+
+def test_csv_text_reads_back_with_standard_readers_and_empty_sources_get_a_dataset(spark, scratch):
+    import csv
+    import glob
+
+    from sitetally.sinks.tables import export_by_source
+
+    name = '"Lake" Clinic, A'
+    export_by_source(spark.createDataFrame([("KHIS", name)], "source string, siteName string").coalesce(1), f"{scratch}/out", ("KHIS", "NDW"))
+    rows = {}
+    for source in ("KHIS", "NDW"):
+        rows[source] = []
+        for part in glob.glob(f"{scratch}/out/source={source}/*.csv"):
+            with open(part, newline="") as f:
+                rows[source] += list(csv.reader(f))
+    assert rows == {"KHIS": [["siteName"], [name]], "NDW": [["siteName"]]}
+
+
+def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, scratch):
+    from pathlib import Path
+
+    import pytest
+
+    Path(scratch, "part-0.parquet").write_text("deliberately not Parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_table(spark, scratch)

@@ -119,3 +119,14 @@ def test_landed_payload_files_read_one_document_each(spark, scratch):
     docs = P.read_landed_payloads(spark, f"{scratch}/landed")
     rows = P.read_data_values(docs).select("dataElement").collect()
     assert sorted(r[0] for r in rows) == ["d1", "d2"]
+
+
+def test_incomplete_requests_carry_an_error(spark):
+    from sitetally.sources.fetch import fetch_pages
+
+    def make_transport():
+        return lambda row: (200, '{"extract": [1, 2]}' if row["request_id"] == 1 else "not json")
+
+    requests = spark.createDataFrame([(1, "a"), (2, "b")], "request_id long, path string")
+    got = fetch_pages(requests, make_transport, page_size=2, max_pages=3).orderBy("request_id", "page").collect()
+    assert [(r.request_id, r.page, r.error is not None) for r in got] == [(1, 1, False), (1, 2, False), (1, 3, True), (2, 1, True)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sitetally.operators import upsert as U
 from sitetally.plans.values import load_values
+from sitetally.sinks.tables import compact_table, read_current
 from sitetally.sources.tables import scan_table
 
 SCHEMA = (
@@ -93,12 +94,13 @@ def test_stored_table_loads_batch_by_batch_like_all_at_once(spark, small, scratc
     for b in reversed(batches):
         load_values(spark, landed.filter(F.col("batch_id") == b), stepwise)
     cols = ["id", *U.FIVE_KEY, "value", "storedBy", "comment", "followup", "created", "lastUpdated"]
-    first = as_set(spark.read.parquet(whole), cols)
-    assert first == as_set(spark.read.parquet(stepwise), cols)
+    first = as_set(read_current(spark, whole), cols)
+    assert first == as_set(read_current(spark, stepwise), cols)
     # replaying a delivery, or the whole load, changes nothing
     load_values(spark, landed.filter(F.col("batch_id") == batches[0]), whole)
     load_values(spark, landed, whole)
-    assert first == as_set(spark.read.parquet(whole), cols)
+    assert first == as_set(read_current(spark, whole), cols)
+    assert first == as_set(compact_table(spark, whole, f"{scratch}/compacted"), cols)
 
 
 def test_change_summary_counts_add_up(spark, small):
