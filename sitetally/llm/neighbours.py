@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from sitetally.llm.storage import saved
 #: Even, so that the chi-square distribution has a closed form.
 PROJECTED = 8
 CONFIDENCE = 0.99
-LEAF = 128
+LEAF = 512
 #: Vectors to a shard and queries to a block: what one task holds at a time.
 SHARD_ROWS = 8192
 BLOCK_ROWS = 1024
@@ -38,6 +39,7 @@ def chi_square_quantile(p: float, degrees: int) -> float:
     return high
 
 
+@cache
 def _projection(size: int) -> np.ndarray:
     return np.random.default_rng(11).normal(size=(size, PROJECTED))
 
@@ -60,26 +62,40 @@ def _leaves(points: np.ndarray) -> list[np.ndarray]:
     return done
 
 
-def _cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Cosines in double precision, summed alike for every row so that equal vectors tie."""
-    norms = np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum())
-    return (vectors * query).sum(axis=1) / norms
+def _dots(vectors: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Dot products in double precision, summed alike for every row so that equal vectors tie."""
+    return (vectors * other).sum(axis=1)
 
 
 class _Shard:
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        projected = _unit(vectors) @ _projection(vectors.shape[1])
-        leaves = _leaves(projected)
-        order = np.concatenate(leaves)
-        self.ids, self.vectors, self.points = ids[order], vectors[order], projected[order]
-        self.ends = np.cumsum([len(x) for x in leaves])
-        self.low = np.array([projected[x].min(axis=0) for x in leaves])
-        self.high = np.array([projected[x].max(axis=0) for x in leaves])
+    """One kd-tree: ids, vectors and their projections in the order of the leaves, and where leaves end."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, points: np.ndarray, ends: np.ndarray):
+        self.ids, self.vectors, self.points, self.ends = ids, vectors, points, ends
+        self.norms = np.sqrt(_dots(vectors, vectors))
+        starts = np.concatenate([[0], ends[:-1]])
+        self.low, self.high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
         self.reach = chi_square_quantile(CONFIDENCE, PROJECTED)
 
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray) -> _Shard:
+        points = _unit(vectors) @ _projection(vectors.shape[1])
+        leaves = _leaves(points)
+        order = np.concatenate(leaves)
+        return cls(ids[order], vectors[order], points[order], np.cumsum([len(x) for x in leaves]))
+
+    def to_row(self) -> dict[str, bytes]:
+        return {name: getattr(self, name).tobytes() for name in ("ids", "vectors", "points", "ends")}
+
+    @classmethod
+    def from_row(cls, row) -> _Shard:
+        ids, ends = np.frombuffer(row.ids, np.int64), np.frombuffer(row.ends, np.int64)
+        return cls(ids, np.frombuffer(row.vectors).reshape(len(ids), -1), np.frombuffer(row.points).reshape(len(ids), -1), ends)
+
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the ``k`` nearest found, nearest first, ties to the smaller id."""
         point = (_unit(query[None]) @ _projection(len(query)))[0]
+        norm = np.sqrt((query * query).sum())
         outside = np.maximum(np.maximum(self.low - point, point - self.high), 0)
         bounds = (outside * outside).sum(axis=1)
         ids, scores, seen, radius = np.zeros(0, np.int64), np.zeros(0), np.zeros(0), np.inf
@@ -90,8 +106,11 @@ class _Shard:
             rows = slice(self.ends[leaf - 1] if leaf else 0, self.ends[leaf])
             away = ((self.points[rows] - point) ** 2).sum(axis=1)
             near = (away <= radius) & (self.ids[rows] != query_id)
+            if not near.any():
+                continue
             ids = np.concatenate([ids, self.ids[rows][near]])
-            scores = np.concatenate([scores, _cosines(self.vectors[rows][near], query)])
+            cosines = _dots(self.vectors[rows][near], query) / (self.norms[rows][near] * norm)
+            scores = np.concatenate([scores, cosines])
             seen = np.concatenate([seen, away[near]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores, seen = ids[best], scores[best], seen[best]
@@ -116,7 +135,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     Both tables have vec_id and embedding; other columns are ignored. A query never finds rows of
     its own id. Unusable vectors take no part, vectors of another length than the query's are no
     candidates, fewer than ``k`` candidates give as many rows, and rows that repeat an id count once.
-    All vectors are indexed. Queries meet each shard in blocks, and only ``k`` rows for each query
+    All vectors are indexed, each shard once. Queries meet each shard in blocks, and only ``k`` rows for each query
     and shard are shuffled on.
     """
     rows = usable_vectors(vectors).dropDuplicates(["vec_id"])
@@ -124,10 +143,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     shards = max(1, math.ceil(rows.count() / SHARD_ROWS))
     asked = usable_vectors(queries).dropDuplicates(["vec_id"]).withColumn("size", F.size("vector"))
     blocks = max(1, math.ceil(asked.count() / BLOCK_ROWS))
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+
+    def build(key: tuple, held: pd.DataFrame) -> pd.DataFrame:
+        held = held.sort_values("vec_id")
+        built = _Shard.build(held["vec_id"].to_numpy(np.int64), np.vstack(held["vector"]).astype(np.float64))
+        return pd.DataFrame([{"size": key[0], "shard": key[1], **built.to_row()}])
+
     index = saved(
-        rows.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard")).agg(
-            F.array_sort(F.collect_list(F.struct("vec_id", "vector"))).alias("held")
-        )
+        rows.withColumn("shard", shard)
+        .groupBy("size", "shard")
+        .applyInPandas(build, "size int, shard int, ids binary, vectors binary, points binary, ends binary")
     )
     asked = asked.groupBy("size", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).alias("block")).agg(
         F.array_sort(F.collect_list(F.struct("vec_id", "vector"))).alias("asked")
@@ -142,12 +168,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for held, asked in zip(b["held"], b["asked"], strict=True):
-                shard = _Shard(np.array([x["vec_id"] for x in held]), np.array([x["vector"] for x in held]))
-                for q in asked:
+            for row in b.itertuples():
+                shard = _Shard.from_row(row)
+                for q in row.asked:
                     ids, scores = shard.nearest(q["vec_id"], np.asarray(q["vector"]), k)
                     yield pd.DataFrame({"query_id": q["vec_id"], "vec_id": ids, "score": scores})
 
-    found = meetings.select("held", "asked").mapInPandas(search, "query_id long, vec_id long, score double")
+    found = meetings.select("ids", "vectors", "points", "ends", "asked").mapInPandas(search, "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
