@@ -117,6 +117,28 @@ def values_as_of(landed: DataFrame, as_of, key: Sequence[str] = FIVE_KEY, keep:
     return current_values(landed.filter(F.col("fetched_at") <= F.lit(as_of)), key, keep)
 
 
+def value_history(landed: DataFrame, key: Sequence[str] = FIVE_KEY) -> DataFrame:
+    """Versions of each key's value in arrival order; a row whose value differs from the one before starts one.
+
+    Rows with a NULL key part are left out. ``valid_to`` is NULL for the current version.
+    """
+    identity = ("system", *key)
+    arrivals = Window.partitionBy(*identity).orderBy(*ARRIVAL)
+    changes = (
+        landed.filter(~any_null(key))
+        .select(*identity, *ARRIVAL, "value")
+        .withColumn("_same", (F.row_number().over(arrivals) > 1) & F.col("value").eqNullSafe(F.lag("value").over(arrivals)))
+        .filter(~F.col("_same"))
+    )
+    return changes.select(
+        *identity,
+        F.row_number().over(arrivals).alias("version"),
+        "value",
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(arrivals).alias("valid_to"),
+    )
+
+
 def assign_row_ids(current: DataFrame, key: Sequence[str] = FIVE_KEY) -> DataFrame:
     """Adds ``id``: equal (system, key) give equal ids in every run, on every cluster, in any layout."""
     return current.withColumn("id", row_id(("system",) + tuple(key)))

@@ -9,7 +9,7 @@ from sitetally.operators import indicators as ind
 from sitetally.operators import ndw as N
 from sitetally.operators.quality import missing_months
 from sitetally.plans.common import NDW_ROWS_SQL, ndw_fact_rows
-from sitetally.sinks.tables import new_table_path, replace_table
+from sitetally.sinks.tables import new_table_path, replace_table, work_root
 from sitetally.sources import ndw as S
 from sitetally.sources.tables import Tables
 
@@ -63,22 +63,10 @@ def ndw_missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ndw_site_name_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """NDW rows lacking a usable facility code, matched to KHIS org units by name and county."""
+    """NDW items lacking a usable facility code, matched to KHIS org units by name and county."""
+    work_root(spark)
     t = Tables(spark, tables_dir)
-    rows = ndw_fact_rows(spark, tables_dir, keep_request=True)
-    matched = N.site_name_match(rows, t.org_units, t.analytics_facts)
-    return matched.select(
-        "request_id",
-        "facilityName",
-        "countyName",
-        "ReportMonth_Year",
-        "indicatorName",
-        "value",
-        "matchedOrgUnitId",
-        "matchedSiteCode",
-        "candidates",
-        "match_status",
-    )
+    return N.site_name_match(ndw_fact_rows(spark, tables_dir), t.org_units, spark.read.parquet(f"{tables_dir}/org_unit_tree.parquet"))
 
 
 

@@ -104,6 +104,11 @@ def values_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_O
     return U.values_as_of(landed, _utc(as_of), keep=U.VALUE_COLUMNS)
 
 
+def data_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each data value, with the time span in which it was current."""
+    return U.value_history(Tables(spark, tables_dir).data_values)
+
+
 def assign_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current values with a deterministic id of their system and five-column key."""
     current = U.current_values(spread(Tables(spark, tables_dir).data_values), keep=("system",) + U.FIVE_KEY)
