@@ -103,6 +103,31 @@ def build_requests(batches: DataFrame) -> DataFrame:
     return batches.withColumn("path", F.concat(F.lit(head), F.col("dx"), F.lit(middle), F.col("period"), F.lit(tail)))
 
 
+ROOT_UNITS = {"KHIS": "Tg5wNc8RyBe", "DATIM": "Jm2xKp7HvSu"}
+METADATA_REQUESTS = {
+    "dataElements": "/api/dataElements?fields=id,name,shortName&paging=false",
+    "categoryOptionCombos": "/api/categoryOptionCombos?fields=id,name,shortName&paging=false",
+    "organisationUnits": "/api/organisationUnits/{root}?fields=id,name,code&paging=false&includeDescendants=true",
+}
+
+
+def refresh_requests(datasets: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Requests of a full refresh: data values of each (system, dataset), and each system's metadata.
+
+    Ids are inserted without escaping; hosts and credentials belong to the transport.
+    """
+    root = F.create_map(*[F.lit(x) for pair in ROOT_UNITS.items() for x in pair])[F.col("system")]
+    dates = F.lit(f"&startDate={start}&endDate={end}&orgUnit=")
+    values = datasets.select("system", "dataset").distinct().select(
+        "system",
+        F.lit("dataValueSets").alias("kind"),
+        "dataset",
+        F.concat(F.lit("/api/dataValueSets?dataSet="), "dataset", dates, root, F.lit("&children=true")).alias("path"),
+    )
+    metadata = [(s, kind, None, path.format(root=unit)) for s, unit in ROOT_UNITS.items() for kind, path in METADATA_REQUESTS.items()]
+    return values.unionByName(datasets.sparkSession.createDataFrame(metadata, "system string, kind string, dataset string, path string"))
+
+
 def run_units(ranges: DataFrame, catalogue: DataFrame, cutoff: dt.date = OLD_VERSION_CUTOFF) -> DataFrame:
     """Catalogue elements of each run (start_date, end_date), gated by dataset version."""
     old = F.coalesce(F.col("dataset") == OLD_VERSION_DATASET, F.lit(False))

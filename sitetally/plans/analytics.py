@@ -223,6 +223,11 @@ def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.build_requests(batch_work_units(spark, tables_dir)).select("period", "batch_no", "path")
 
 
+def refresh_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that refresh all of 2024 and the metadata of KHIS and DATIM."""
+    return W.refresh_requests(Tables(spark, tables_dir).data_values, dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+
+
 def run_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (start_date, end_date) ranges of past runs, from responses and stored facts."""
     t = Tables(spark, tables_dir)

@@ -55,3 +55,15 @@ def test_run_dates_are_utc_dates_in_any_session_zone(spark, scratch):
         assert [r.as_of for r in last_n_months(spark, scratch).collect()] == [dt.date(2024, 3, 31)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_refresh_asks_for_each_dataset_once_and_for_all_metadata(spark):
+    from sitetally.operators.work_units import refresh_requests
+
+    datasets = spark.createDataFrame([("KHIS", "d1"), ("KHIS", "d1"), ("DATIM", "d2")], "system string, dataset string")
+    got = {(r.system, r.kind, r.dataset): r.path for r in refresh_requests(datasets, dt.date(2024, 1, 1), dt.date(2024, 12, 31)).collect()}
+    assert len(got) == 8
+    assert got["KHIS", "dataValueSets", "d1"] == (
+        "/api/dataValueSets?dataSet=d1&startDate=2024-01-01&endDate=2024-12-31&orgUnit=Tg5wNc8RyBe&children=true"
+    )
+    assert got["DATIM", "organisationUnits", None].startswith("/api/organisationUnits/Jm2xKp7HvSu?fields=id,name,code")
