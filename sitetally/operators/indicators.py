@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.periods import general_fiscal_quarter, is_quarter_last_month, periods_of_quarters
 from sitetally.functions.text import numeric_prefix
-from sitetally.rules import DEFAULT_RULES, PROFILES, SOURCES, Condition, Rule, rules_for
+from sitetally.rules import DEFAULT_RULES, PROFILES, SOURCES, Condition, Rule
 
 SUM_TYPE = "decimal(38,6)"
 LONG_COLUMNS = ("source", "indicator", "siteCode", "siteName", "value", "quarter")
