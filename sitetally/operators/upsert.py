@@ -51,6 +51,7 @@ def current_values(
     key: Sequence[str] = FIVE_KEY,
     keep: Sequence[str] | None = None,
     with_id: bool = False,
+    order: Sequence[str] = ARRIVAL,
 ) -> DataFrame:
     """One current row per (system, key) from landed rows, plus every row with a NULL key part.
 
@@ -58,7 +59,8 @@ def current_values(
     and the arrival columns). The latest arrival of a key gives every non-key column; with a key
     shorter than five columns the option combos not in the key come from the first arrival instead.
     Rows with a NULL key part are grouped with their own copies only (same batch_id and seq) and
-    come back as many times as they were landed. ``with_id`` adds the stored-row id: the key's id,
+    come back as many times as they were landed. ``order`` names the arrival columns: a time, then
+    the columns that tell deliveries and their rows apart. ``with_id`` adds the stored-row id: the key's id,
     or for NULL-key rows an id of the delivery position and copy number.
 
     Plan: a single scan and one aggregate on (system, key); the latest row is ``max`` of a struct
@@ -66,21 +68,20 @@ def current_values(
     delivered many times costs one row per map task, not one per delivery.
     """
     key = tuple(key)
-    cols = tuple(keep) if keep is not None else VALUE_COLUMNS + ARRIVAL
+    cols = tuple(keep) if keep is not None else VALUE_COLUMNS + tuple(order)
     partition = ("system",) + key
     fixed = [c for c in COMBOS if c not in key and c in cols]
-    rest = [c for c in cols if c not in partition and c not in fixed and c not in ARRIVAL]
+    rest = [c for c in cols if c not in partition and c not in fixed and c not in order]
     null_key = any_null(key)
     grouped = landed.groupBy(
         *partition,
-        F.when(null_key, F.col("batch_id")).alias("_null_batch"),
-        F.when(null_key, F.col("seq")).alias("_null_seq"),
+        F.when(null_key, F.struct(*order[1:])).alias("_null_row"),
     ).agg(
-        F.max(F.struct(*[F.col(c) for c in ARRIVAL], *[F.col(c) for c in rest])).alias("_last"),
-        *([F.min(F.struct(*[F.col(c) for c in ARRIVAL], *[F.col(c) for c in fixed])).alias("_first")] if fixed else []),
+        F.max(F.struct(*order, *rest)).alias("_last"),
+        *([F.min(F.struct(*order, *fixed)).alias("_first")] if fixed else []),
         F.count("*").alias("_n"),
     )
-    is_null_key = F.col("_null_batch").isNotNull()
+    is_null_key = F.col("_null_row").isNotNull()
     copies = F.when(is_null_key, F.col("_n")).otherwise(F.lit(1))
     out = grouped.select(
         "*", F.posexplode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy", "_unused")
@@ -97,7 +98,7 @@ def current_values(
         picked.append(
             F.when(
                 is_null_key,
-                row_id_of([F.col("system"), F.col("_last")["batch_id"], F.col("_last")["seq"], F.col("_copy")]),
+                row_id_of([F.col("system"), *[F.col("_last")[c] for c in order[1:]], F.col("_copy")]),
             )
             .otherwise(row_id(partition))
             .alias("id")

@@ -103,6 +103,16 @@ def build_requests(batches: DataFrame) -> DataFrame:
     return batches.withColumn("path", F.concat(F.lit(head), F.col("dx"), F.lit(middle), F.col("period"), F.lit(tail)))
 
 
+# Relative request of one page of an NDW extract; the page and its size are filled in when it is asked.
+NDW_REQUEST = "/api/Dataset/v2?pageNumber={page}&pageSize={page_size}&code=DEA&name=DataExchange&indicatorName="
+NDW_PAGE_SIZE = 5000
+
+
+def ndw_requests(units: DataFrame) -> DataFrame:
+    """Adds the request path of each (indicator, period), for ``fetch_pages``; nothing is escaped."""
+    return units.withColumn("path", F.concat(F.lit(NDW_REQUEST), "indicator", F.lit("&period="), "period"))
+
+
 ROOT_UNITS = {"KHIS": "Tg5wNc8RyBe", "DATIM": "Jm2xKp7HvSu"}
 METADATA_REQUESTS = {
     "dataElements": "/api/dataElements?fields=id,name,shortName&paging=false",
@@ -111,18 +121,20 @@ METADATA_REQUESTS = {
 }
 
 
+def data_value_requests(datasets: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Adds the request path of the data values that each row's system and dataset hold for the dates."""
+    root = F.create_map(*[F.lit(x) for pair in ROOT_UNITS.items() for x in pair])[F.col("system")]
+    dates = F.lit(f"&startDate={start}&endDate={end}&orgUnit=")
+    return datasets.withColumn("path", F.concat(F.lit("/api/dataValueSets?dataSet="), "dataset", dates, root, F.lit("&children=true")))
+
+
 def refresh_requests(datasets: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Requests of a full refresh: data values of each (system, dataset), and each system's metadata.
 
     Ids are inserted without escaping; hosts and credentials belong to the transport.
     """
-    root = F.create_map(*[F.lit(x) for pair in ROOT_UNITS.items() for x in pair])[F.col("system")]
-    dates = F.lit(f"&startDate={start}&endDate={end}&orgUnit=")
-    values = datasets.select("system", "dataset").distinct().select(
-        "system",
-        F.lit("dataValueSets").alias("kind"),
-        "dataset",
-        F.concat(F.lit("/api/dataValueSets?dataSet="), "dataset", dates, root, F.lit("&children=true")).alias("path"),
+    values = data_value_requests(datasets.select("system", "dataset").distinct(), start, end).select(
+        "system", F.lit("dataValueSets").alias("kind"), "dataset", "path"
     )
     metadata = [(s, kind, None, path.format(root=unit)) for s, unit in ROOT_UNITS.items() for kind, path in METADATA_REQUESTS.items()]
     return values.unionByName(datasets.sparkSession.createDataFrame(metadata, "system string, kind string, dataset string, path string"))

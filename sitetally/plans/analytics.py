@@ -356,7 +356,7 @@ _COUNT = r"""(CASE WHEN regexp_full_match({t}, '\s*[+-]?[0-9]+\s*') THEN TRY_CAS
 PARSE_COUNT_SQL = f"""WITH {_ATTACHED}
 SELECT request_id, row_no, dx_value, value_text, {_COUNT.format(t='value_text')} AS value FROM attached"""
 
-_FACTS = f"""{_ATTACHED},
+FACTS_SQL = f"""{_ATTACHED},
 facts AS (
   SELECT request_id, row_no, replace(county, ' County', '') AS countyName,
     replace(sub_county, ' Sub County', '') AS subCountyName, replace(ward, ' Ward', '') AS wardName,
@@ -377,10 +377,10 @@ validated AS (
       CASE WHEN period IS NULL THEN 'period is null' END], lambda x: x IS NOT NULL) AS reasons
   FROM facts)"""
 
-VALIDATE_FACT_ROWS_SQL = f"""WITH {_FACTS}
+VALIDATE_FACT_ROWS_SQL = f"""WITH {FACTS_SQL}
 SELECT request_id, row_no, dx_value, len(reasons) = 0 AS accepted, reasons FROM validated"""
 
-ANALYTICS_LOAD_SQL = f"""WITH {_FACTS}
+ANALYTICS_LOAD_SQL = f"""WITH {FACTS_SQL}
 SELECT countyName, subCountyName, wardName, facilityName, orgUnitID, siteCode, dx_value, start_date, end_date, period,
   value, data_element_name, data_element_code, program_area, dataset
 FROM validated WHERE len(reasons) = 0"""
@@ -500,7 +500,7 @@ SELECT c.khis_uid, c.catalogue_rows,
 FROM cat c"""
 
 # Rows of the appended facts table without the ids and load times a load assigns.
-APPEND_FACTS_ROWS_SQL = f"""WITH {_FACTS}
+APPEND_FACTS_ROWS_SQL = f"""WITH {FACTS_SQL}
 SELECT countyName, subCountyName, wardName, facilityName, orgUnitID, siteCode, dx_value, start_date, end_date, period,
   value, data_element_name, data_element_code, program_area, dataset FROM analytics_facts
 UNION ALL

@@ -66,8 +66,7 @@ def ndw_site_name_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NDW items lacking a usable facility code, matched to KHIS org units by name and county."""
     work_root(spark)
     t = Tables(spark, tables_dir)
-    return N.site_name_match(ndw_fact_rows(spark, tables_dir), t.org_units, spark.read.parquet(f"{tables_dir}/org_unit_tree.parquet"))
-
+    return N.site_name_match(ndw_fact_rows(spark, tables_dir), t.org_units, t.org_unit_tree)
 
 
 # Reference SQL (DuckDB) of the NDW queries, over the landed tables.

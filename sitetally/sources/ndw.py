@@ -28,6 +28,12 @@ NDW_COLUMNS = (
 NDW_INDICATORS = ("HTSTSTPOS", "PrEPNEW", "TXCURR", "HTSTST", "TXNEW")
 
 
+def read_extract(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of the ``extract`` array of each page body, with its JSON text as ``item``."""
+    items = F.from_json("body", "extract array<string>")["extract"]
+    return pages.select(*keep, F.explode(items).alias("item"))
+
+
 def parsed_items(items: DataFrame) -> DataFrame:
     """Items that parse as JSON objects, with the parsed variant in ``_item``."""
     return items.withColumn("_item", J.parse_object("item")).filter(F.col("_item").isNotNull())

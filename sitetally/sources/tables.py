@@ -31,6 +31,8 @@ SCHEMAS = {
         "value bigint, data_element_name string, data_element_code string, program_area string, dataset string, "
         "created_at timestamp, updated_at timestamp"
     ),
+    "org_unit_tree": "id string, system string, name string, parent_id string, level int",
+    "ndw_stock": "item_id bigint, indicator string, period string, item string",
 }
 TABLES = tuple(SCHEMAS)
 

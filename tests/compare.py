@@ -19,6 +19,8 @@ TABLES = (
     "analytics_responses",
     "load_ledger",
     "analytics_facts",
+    "org_unit_tree",
+    "ndw_stock",
 )
 
 

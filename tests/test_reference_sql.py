@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from sitetally.plans import analytics, metadata, ndw, reports, values
+from sitetally.plans import analytics, checks, metadata, ndw, reports, values
 from sitetally.streaming import jobs as streams
 
 PAIRS = [
@@ -81,6 +81,11 @@ PAIRS = [
     (reports.datim_modality_totals, reports.DATIM_MODALITY_TOTALS_SQL),
     (reports.datim_age_sex_totals, reports.DATIM_AGE_SEX_TOTALS_SQL),
     (reports.concordance_trend, reports.CONCORDANCE_TREND_SQL),
+    (checks.facility_registry, checks.FACILITY_REGISTRY_SQL),
+    (checks.reporting_rates, checks.REPORTING_RATES_SQL),
+    (checks.value_outliers, checks.VALUE_OUTLIERS_SQL),
+    (checks.khis_pull_reconciliation, checks.KHIS_PULL_RECONCILIATION_SQL),
+    (checks.length_limit_report, checks.LENGTH_LIMIT_REPORT_SQL),
 ]
 
 
