@@ -1,102 +1,125 @@
 """Line deduplication over content-defined chunks.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends, so a passage is cut
-alike wherever it stands in a document. Chunks of several lines that occur more than once in the
-corpus are compared byte for byte, and all but the first occurrence are removed.
+A rolling hash over the hashes of two neighbouring lines runs through every document. A chunk begins
+and ends where that hash starts and stops being one that the corpus has elsewhere, so a passage is
+cut alike wherever it stands, however short it is. Chunks are compared byte for byte, and all but the
+first occurrence are removed. A single line counts as a passage once it is long.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import StringType
 
 from sitetally.llm.storage import join_side, saved
 
-#: Lines that the rolling hash sees, and the average number of lines to a chunk.
-WINDOW = 2
-AVERAGE_LINES = 3
-_BASE, _PRIME = 1_000_003, (1 << 61) - 1
+#: Words that two lines need together, and one line alone, to count as a passage. Blank lines and
+#: short headings repeat everywhere and stay.
+PAIR_WORDS = 10
+LINE_WORDS = 50
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def cut_chunks(text: str | None) -> list[str]:
-    """The chunks of a text; joined by line ends they give the text again. Null gives none."""
-    if text is None:
-        return []
-    lines, chunks, begin, rolling = text.split("\n"), [], 0, 0
-    hashes = [xxhash.xxh64_intdigest(line) for line in lines]
-    leaving = pow(_BASE, WINDOW, _PRIME)
-    for i, h in enumerate(hashes):
-        rolling = (rolling * _BASE + h - (hashes[i - WINDOW] * leaving if i >= WINDOW else 0)) % _PRIME
-        if i + 1 >= WINDOW and rolling % AVERAGE_LINES == 0:
-            chunks.append("\n".join(lines[begin : i + 1]))
-            begin = i + 1
-    if begin < len(lines):
-        chunks.append("\n".join(lines[begin:]))
-    return chunks
+def rolling_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Spots and hashes of a text's passages: spot 2i is lines i and i + 1, spot 2i + 1 is line i alone."""
+    lines = (text or "").split("\n")
+    hashes = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64)
+    words = np.array([len(line.split()) for line in lines])
+    pairs = np.flatnonzero(words[:-1] + words[1:] >= PAIR_WORDS)
+    alone = np.flatnonzero(words >= LINE_WORDS)
+    keys = np.concatenate([(hashes[pairs] * _BASE + hashes[pairs + 1]) * _BASE, hashes[alone]])
+    return np.concatenate([2 * pairs, 2 * alone + 1]), keys.view(np.int64)
+
 
+def _spots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        if len(b):
+            found = [rolling_hashes(t) for t in b["text"]]
+            rows = np.repeat(np.arange(len(b)), [len(keys) for _, keys in found])
+            spots, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+            yield pd.DataFrame({"doc_id": b["doc_id"].to_numpy()[rows], "spot": spots, "key": keys})
 
-@F.pandas_udf(ArrayType(StringType()))
-def _chunks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for texts in batches:
-        yield pd.Series([cut_chunks(t) for t in texts], dtype=object)
+
+def _found_in(text: str | None, spots) -> list[tuple[int, int]]:
+    """The listed (spot, hash) pairs that ``text`` itself has; rows that share an id may differ."""
+    if text is None or spots is None:
+        return []
+    here = set(zip(*(x.tolist() for x in rolling_hashes(text)), strict=True))
+    return [(s["spot"], s["key"]) for s in spots if (s["spot"], s["key"]) in here]
 
 
-def _as_set(places) -> set[int] | None:
-    return None if places is None else set(places)
+def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        for text, spots in zip(b["text"], b["spots"], strict=True):
+            found = _found_in(text, spots)
+            if found:
+                lines = text.split("\n")
+                yield pd.DataFrame([(key, "\n".join(lines[s // 2 : s // 2 + 2 - s % 2])) for s, key in found], columns=["key", "passage"])
 
 
 @F.pandas_udf(StringType())
 def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """Texts without the chunks at the given places."""
-    for texts, places in batches:
-        yield pd.Series(
-            [
-                t if p is None else "\n".join(c for i, c in enumerate(cut_chunks(t)) if i not in p)
-                for t, p in zip(texts, map(_as_set, places), strict=True)
-            ],
-            dtype=object,
-        )
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Places of multi-line chunks that an earlier place has too: doc_id and place (from 0).
-
-    The first place is in the document of the smallest id. Counting shuffles hashes only; the texts
-    of chunks whose hash repeats are then grouped by the text itself.
+    """Texts without the lines that the given spots cover."""
+    for texts, spots in batches:
+        left = []
+        for text, listed in zip(texts, spots, strict=True):
+            found = _found_in(text, listed)
+            if found:
+                gone = {s // 2 for s, _ in found} | {s // 2 + 1 for s, _ in found if s % 2 == 0}
+                text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+            left.append(text)
+        yield pd.Series(left, dtype=object)
+
+
+def _by_document(spots: DataFrame) -> DataFrame:
+    """Spots as one list for each document; a list is no longer than its document."""
+    return saved(spots.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("spot", "key")).alias("spots")))
+
+
+def _with_spots(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    return docs.select("doc_id", "text").join(join_side(listed, 50_000), F.col("doc_id").eqNullSafe(F.col("of")), how)
+
+
+def _unequal(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Hashes that stand for more than one text. Equal texts are combined before they are shuffled."""
+    found = _with_spots(docs, _by_document(repeated), "inner").select("text", "spots").mapInPandas(_passages, "key long, passage string")
+    return found.distinct().groupBy("key").count().where("count > 1").select("key")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Passages that an earlier place has too: doc_id, spot and key.
+
+    The first place is in the document of the smallest id. The first occurrence of a line is never
+    part of such a passage.
     """
-    chunks = docs.select("doc_id", F.posexplode(_chunks("text")).alias("place", "chunk")).where(F.contains("chunk", F.lit("\n")))
-    hashed = chunks.withColumn("key", F.xxhash64("chunk"))
-    repeats = saved(hashed.groupBy("key").count().where("count > 1").select("key"))
-    found = saved(hashed.join(join_side(repeats), "key").select("doc_id", "place", "chunk"))
-    # The first place of a chunk inside each document, and the first document of each chunk.
-    own = found.groupBy("chunk", "doc_id").agg(F.min("place").alias("first_place"))
-    owners = own.groupBy("chunk").agg(F.min("doc_id").alias("owner"))
-    firsts = own.join(owners, "chunk").where(F.col("doc_id").eqNullSafe(F.col("owner")))
-    firsts = firsts.select(F.col("chunk").alias("first_chunk"), "owner", "first_place")
-    return (
-        found.join(firsts, F.col("chunk") == F.col("first_chunk"))
-        .where(~(F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("place") == F.col("first_place"))))
-        .select("doc_id", "place")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    hashed = saved(docs.select("doc_id", "text").mapInPandas(_spots, f"doc_id {id_type}, spot long, key long"))
+    repeats = saved(hashed.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("owner")).where("n > 1").drop("n"))
+    found = saved(hashed.join(join_side(repeats), "key"))
+    own = F.col("doc_id").eqNullSafe(F.col("owner"))
+    firsts = saved(found.where(own).groupBy("key").agg(F.min("spot").alias("first")))
+    later = found.where(~own).select("doc_id", "spot", "key").unionByName(
+        found.where(own).join(join_side(firsts), "key").where("spot > first").select("doc_id", "spot", "key")
     )
+    return later.join(join_side(saved(_unequal(docs, found))), "key", "left_anti")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """Each document without the multi-line chunks that stand elsewhere first: doc_id, text, removed_chunks, n_chars.
+    """Each document without the passages that stand elsewhere first: doc_id, text, removed_chunks, n_chars.
 
     Reads doc_id and text and ignores other columns; each row gives one row. A null text stays null,
-    and a text whose chunks all repeat becomes ''. Rows that share a doc_id count as one document, so
-    what they repeat of each other stays.
+    and a text whose lines all repeat becomes ''. Rows that share a doc_id count as one document: what
+    repeats in it is removed at the same lines of each row.
     """
-    removed = saved(repeated_chunks(docs).groupBy("doc_id").agg(F.collect_set("place").alias("places")))
-    removed = removed.withColumnRenamed("doc_id", "of")
-    joined = docs.select("doc_id", "text").join(join_side(removed, 50_000), F.col("doc_id").eqNullSafe(F.col("of")), "left")
-    return joined.select(
+    removed = _by_document(repeated_passages(docs))
+    return _with_spots(docs, removed, "left").select(
         "doc_id",
-        F.when(F.col("places").isNull(), F.col("text")).otherwise(_without("text", "places")).alias("text"),
-        F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias("removed_chunks"),
+        F.when(F.col("spots").isNull(), F.col("text")).otherwise(_without("text", "spots")).alias("text"),
+        F.when(F.col("spots").isNull(), 0).otherwise(F.size("spots")).alias("removed_chunks"),
     ).withColumn("n_chars", F.coalesce(F.char_length("text"), F.lit(0)).cast("long"))
