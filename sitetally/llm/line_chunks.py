@@ -77,18 +77,18 @@ def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
         yield pd.Series(left, dtype=object)
 
 
-def _by_document(spots: DataFrame) -> DataFrame:
-    """Spots as one list for each document; a list is no longer than its document."""
-    return saved(spots.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("spot", "key")).alias("spots")))
+def _with_spots(docs: DataFrame, spots: DataFrame, how: str) -> DataFrame:
+    """Documents with their spots as one list, which is no longer than its document.
 
-
-def _with_spots(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    return docs.select("doc_id", "text").join(join_side(listed, 50_000), F.col("doc_id").eqNullSafe(F.col("of")), how)
+    Both uses of this join shuffle the texts alike, so Spark shuffles them once.
+    """
+    listed = spots.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("spot", "key")).alias("spots"))
+    return docs.select("doc_id", "text").join(listed.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")), how)
 
 
 def _unequal(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """Hashes that stand for more than one text. Equal texts are combined before they are shuffled."""
-    found = _with_spots(docs, _by_document(repeated), "inner").select("text", "spots").mapInPandas(_passages, "key long, passage string")
+    found = _with_spots(docs, repeated, "inner").select("text", "spots").mapInPandas(_passages, "key long, passage string")
     return found.distinct().groupBy("key").count().where("count > 1").select("key")
 
 
@@ -107,7 +107,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     later = found.where(~own).select("doc_id", "spot", "key").unionByName(
         found.where(own).join(join_side(firsts), "key").where("spot > first").select("doc_id", "spot", "key")
     )
-    return later.join(join_side(saved(_unequal(docs, found))), "key", "left_anti")
+    return later.join(_unequal(docs, found), "key", "left_anti")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -117,8 +117,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     and a text whose lines all repeat becomes ''. Rows that share a doc_id count as one document: what
     repeats in it is removed at the same lines of each row.
     """
-    removed = _by_document(repeated_passages(docs))
-    return _with_spots(docs, removed, "left").select(
+    return _with_spots(docs, repeated_passages(docs), "left").select(
         "doc_id",
         F.when(F.col("spots").isNull(), F.col("text")).otherwise(_without("text", "spots")).alias("text"),
         F.when(F.col("spots").isNull(), 0).otherwise(F.size("spots")).alias("removed_chunks"),
