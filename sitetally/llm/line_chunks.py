@@ -1,9 +1,10 @@
-"""Line deduplication over content-defined chunks.
+"""Line deduplication over repeated passages.
 
-A rolling hash over the hashes of two neighbouring lines runs through every document. A chunk begins
-and ends where that hash starts and stops being one that the corpus has elsewhere, so a passage is
-cut alike wherever it stands, however short it is. Chunks are compared byte for byte, and all but the
-first occurrence are removed. A single line counts as a passage once it is long.
+A passage is a run of neighbouring lines that has a minimum of words, however short its lines are. It
+is repeated if the corpus has the whole run elsewhere. Every such run is covered by its shortest
+passages, those that begin or end at each of its lines, so only these are hashed: a rolling hash over
+the hashes of the lines gives all of them in one go. Passages are compared byte for byte, and all but
+the first occurrence are removed. A single line counts as a passage once it is long.
 """
 
 from __future__ import annotations
@@ -15,26 +16,39 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructType
 
 from sitetally.llm.storage import join_side, saved
 
-#: Words that two lines need together, and one line alone, to count as a passage. Blank lines and
-#: short headings repeat everywhere and stay.
+#: Words that a passage of two or more lines needs, and one line alone. Blank lines and short headings
+#: repeat everywhere and stay.
 PAIR_WORDS = 10
 LINE_WORDS = 50
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def rolling_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Spots and hashes of a text's passages: spot 2i is lines i and i + 1, spot 2i + 1 is line i alone."""
+    """Spots and hashes of a text's shortest passages; a spot is the first line's number times 2^32 plus the number of lines.
+
+    Passages don't begin or end inside a run of blank lines, which keeps their total length in
+    proportion to the text.
+    """
     lines = (text or "").split("\n")
     hashes = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64)
     words = np.array([len(line.split()) for line in lines])
-    pairs = np.flatnonzero(words[:-1] + words[1:] >= PAIR_WORDS)
-    alone = np.flatnonzero(words >= LINE_WORDS)
-    keys = np.concatenate([(hashes[pairs] * _BASE + hashes[pairs + 1]) * _BASE, hashes[alone]])
-    return np.concatenate([2 * pairs, 2 * alone + 1]), keys.view(np.int64)
+    at, before, filled = np.arange(len(lines)), np.append(0, np.cumsum(words)), words > 0
+    stop = np.maximum(np.searchsorted(before, before[:-1] + PAIR_WORDS), at + 2)
+    start = np.minimum(np.searchsorted(before, before[1:] - PAIR_WORDS, "right") - 1, at - 1)
+    onward = (stop <= len(lines)) & (filled | np.append(filled[1:], False))
+    back = (start >= 0) & (filled | np.append(False, filled[:-1]))
+    alone = words >= LINE_WORDS
+    first = np.concatenate([at[onward], start[back], at[alone]])
+    spots = np.unique((first << 32) + np.concatenate([stop[onward], at[back] + 1, at[alone] + 1]) - first)
+    first, size = spots >> 32, spots & 0xFFFFFFFF
+    powers, inverse = (np.cumprod(np.full(len(lines), x, np.uint64)) for x in (_BASE, _INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
+    return spots, ((sums[first + size] - sums[first]) * inverse[first]).view(np.int64)
 
 
 def _spots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,6 +60,10 @@ def _spots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"doc_id": b["doc_id"].to_numpy()[rows], "spot": spots, "key": keys})
 
 
+def _lines(spot: int) -> slice:
+    return slice(spot >> 32, (spot >> 32) + (spot & 0xFFFFFFFF))
+
+
 def _found_in(text: str | None, spots) -> list[tuple[int, int]]:
     """The listed (spot, hash) pairs that ``text`` itself has; rows that share an id may differ."""
     if text is None or spots is None:
@@ -60,21 +78,33 @@ def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = _found_in(text, spots)
             if found:
                 lines = text.split("\n")
-                yield pd.DataFrame([(key, "\n".join(lines[s // 2 : s // 2 + 2 - s % 2])) for s, key in found], columns=["key", "passage"])
+                yield pd.DataFrame([(key, "\n".join(lines[_lines(s)])) for s, key in found], columns=["key", "passage"])
 
 
-@F.pandas_udf(StringType())
-def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """Texts without the lines that the given spots cover."""
+def _cut(text: str | None, spots) -> tuple[str | None, int]:
+    """A text without the lines that the given spots cover, and the number of runs of lines taken out.
+
+    Blank lines between two removed lines go with them.
+    """
+    found = _found_in(text, spots)
+    if not found:
+        return text, 0
+    lines = text.split("\n")
+    gone = np.zeros(len(lines), bool)
+    for spot, _ in found:
+        gone[_lines(spot)] = True
+    removed = np.flatnonzero(gone)
+    for a, b in zip(removed[:-1], removed[1:], strict=True):
+        if b - a > 1 and not any(line.strip() for line in lines[a + 1 : b]):
+            gone[a:b] = True
+    runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+    return "\n".join(line for line, out in zip(lines, gone, strict=True) if not out), runs
+
+
+@F.pandas_udf(StructType().add("text", "string").add("removed", "integer"))
+def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     for texts, spots in batches:
-        left = []
-        for text, listed in zip(texts, spots, strict=True):
-            found = _found_in(text, listed)
-            if found:
-                gone = {s // 2 for s, _ in found} | {s // 2 + 1 for s, _ in found if s % 2 == 0}
-                text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-            left.append(text)
-        yield pd.Series(left, dtype=object)
+        yield pd.DataFrame([_cut(*x) for x in zip(texts, spots, strict=True)], columns=["text", "removed"])
 
 
 def _with_spots(docs: DataFrame, spots: DataFrame, how: str) -> DataFrame:
@@ -117,8 +147,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     and a text whose lines all repeat becomes ''. Rows that share a doc_id count as one document: what
     repeats in it is removed at the same lines of each row.
     """
-    return _with_spots(docs, repeated_passages(docs), "left").select(
-        "doc_id",
-        F.when(F.col("spots").isNull(), F.col("text")).otherwise(_without("text", "spots")).alias("text"),
-        F.when(F.col("spots").isNull(), 0).otherwise(F.size("spots")).alias("removed_chunks"),
+    cut = _with_spots(docs, repeated_passages(docs), "left").withColumn("cut", _without("text", "spots"))
+    return cut.select(
+        "doc_id", F.col("cut.text").alias("text"), F.col("cut.removed").alias("removed_chunks")
     ).withColumn("n_chars", F.coalesce(F.char_length("text"), F.lit(0)).cast("long"))

@@ -38,3 +38,33 @@ def test_rows_that_share_an_id(spark):
     rows = [(1, passage), (1, passage), (1, "other\ntext"), (2, "top\n" + passage)]
     got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(x.text for x in got) == sorted([passage, passage, "other\ntext", "top"])
+
+
+def test_passages_of_short_lines(spark):
+    r = random.Random(80)
+    rows = []
+    for i in range(60):
+        lines = [" ".join(r.choices("abcdef", k=r.choice([1, 1, 2, 3, 4, 11]))) for _ in range(r.randrange(1, 12))]
+        if rows and i % 2:
+            earlier = r.choice(rows)[1].split("\n")
+            at = r.randrange(len(earlier))
+            lines[3:3] = earlier[at : at + r.randrange(1, 12)]
+        rows.append((i, "\n".join(lines)))
+    first, gone = {}, set()
+    for i, text in rows:
+        lines = text.split("\n")
+        for a in range(len(lines)):
+            for b in range(a + 2, len(lines) + 1):
+                run = tuple(lines[a:b])
+                if len(" ".join(run).split()) >= PAIR_WORDS and first.setdefault(run, (i, a)) != (i, a):
+                    gone |= {(i, k) for k in range(a, b)}
+    expected = {i: "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in gone) for i, t in rows}
+    assert {x.doc_id: x.text for x in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == expected
+
+
+def test_blank_lines_inside_a_passage(spark):
+    verse = "\n\n\n\n".join(["one two", "three", "four five six seven eight", "nine", "ten eleven"])
+    rows = [(1, verse), (2, f"top\n{verse}\nend"), (3, "one two\n\n\n\nthree")]
+    got = {x.doc_id: x for x in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].text for i in (1, 2, 3)] == [verse, "top\nend", rows[2][1]]
+    assert [got[i].removed_chunks for i in (1, 2, 3)] == [0, 1, 0]
