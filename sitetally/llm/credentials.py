@@ -2,24 +2,24 @@
 
 Plain patterns find credentials of known forms. Their values are labelled examples, from which the
 scan learns a probabilistic automaton for each kind: a prefix tree of the examples whose states are
-merged while their continuations are statistically compatible. Every other long token that mixes
-letters and digits is then scored, and reported if it is as likely under an automaton as the
-examples themselves are.
+merged while their continuations are statistically compatible. Every other string that could be such
+a value is then scored, also where it follows a name or stands in a path, and reported if it is as
+likely under an automaton as the examples themselves are.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.llm.storage import saved
-
 #: Kinds of plain patterns, in the order in which spans at one place are listed.
 BASE_KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -28,9 +28,13 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 ASSIGN_CHARS, ACCESS_CHARS = 8, 16
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-#: Tokens of this many characters or more are scored.
-TOKEN_CHARS = 16
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Stands for each character of a plain pattern's span while the rest is scored; no valid text has it.
+TAKEN = "\udfff"
+#: Runs of the characters and the least length that labelled values have.
+TOKEN = re.compile(rf"[A-Za-z0-9+/_.={TAKEN}-]{{{ASSIGN_CHARS},}}")
+_PIECE = re.compile(r"[^.]+")
+_SEGMENT = re.compile(r"[^.=/]+")
+_AFTER_SIGN = re.compile(r"(?<=[=/])[^=/]")
 #: Labelled values of each kind that an automaton is fitted on: those with the smallest hashes.
 MAX_EXAMPLES = 300
 #: Significance of the test that keeps two states apart.
@@ -53,23 +57,34 @@ def base_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda x: (x[1], BASE_KINDS.index(x[0])))
 
 
-def scan_text(text: str | None) -> tuple[list, list]:
-    """Base spans of a text, and the tokens outside them that are still to be scored."""
-    text = text or ""
-    spans = base_spans(text)
-    long = [w for w in text.split() if len(w) >= TOKEN_CHARS]
-    tokens = []
-    if any(not w.isalpha() for w in long):
-        for m in TOKEN.finditer(text):
-            mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-            if mixed and all(m.end() <= s[1] or m.start() >= s[2] for s in spans):
-                tokens.append(("format", *m.span(), m[0]))
-    return spans, tokens
+def _parts(token: str) -> list[tuple[list[int], int]]:
+    """Places in a token where a value may stand, as (starts, end).
+
+    These are the token with and without a full stop at its end, its pieces between dots, what follows
+    each '=' or '/' in any of them, and the segments between such signs.
+    """
+    if token.isalnum():
+        return [([0], len(token))]
+    whole = [(0, len(token)), (0, len(token.rstrip(".")))]
+    inner = [m.span() for sign in (_PIECE, _SEGMENT) for m in sign.finditer(token)]
+    found = []
+    for start, end in dict.fromkeys(whole + inner):
+        if end - start >= ASSIGN_CHARS:
+            after = [m.start() for m in _AFTER_SIGN.finditer(token, start, end) if m.start() > start and end - m.start() >= ASSIGN_CHARS]
+            found.append(([start, *after], end))
+    return found
+
+
+_CLASSES = str.maketrans({c: "0" if c.isdigit() else "a" if c in "abcdef" else "g" if c.islower() else "A" for c in string.ascii_letters + string.digits})
 
 
 def _symbols(value: str) -> str:
     """Characters by class: digits, hexadecimal and other small letters, capitals; signs stay as they are."""
-    return "".join("0" if c.isdigit() else "a" if c in "abcdef" else "g" if c.islower() else "A" if c.isupper() else c for c in value)
+    return value.translate(_CLASSES)
+
+
+def _is_number(symbols: str) -> bool:
+    return not any(c in symbols for c in "agA")
 
 
 class Automaton:
@@ -89,6 +104,8 @@ class Automaton:
                         self.count.append({})
                     state = self.next[state][c]
         self._merge_states()
+        self.numbers = any(_is_number(_symbols(x)) for x in examples)
+        self.steps = [{c: (math.log(n / sum(seen.values())), self.next[k].get(c, 0)) for c, n in seen.items()} for k, seen in enumerate(self.count)]
         scores = sorted(self.score(x) for x in examples)
         cut = int(OUTSIDE * len(scores))
         self.low, self.high = (scores[cut], scores[-1 - cut]) if scores else (1.0, 0.0)
@@ -132,28 +149,71 @@ class Automaton:
                     self.next[state][c] = same
                     self._fold(same, after)
 
+    def scores(self, symbols: str, starts: list[int]) -> list[float]:
+        """Mean log-likelihood of the string from each start on, its end included; minus infinity if it can't occur.
+
+        A run that comes to a place and state of an earlier one goes on as that one did, so many starts
+        in a long string cost little more than one.
+        """
+        seen: dict[tuple[int, int], tuple[float, int]] = {}
+        totals: list[float] = []
+        for start in starts:
+            state, total = 0, 0.0
+            for place in range(start, len(symbols) + 1):
+                if totals and (place, state) in seen:
+                    before, run = seen[place, state]
+                    total += totals[run] - before
+                    break
+                if len(starts) > 1:
+                    seen[place, state] = total, len(totals)
+                step = self.steps[state].get(symbols[place : place + 1])
+                if step is None:
+                    total = -math.inf
+                    break
+                total, state = total + step[0], step[1]
+            totals.append(total)
+        return [total / (len(symbols) - start + 1) for start, total in zip(starts, totals, strict=True)]
+
     def score(self, value: str) -> float:
-        """Mean log-likelihood of a string's symbols, its end included; minus infinity if it can't occur."""
-        state, total, symbols = 0, 0.0, [*_symbols(value), ""]
-        for c in symbols:
-            seen = self.count[state]
-            if c not in seen:
-                return -math.inf
-            total += math.log(seen[c] / sum(seen.values()))
-            state = self.next[state].get(c, 0)
-        return total / len(symbols)
+        return self.scores(_symbols(value), [0])[0]
+
+    def accepted(self, symbols: str, starts: list[int]) -> list[int]:
+        """Starts from which a string is about as likely as the examples: neither rarer nor plainer than them.
+
+        Strings without letters are dates, card and telephone numbers unless an example is like that too.
+        """
+        # The small constant keeps a rounding error from leaving out an example.
+        likely = [start for start, x in zip(starts, self.scores(symbols, starts), strict=True) if self.low - 1e-9 <= x <= self.high + 1e-9]
+        return [start for start in likely if self.numbers or not _is_number(symbols[start:])]
 
     def accepts(self, value: str) -> bool:
-        """True if a string is about as likely as the examples: neither rarer nor plainer than them."""
-        return self.low <= self.score(value) <= self.high
+        return bool(self.accepted(_symbols(value), [0]))
 
 
 @dataclass(frozen=True)
 class Formats:
     automata: dict[str, Automaton]
 
-    def accept(self, value: str) -> bool:
-        return any(a.accepts(value) for a in self.automata.values())
+    def values_in(self, token: str) -> list[tuple[int, int]]:
+        """Spans of a token that an automaton accepts; of those that overlap, the first and longest."""
+        symbols = _symbols(token)
+        found = {(start, end) for starts, end in _parts(token) for a in self.automata.values() for start in a.accepted(symbols[:end], starts)}
+        kept: list[tuple[int, int]] = []
+        for start, end in sorted(found, key=lambda x: (x[0], -x[1])):
+            if not kept or start >= kept[-1][1]:
+                kept.append((start, end))
+        return kept
+
+
+def learned_spans(text: str, base: list[tuple[str, int, int, str]], values_in: Callable[[str], list[tuple[int, int]]]) -> list[tuple[str, int, int, str]]:
+    """Spans outside those of the plain patterns that ``values_in`` finds in the tokens of a text."""
+    rest, at = [], 0
+    for _, start, end, _ in base:
+        if end > at:
+            rest += [text[at:start], TAKEN * (end - max(at, start))]
+            at = end
+    rest = "".join([*rest, text[at:]])
+    return [("format", m.start() + a, m.start() + b, m[0][a:b]) for m in TOKEN.finditer(rest) for a, b in values_in(m[0])]
 
 
 def learn_formats(labelled: DataFrame) -> Formats:
@@ -173,21 +233,22 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     labelled value in the corpus nothing is added.
     """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            found = [scan_text(t) for t in b["text"]]
-            as_rows = lambda spans: [dict(zip(("kind", "start", "end", "value"), s, strict=True)) for s in spans]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "base": [as_rows(x) for x, _ in found], "tokens": [as_rows(x) for _, x in found]})
+            yield pd.DataFrame([(s[0], s[3]) for t in b["text"] for s in base_spans(t or "")], columns=["kind", "value"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    scanned = saved(docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {id_type}, base {SPANS}, tokens {SPANS}"))
-    formats = learn_formats(scanned.select(F.inline("base")).select("kind", "value"))
+    formats = learn_formats(docs.select("text").mapInPandas(labelled, "kind string, value string"))
 
-    def accepted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for tokens in batches:
-            yield pd.Series([[s for s in found if formats.accept(s["value"])] for found in tokens], dtype=object)
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        values_in = lru_cache(100_000)(formats.values_in)
+        as_rows = lambda spans: [dict(zip(("kind", "start", "end", "value"), s, strict=True)) for s in spans]
+        for b in batches:
+            base = [base_spans(t or "") for t in b["text"]]
+            added = [learned_spans(t or "", spans, values_in) if formats.automata else [] for t, spans in zip(b["text"], base, strict=True)]
+            yield pd.DataFrame({"doc_id": b["doc_id"], "base": [as_rows(x) for x in base], "added": [as_rows(x) for x in added]})
 
-    return scanned.select("doc_id", "base", F.pandas_udf(accepted, SPANS)("tokens").alias("added"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {id_type}, base {SPANS}, added {SPANS}")
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
