@@ -30,6 +30,8 @@ INLINE_TAGS = frozenset(
 )
 #: Elements without content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a page's head; any other one ends it.
+HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold running text.
 TEXT_TAGS = HEADINGS | frozenset("p pre blockquote li dd dt td th figcaption caption ul ol dl table figure".split())
@@ -121,7 +123,16 @@ class _PageTree(HTMLParser):
                 return
             node = node.parent
 
+    def leave_head(self) -> None:
+        """Close a head that is still open: its end tag may be left out."""
+        for node in (self.at, self.at.parent):
+            if node and node.tag == "head":
+                self.close_to(node)
+                return
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_TAGS and not self.muted:
+            self.leave_head()
         if tag == "br":
             self.text.append(" ")
         if tag in VOID_TAGS and tag != "hr":
@@ -175,6 +186,8 @@ class _PageTree(HTMLParser):
             self.end_block()
 
     def handle_data(self, data):
+        if self.at.tag == "head" and not self.muted and data.strip():
+            self.leave_head()
         if not self.at.skipped and not self.muted:
             self.text.append(data)
             if self.link is not None:

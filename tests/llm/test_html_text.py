@@ -27,3 +27,10 @@ def test_every_row_is_returned(spark):
     got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert sorted(r.n_chars for r in got) == [0, len(extract_main_text(PAGE)), len(extract_main_text(PAGE))]
     assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
+def test_head_without_end_tag():
+    text = "A sentence, long enough to count, about one thing."
+    for start in ("<body>", "", "<body><div>", "<noscript><img></noscript><div>"):
+        assert extract_main_text(f"<html><head><meta charset=utf-8><title>Name</title>{start}<p>{text}</p>") == text
+    assert extract_main_text(f"<head><title>Name</title>\n{text}") == text
