@@ -3,7 +3,9 @@
 Each paragraph earns points for its length and commas and passes them to its ancestors, less with
 every level. A container's points are discounted by the share of its text that sits in links. The
 best container is the article; neighbours that carry article text are kept with it. Parts that a
-page names as something else (navigation, adverts, notices, forms, reader comments) never count.
+page names as something else (navigation, adverts, notices, forms, reader comments) don't count. Names
+also describe layouts and topics, so a part that has an article or most of the page's points is only
+scored lower for its name.
 """
 
 from __future__ import annotations
@@ -52,26 +54,32 @@ OTHER_PARTS = frozenset(
     "promotion recommended related replies respond search share sharing shoutbox sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget widgets".split()
 )
+#: Factor on a paragraph's points for each part with such a name around it that isn't removed.
+NAMED_SCORE = 0.2
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class _Node:
-    __slots__ = ("blocks", "children", "linked", "length", "order", "parent", "points", "skipped", "tag")
+    __slots__ = ("blocks", "children", "linked", "length", "named", "names", "order", "parent", "points", "skipped", "tag")
 
     def __init__(self, tag: str, parent: _Node | None, order: int, skipped: bool):
         self.tag, self.parent, self.order, self.skipped = tag, parent, order, skipped
+        self.named = False  # by its own attributes, as another part than the article
+        self.names = 0  # such elements from here upwards
         self.points = 0.0
         self.length = self.linked = 0
         self.children: list[_Node] = []
         self.blocks: list[tuple[int, str]] = []
 
 
+def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(key == "hidden" or key == "style" and value and _HIDDEN.search(value) for key, value in attrs)
+
+
 def _names_other_part(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """True if an element's attributes say that it isn't part of the article."""
+    """True if an element's names say that it isn't part of the article."""
     for key, value in attrs:
-        if key == "hidden" or key == "style" and value and _HIDDEN.search(value):
-            return True
         if value and key in ("class", "id", "role") and tag not in ("html", "body", "main"):
             for name in value.split():
                 words = [w.lower() for w in _NAME_WORD.findall(name)]
@@ -137,7 +145,7 @@ class _PageTree(HTMLParser):
             self.text.append(" ")
         if tag in VOID_TAGS and tag != "hr":
             return
-        if self.muted or tag in SKIPPED_PHRASES or tag in INLINE_TAGS and self.unwanted(tag, attrs):
+        if self.muted or tag in SKIPPED_PHRASES or tag in INLINE_TAGS and (self.unwanted(tag, attrs) or self.named(tag, attrs)):
             self.muted.append(tag)
             return
         if tag == "a":
@@ -151,12 +159,16 @@ class _PageTree(HTMLParser):
         if tag != "hr":
             self.count += 1
             self.at = _Node(tag, self.at, self.count, self.at.skipped or self.unwanted(tag, attrs))
+            self.at.named = self.named(tag, attrs)
             self.at.parent.children.append(self.at)
             self.nodes.append(self.at)
 
     def unwanted(self, tag: str, attrs) -> bool:
         if tag in SKIPPED_TAGS or tag == "header" and not self.inside("article", "main"):
             return True
+        return self.by_name and _is_hidden(attrs)
+
+    def named(self, tag: str, attrs) -> bool:
         return self.by_name and _names_other_part(tag, attrs)
 
     def inside(self, *tags: str) -> bool:
@@ -194,12 +206,44 @@ class _PageTree(HTMLParser):
                 self.text_linked += len(data)
 
 
+def _block_points(node: _Node) -> float:
+    return sum(1 + text.count(",") + min(len(text) / 100, 3) for _, text in node.blocks) if node.tag not in HEADINGS else 0.0
+
+
+def _remove_named(tree: _PageTree) -> None:
+    """Take out the parts that are named as something else, unless they have an article or most of the page's points.
+
+    Points alone don't save a part of a page that marks its article elsewhere.
+    """
+    if not any(node.named for node in tree.nodes):
+        return
+    points = {node: _block_points(node) for node in tree.nodes}
+    inside: dict[_Node | None, tuple[bool, bool]] = {None: (False, False)}
+    marked = False
+    for node in tree.nodes:
+        article, named = inside[node.parent]
+        inside[node] = article, named = article or node.tag in ("article", "main"), named or node.named
+        marked |= article and not named and points[node] > 0
+    articles = {node for node in tree.nodes if node.tag in ("article", "main") and not node.skipped}
+    for node in reversed(tree.nodes):
+        if node.parent is not None:
+            points[node.parent] += points[node]
+            if node in articles:
+                articles.add(node.parent)
+    for node in tree.nodes:
+        if node.parent is not None:
+            node.names = node.parent.names + node.named
+            most = not marked and 2 * points[node] > points[tree.root]
+            if node.parent.skipped or node.named and node not in articles and not most:
+                node.skipped, node.blocks, node.length, node.linked = True, [], 0, 0
+
+
 def _pass_points(tree: _PageTree) -> None:
     """Give each paragraph's points to its ancestors and sum text and link lengths upwards."""
     for node in tree.nodes:
         if node.blocks and node.tag not in HEADINGS:
             up = node.parent if node.tag in TEXT_TAGS and node.parent else node
-            points = sum(1 + text.count(",") + min(len(text) / 100, 3) for _, text in node.blocks)
+            points = _block_points(node) * NAMED_SCORE**node.names
             share = 1.0
             while up is not None and share > 0.1:
                 up.points += points * share
@@ -214,19 +258,30 @@ def _link_density(node: _Node) -> float:
     return node.linked / node.length if node.length else 0.0
 
 
-def _blocks(node: _Node) -> Iterator[tuple[int, str]]:
+def _score(node: _Node) -> float:
+    return node.points * (1 - _link_density(node))
+
+
+def _blocks(node: _Node, path: set[_Node]) -> Iterator[tuple[int, str]]:
+    """Blocks of an element without the named parts in it that aren't on the path to the best container."""
     stack = [node]
     while stack:
         node = stack.pop()
         yield from node.blocks
-        stack.extend(node.children)
+        stack.extend(child for child in node.children if not child.named or child in path)
 
 
 def _article(tree: _PageTree) -> list[tuple[int, str]]:
+    _remove_named(tree)
     _pass_points(tree)
-    scored = [(node.points * (1 - _link_density(node)), -node.order, node) for node in tree.nodes if not node.skipped]
+    scored = [(_score(node), -node.order, node) for node in tree.nodes if not node.skipped]
     best = max(scored, key=lambda x: x[:2])
     top, best = best[0], best[2]
+    names, path = best.names, set()
+    node = best
+    while node is not None:
+        path.add(node)
+        node = node.parent
     node = best
     while node is not None:  # a page that marks its article says where it begins and ends
         if node.tag in ("article", "main"):
@@ -235,10 +290,10 @@ def _article(tree: _PageTree) -> list[tuple[int, str]]:
         node = node.parent
     kept = [best]
     for other in best.parent.children if best.parent else ():
-        if other is not best and other.length and _link_density(other) < 0.33:
-            if other.tag in TEXT_TAGS or other.points * (1 - _link_density(other)) >= 0.2 * top:
+        if other is not best and other.length and other.names <= names and _link_density(other) < 0.33:
+            if other.tag in TEXT_TAGS or _score(other) / NAMED_SCORE**other.names >= 0.2 * top / NAMED_SCORE**names:
                 kept.append(other)
-    found = [block for node in kept for block in _blocks(node)]
+    found = [block for node in kept for block in _blocks(node, path)]
     if best.parent and best.parent.tag not in ("", "html", "body"):
         found += best.parent.blocks
     return sorted(found)

@@ -34,3 +34,18 @@ def test_head_without_end_tag():
     for start in ("<body>", "", "<body><div>", "<noscript><img></noscript><div>"):
         assert extract_main_text(f"<html><head><meta charset=utf-8><title>Name</title>{start}<p>{text}</p>") == text
     assert extract_main_text(f"<head><title>Name</title>\n{text}") == text
+
+
+def test_names_of_layouts_and_topics():
+    parts = [f"Sentence {i} of the article, which is long enough, as such sentences go, to earn its points." for i in range(4)]
+    body = "".join(f"<p>{x}</p>" for x in parts)
+    comments = "".join(f"<article class='comment-body'><p>Comment {i}, short.</p></article>" for i in range(3))
+    for page in (
+        f"<div class='layout right-sidebar'><div>{body}</div><div class='sidebar'>Latest posts, and more.</div></div>",
+        f"<div class='layout right-sidebar'><article>{body}</article><div id='comments'>{comments}</div></div>",
+        f"<article class='post category-social'>{body}</article><div id='comments'>{comments}</div>",
+        f"<main><div class='post category-social'>{body}</div><div id='comments'>{comments}</div></main>",
+        f"<main><article>{body}</article><div id='comments'>{comments}</div></main>",
+        f"<article>{body}</article><div class='comments'>{body * 3}</div>",
+    ):
+        assert extract_main_text(f"<body>{page}<div>One stray line.</div></body>").split("\n\n") == parts, page
