@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.llm.storage import join_side, saved
+from sitetally.llm.storage import join_side, saved, with_row_keys
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -101,5 +101,7 @@ def contained_items(docs: DataFrame, items: DataFrame, min_containment: float =
 
 def without_leaks(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """``docs`` without those that contain a benchmark item; all other rows and columns stay."""
-    leaks = saved(contained_items(docs, items, min_containment).select("doc_id").distinct()).withColumnRenamed("doc_id", "leak")
-    return docs.join(join_side(leaks), F.col("doc_id").eqNullSafe(F.col("leak")), "left_anti")
+    rows = with_row_keys(docs)
+    found = contained_items(rows.select(F.col("_row").alias("doc_id"), "text"), items, min_containment)
+    leaks = saved(found.select(F.col("doc_id").alias("leak")).distinct())
+    return rows.join(join_side(leaks), F.col("_row") == F.col("leak"), "left_anti").drop("_row")

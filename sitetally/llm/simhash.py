@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from sitetally.operators.components import connected_components
-from sitetally.llm.storage import join_side, saved
+from sitetally.llm.storage import join_side, saved, with_row_keys
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -157,7 +157,9 @@ def near_duplicate_groups(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFram
 
 
 def without_near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with the document of the smallest id of each group; rows that share an id stay or go together."""
-    groups = near_duplicate_groups(docs, max_bits)
-    dropped = saved(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy")).distinct())
-    return docs.join(join_side(dropped), F.col("doc_id").eqNullSafe(F.col("copy")), "left_anti")
+    """``docs`` with one row of each group: one of the smallest id, and without an id only if no row has one."""
+    rows = with_row_keys(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), max_bits)
+    dropped = saved(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id._row").alias("copy")))
+    return rows.join(join_side(dropped), F.col("_row") == F.col("copy"), "left_anti").drop("_row")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.sinks.tables import work_root
+from sitetally.sinks.tables import new_table_path, work_root
 
 #: Most rows a join side may have to be broadcast. Sides built here have narrow rows (under 200
 #: bytes), so a broadcast stays under about 100 MB.
@@ -18,6 +18,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` stored with a unique key for each row, _row, as ids can be missing or repeated."""
+    path = new_table_path(df.sparkSession, "keyed-rows")
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def join_side(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A saved, narrow table as the small side of a join: broadcast only if its counted rows allow it.
 

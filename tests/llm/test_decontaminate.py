@@ -26,3 +26,10 @@ def test_matches_brute_force(spark):
     got = {(r.doc_id, r.item_id): r.containment for r in decontaminate.contained_items(*frames).collect()}
     assert got == expected and len(got) > 10 and (92, 98) in got
     assert {r.doc_id for r in decontaminate.without_leaks(*frames).collect()} == {d for d, _ in docs} - {d for d, _ in expected}
+
+
+def test_only_the_leaking_row_goes(spark):
+    item = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, f"so {item} then"), (None, "clean text"), (1, item), (1, "clean too")], "doc_id long, text string")
+    left = decontaminate.without_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(x.text for x in left) == ["clean text", "clean too"]

@@ -57,3 +57,10 @@ def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 160)] + [(300, 299), (5, 5)]
     got = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
     assert {x.node: x.component for x in got} == _groups(pairs) and len(got) == len(_groups(pairs))
+
+
+def test_one_row_stays_with_repeated_and_missing_ids(spark):
+    a, b, c = (" ".join(f"{x}{i * i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c)]
+    left = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(x.text for x in left) == [a, b, c] and {(x.doc_id, x.text) for x in left} == {(1, a), (2, b), (None, c)}
