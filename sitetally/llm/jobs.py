@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.llm import credentials, decontaminate, html_text, line_chunks, mixing, neighbours, quality, simhash, token_shards
+from sitetally.llm import credentials, decontaminate, html_text, importance, line_chunks, mixing, neighbours, quality, simhash, token_shards
 
 #: Vectors whose id this divides are searched for.
 QUERY_EVERY = 50
@@ -85,3 +85,8 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token shards of the corpus, described by document as read back."""
     return token_shards.tokenized_documents(_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and its rank if it is drawn."""
+    return importance.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

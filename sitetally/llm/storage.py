@@ -31,3 +31,9 @@ def join_side(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     Larger tables are returned as they are and join by a shuffle.
     """
     return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first of name_1, name_2 and so on that no column of ``df`` has, in any case."""
+    taken = {c.lower() for c in df.columns}
+    return next(n for n in (name, *(f"{name}_{i}" for i in range(1, len(taken) + 2))) if n.lower() not in taken)
