@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.llm import credentials, decontaminate, html_text, importance, line_chunks, mixing, neighbours, quality, simhash, token_shards
+from sitetally.llm import credentials, decontaminate, html_text, importance, language, line_chunks, mixing, neighbours, quality, simhash, token_shards
 
 #: Vectors whose id this divides are searched for.
 QUERY_EVERY = 50
@@ -90,3 +90,11 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight of every document by its likeness to the benchmark, and its rank if it is drawn."""
     return importance.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them, and whether its own lang was held out."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language.fit_languages(docs.where(~quality.held_out()))
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", quality.held_out().alias("held_out"), "language.*")
