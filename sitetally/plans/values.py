@@ -351,3 +351,12 @@ SELECT categoryOptionComboId, categoryOptionComboName, age_group, sex, hiv_statu
 FROM master WHERE system = '{{system}}'"""
 KHIS_MASTER_ROWS_SQL = _MASTER_ROWS.replace("{system}", "KHIS")
 DATIM_MASTER_ROWS_SQL = _MASTER_ROWS.replace("{system}", "DATIM")
+
+DATA_VALUE_HISTORY_SQL = f"""SELECT system, dataElement, orgUnit, period, categoryOptionCombo, attributeOptionCombo,
+  CAST(row_number() OVER k AS INT) AS version, value, fetched_at AS valid_from, lead(fetched_at) OVER k AS valid_to
+FROM (
+  SELECT *, row_number() OVER k > 1 AND value IS NOT DISTINCT FROM lag(value) OVER k AS same
+  FROM data_values WHERE NOT {_KEY_NULL}
+  WINDOW k AS (PARTITION BY system, dataElement, orgUnit, period, categoryOptionCombo, attributeOptionCombo ORDER BY fetched_at, batch_id, seq))
+WHERE NOT same
+WINDOW k AS (PARTITION BY system, dataElement, orgUnit, period, categoryOptionCombo, attributeOptionCombo ORDER BY fetched_at, batch_id, seq)"""

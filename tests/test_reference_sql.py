@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from sitetally.plans import analytics, checks, metadata, ndw, reports, values
+from sitetally.plans import analytics, checks, history, metadata, ndw, reports, values
 from sitetally.streaming import jobs as streams
 
 PAIRS = [
@@ -86,6 +86,9 @@ PAIRS = [
     (checks.value_outliers, checks.VALUE_OUTLIERS_SQL),
     (checks.khis_pull_reconciliation, checks.KHIS_PULL_RECONCILIATION_SQL),
     (checks.length_limit_report, checks.LENGTH_LIMIT_REPORT_SQL),
+    (values.data_value_history, values.DATA_VALUE_HISTORY_SQL),
+    (history.fact_value_asof, history.FACT_VALUE_ASOF_SQL),
+    (history.versions_during_runs, history.VERSIONS_DURING_RUNS_SQL),
 ]
 
 
