@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parse_object(text: Column | str) -> Column:
-    """Variant of a JSON text when it is an object; NULL for malformed text, arrays and scalars."""
+def object_fields(text: Column | str, *names: str) -> Column:
+    """Struct of the named fields of a JSON object as variants; NULL for malformed text and other JSON values.
+
+    Of a repeated key the last one counts, as in most JSON readers. The object is read as the one
+    element of an array, so that text behind it is noticed.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    v = F.try_parse_json(t)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{', '.join(f'{n}: variant' for n in names)}>>", strict)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def is_object(text: Column | str) -> Column:
@@ -25,27 +30,23 @@ def is_object(text: Column | str) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def field_type(v: Column, path: str) -> Column:
-    """JSON type name of a field ('STRING', 'BIGINT', 'DECIMAL(2,1)', 'VOID' for null); NULL when absent."""
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+def string_value(v: Column) -> Column:
+    """A variant's value when it is a JSON string; numbers, booleans, null and absent fields give NULL."""
+    return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
 
 
-def string_field(v: Column, path: str) -> Column:
-    """Field value when it is a JSON string; numbers, booleans, null and absent keys give NULL."""
-    return F.when(field_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+def plain_text(v: Column) -> Column:
+    """A variant's value as text, whatever its type; NULL for objects and arrays."""
+    return F.try_variant_get(v, "$", "string")
 
 
-def integral_field(v: Column, path: str) -> Column:
-    """Field as bigint when it is an integral JSON number or a string of digits; else NULL."""
-    kind = field_type(v, path)
-    as_text = F.try_variant_get(v, path, "string")
+def integral_value(v: Column) -> Column:
+    """A variant as bigint when it is a whole JSON number or a string of digits, and fits; else NULL."""
+    kind = F.schema_of_variant(v)
+    number, text = F.try_variant_get(v, "$", "bigint"), plain_text(v)
+    double = F.try_variant_get(v, "$", "double")
     return (
-        F.when(kind.isin(*INTEGRAL_TYPES), F.try_variant_get(v, path, "bigint"))
-        .when(kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.try_variant_get(v, path, "bigint"))
-        .when(
-            kind.isin("DOUBLE", "FLOAT")
-            & (F.try_variant_get(v, path, "double") == F.floor(F.try_variant_get(v, path, "double"))),
-            F.try_variant_get(v, path, "bigint"),
-        )
-        .when((kind == "STRING") & as_text.rlike("^[0-9]+$"), as_text.try_cast("bigint"))
+        F.when(kind.isin(*INTEGRAL_TYPES) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), number)
+        .when(kind.isin("DOUBLE", "FLOAT") & (double == F.floor(double)), number)
+        .when((kind == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("bigint"))
     )

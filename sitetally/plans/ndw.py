@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitetally import rules as R
 from sitetally.operators import indicators as ind
 from sitetally.operators import ndw as N
+from sitetally.operators import site_names
 from sitetally.operators.quality import missing_months
 from sitetally.plans.common import NDW_ROWS_SQL, ndw_fact_rows
 from sitetally.sinks.tables import new_table_path, replace_table, work_root
@@ -69,6 +70,12 @@ def ndw_site_name_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.site_name_match(ndw_fact_rows(spark, tables_dir), t.org_units, t.org_unit_tree)
 
 
+def similar_site_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility names of the NDW stock with the KHIS org units of their county that are spelt alike."""
+    t = Tables(spark, tables_dir)
+    return site_names.similar_site_names(S.ndw_rows(t.ndw_stock), t.org_units, t.org_unit_tree)
+
+
 # Reference SQL (DuckDB) of the NDW queries, over the landed tables.
 
 _NDW_COLS = "siteCode, facilityName, countyName, ReportMonth_Year, month, year, value, program, indicatorName"

@@ -25,18 +25,25 @@ NDW_COLUMNS = (
     "indicatorName",
 )
 
+# Fields of an item that become columns.
+ITEM_FIELDS = ("FacilityCode", "FacilityName", "County", "period", "indicator_value")
+
 NDW_INDICATORS = ("HTSTSTPOS", "PrEPNEW", "TXCURR", "HTSTST", "TXNEW")
 
 
 def read_extract(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per element of the ``extract`` array of each page body, with its JSON text as ``item``."""
-    items = F.from_json("body", "extract array<string>")["extract"]
-    return pages.select(*keep, F.explode(items).alias("item"))
+    """One row per element of the ``extract`` array of each page body that is no string, with its JSON text as ``item``."""
+    # As texts, a string that holds an object looks like the object, so the types are read as well. They
+    # are missing if some object of the page repeats a key.
+    texts = F.from_json("body", "extract array<string>")["extract"].alias("item")
+    types = F.transform(F.from_json("body", "extract array<variant>")["extract"], F.schema_of_variant).alias("type")
+    items = pages.select(*keep, texts, types).select(*keep, F.inline(F.arrays_zip("item", "type")))
+    return items.filter(F.coalesce(F.col("type") != "STRING", F.lit(True))).drop("type")
 
 
 def parsed_items(items: DataFrame) -> DataFrame:
-    """Items that parse as JSON objects, with the parsed variant in ``_item``."""
-    return items.withColumn("_item", J.parse_object("item")).filter(F.col("_item").isNotNull())
+    """Items that are JSON objects, with the fields that are read here in ``_item``."""
+    return items.withColumn("_item", J.object_fields("item", *ITEM_FIELDS)).filter(F.col("_item").isNotNull())
 
 
 def clean_text_fields(items: DataFrame) -> DataFrame:
@@ -45,9 +52,9 @@ def clean_text_fields(items: DataFrame) -> DataFrame:
     v = F.col("_item")
     return p.select(
         "request_id",
-        strip_whitespace(J.string_field(v, "$.FacilityCode")).alias("FacilityCode"),
-        strip_whitespace(J.string_field(v, "$.FacilityName")).alias("FacilityName"),
-        strip_whitespace(J.string_field(v, "$.County")).alias("County"),
+        strip_whitespace(J.string_value(v["FacilityCode"])).alias("FacilityCode"),
+        strip_whitespace(J.string_value(v["FacilityName"])).alias("FacilityName"),
+        strip_whitespace(J.string_value(v["County"])).alias("County"),
     )
 
 
@@ -59,7 +66,7 @@ def split_period(period):
 
 def period_fields(items: DataFrame) -> DataFrame:
     p = parsed_items(items)
-    period = F.try_variant_get(F.col("_item"), "$.period", "string")
+    period = J.plain_text(F.col("_item.period"))
     year, month = split_period(period)
     return p.select("request_id", period.alias("period"), year.alias("year"), month.alias("month"))
 
@@ -68,16 +75,16 @@ def ndw_rows(items: DataFrame, keep_request: bool = False) -> DataFrame:
     """Typed NDW fact rows, one per item that parses as a JSON object, repeats kept."""
     p = parsed_items(items)
     v = F.col("_item")
-    period = F.try_variant_get(v, "$.period", "string")
+    period = J.plain_text(v["period"])
     year, month = split_period(period)
     cols = [
-        strip_whitespace(J.string_field(v, "$.FacilityCode")).alias("siteCode"),
-        strip_whitespace(J.string_field(v, "$.FacilityName")).alias("facilityName"),
-        strip_whitespace(J.string_field(v, "$.County")).alias("countyName"),
+        strip_whitespace(J.string_value(v["FacilityCode"])).alias("siteCode"),
+        strip_whitespace(J.string_value(v["FacilityName"])).alias("facilityName"),
+        strip_whitespace(J.string_value(v["County"])).alias("countyName"),
         period.alias("ReportMonth_Year"),
         month.alias("month"),
         year.alias("year"),
-        J.integral_field(v, "$.indicator_value").alias("value"),
+        J.integral_value(v["indicator_value"]).alias("value"),
         F.lit(None).cast("string").alias("program"),
         F.col("indicator").alias("indicatorName"),
     ]

@@ -134,22 +134,25 @@ def test_json_fields_distinguish_strings_from_numbers(spark):
         '{"FacilityCode": "\\t10015", "indicator_value": 12.0}',
         '{"FacilityCode": null, "indicator_value": 4.5}',
         '{"indicator_value": "12a"}',
+        '{"FacilityCode": "1", "indicator_value": 2, "indicator_value": "3", "FacilityCode": "4"}',
+        '{"FacilityCode": 1} x',
+        '{"FacilityCode": 1}, {"FacilityCode": 2}',
         "not json",
         "[1, 2]",
+        '"{}"',
+        "",
     ]
     df = spark.createDataFrame([(i,) for i in items], "item string")
-    v = J.parse_object("item")
-    rows = df.select(
-        T.strip_whitespace(J.string_field(v, "$.FacilityCode")), J.integral_field(v, "$.indicator_value")
-    ).collect()
+    v = J.object_fields("item", "FacilityCode", "indicator_value")
+    rows = df.select(T.strip_whitespace(J.string_value(v["FacilityCode"])), J.integral_value(v["indicator_value"]), v.isNotNull()).collect()
     assert [tuple(r) for r in rows] == [
-        ("10001", 40),
-        (None, 12),
-        ("10015", 12),
-        (None, None),
-        (None, None),
-        (None, None),
-        (None, None),
+        ("10001", 40, True),
+        (None, 12, True),
+        ("10015", 12, True),
+        (None, None, True),
+        (None, None, True),
+        ("4", 3, True),
+        *[(None, None, False)] * 6,
     ]
 
 
