@@ -9,8 +9,9 @@ only in the pivot, so the totals do not depend on the order in which partial sum
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.functions.periods import general_fiscal_quarter, is_quarter_last_month, periods_of_quarters
@@ -240,6 +241,52 @@ def concordance_by_county(wide: DataFrame, site_county: DataFrame) -> DataFrame:
     return concordance_ratios(rolled)
 
 
+def indicator_subtotals(long: DataFrame, site_county: DataFrame) -> DataFrame:
+    """Indicator sums by county and quarter, with totals over either and over both, told apart by ``level``.
+
+    Sites without a county are 'Unknown'. One aggregate gives all levels; sites are summed up first, so
+    that only one row for each site and quarter is counted at every level.
+    """
+    keys = ("source", "indicator", "county", "quarter")
+    county = F.coalesce("county", F.lit("Unknown")).alias("county")
+    per_site = long.join(site_county, "siteCode", "left").groupBy("source", "indicator", county, "quarter", "siteCode").agg(F.sum("value").alias("value"))
+    levels = [keys, keys[:3], (*keys[:2], "quarter"), keys[:2]]
+    # A grouping id has a bit for each key, the last key's lowest, that is set where the key is summed over.
+    level = F.element_at(F.array(*map(F.lit, ("county_period", "county", "period", "total"))), F.col("_level").cast("int") + 1)
+    sums = per_site.groupingSets([[F.col(c) for c in given] for given in levels], *keys).agg(
+        F.grouping_id(*keys).alias("_level"), F.sum("value").cast(SUM_TYPE).alias("value"), F.count_distinct("siteCode").alias("sites")
+    )
+    return sums.select("source", "indicator", level.alias("level"), "county", "quarter", "value", "sites")
+
+
+def gap_drivers(wide: DataFrame, share: float = 80.0, by: Sequence[str] = ("indicator", "fiscal_quarter")) -> DataFrame:
+    """The sites with the largest differences between KHIS and DATIM that make up ``share`` percent of all.
+
+    Each group is ranked in one task, one narrow row for each of its sites.
+    """
+    gaps = wide.select(*by, "siteCode", "KHIS", "DATIM", F.abs(F.col("KHIS") - F.col("DATIM")).alias("gap")).filter("gap > 0")
+    ranked = Window.partitionBy(*by).orderBy(F.desc("gap"), "siteCode")
+    so_far = F.sum("gap").over(ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = gaps.withColumns({"rank": F.row_number().over(ranked), "so_far": so_far, "total": F.sum("gap").over(Window.partitionBy(*by))})
+    needed = (F.col("so_far") - F.col("gap")) * 100 < F.col("total") * share
+    return placed.filter(needed).select(
+        *by, "rank", "siteCode", "KHIS", "DATIM", "gap", (F.col("so_far") / F.col("total") * 100).alias("cumulative_share")
+    )
+
+
+def restatements(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of two concordance reports whose sums differ, side by side; a row that one lacks has zeros there."""
+    figures = {**{s: s for s in sorted(SOURCES)}, "concordance_KHIS_to_DATIM": "concordance"}
+
+    def side(report: DataFrame, name: str) -> DataFrame:
+        return report.select(*keys, *[F.col(c).alias(f"{short}_{name}") for c, short in figures.items()])
+
+    both = side(before, "before").join(side(after, "after"), list(keys), "full").fillna(0.0)
+    changed = [F.col(f"{s}_before") != F.col(f"{s}_after") for s in SOURCES]
+    ordered = [f"{c}_{name}" for c in ("KHIS", "DATIM", "NDW", "concordance") for name in ("before", "after")]
+    return both.filter(reduce(Column.__or__, changed)).select(*keys, *ordered)
+
+
 def concordance_quantiles(ratios: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per indicator over sites reporting in both KHIS and DATIM: quartiles of the concordance and the count within 10 points."""
     both = ratios.filter((F.col("KHIS") > 0) & (F.col("DATIM") > 0))

@@ -15,18 +15,24 @@ from sitetally.sources.tables import Tables, spread
 MASTER_INPUT = ("system",) + FIVE_KEY + ("value", "batch_id", "seq")
 
 
+def _fetched(rows: DataFrame, until: Column | None) -> DataFrame:
+    return rows if until is None else rows.filter(F.col("fetched_at") <= until)
+
+
 def masters(
     spark: SparkSession,
     tables_dir: str,
     systems: Sequence[str] = ("KHIS", "DATIM"),
     wanted: Sequence[tuple[Column, Column | None]] = (),
+    until: Column | None = None,
 ) -> DataFrame:
     """Decoded master rows of the given systems from landed data values, in one scan and one merge.
 
-    ``wanted`` (element and period predicates) drops values that nobody reads before the merge.
+    ``wanted`` (element and period predicates) drops values that nobody reads before the merge, and
+    ``until`` those that were fetched later.
     """
     t = Tables(spark, tables_dir)
-    landed = spread(t.data_values).filter(F.col("system").isin(list(systems)))
+    landed = _fetched(spread(t.data_values), until).filter(F.col("system").isin(list(systems)))
     if wanted:
         landed = relevant_values(landed, t.data_elements.filter(F.col("system").isin(list(systems))), wanted)
     current = current_values(landed, keep=MASTER_INPUT, with_id=True)
@@ -37,17 +43,19 @@ def system_master(spark: SparkSession, tables_dir: str, system: str) -> DataFram
     return master_for(masters(spark, tables_dir, (system,)), system)
 
 
-def ndw_fact_rows(spark: SparkSession, tables_dir: str, indicators: Sequence[str] | None = None, keep_request: bool = False) -> DataFrame:
-    """Typed NDW rows; ``indicators`` restricts the requests read (pushed to the scan)."""
-    items = Tables(spark, tables_dir).ndw_items
+def ndw_fact_rows(spark: SparkSession, tables_dir: str, indicators: Sequence[str] | None = None, keep_request: bool = False, until: Column | None = None) -> DataFrame:
+    """Typed NDW rows; ``indicators`` restricts the requests read (pushed to the scan), ``until`` when they were fetched."""
+    items = _fetched(Tables(spark, tables_dir).ndw_items, until)
     if indicators is not None:
         items = items.filter(F.col("indicator").isin(list(indicators)))
     return ndw_rows(items, keep_request=keep_request)
 
 
-def rule_inputs(spark: SparkSession, tables_dir: str, rules: Sequence) -> tuple[DataFrame | None, DataFrame | None]:
+def rule_inputs(spark: SparkSession, tables_dir: str, rules: Sequence, until: Column | None = None) -> tuple[DataFrame | None, DataFrame | None]:
     """Row tables the rules read: the combined KHIS/DATIM master and the NDW rows, or None when unused.
 
+    With ``until`` they are as they stood at that moment.
+
     KHIS and DATIM come from one scan of the data values and one merge, restricted before the merge
     to the elements and periods some rule can match; NDW requests are restricted to the indicators the rules name.
     """
@@ -56,7 +64,7 @@ def rule_inputs(spark: SparkSession, tables_dir: str, rules: Sequence) -> tuple[
     systems = [s for s in ("KHIS", "DATIM") if any(r.source == s for r in rules)]
     master = None
     if systems:
-        master = masters(spark, tables_dir, systems, wanted_values(rules, ELEMENT_FIELDS))
+        master = masters(spark, tables_dir, systems, wanted_values(rules, ELEMENT_FIELDS), until)
     ndw = None
     if any(r.source == "NDW" for r in rules):
         named = {
@@ -71,7 +79,7 @@ def rule_inputs(spark: SparkSession, tables_dir: str, rules: Sequence) -> tuple[
             for r in rules
             if r.source == "NDW"
         )
-        ndw = ndw_fact_rows(spark, tables_dir, sorted(named) if every_rule_named else None)
+        ndw = ndw_fact_rows(spark, tables_dir, sorted(named) if every_rule_named else None, until=until)
     return master, ndw
 
 

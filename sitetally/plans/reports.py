@@ -8,7 +8,9 @@ pass, and pivots straight from the tagged rows: one shuffle for the merge, one f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally import rules as R
@@ -35,6 +37,11 @@ REPORT_COLUMNS = (
     "concordance_KHIS_to_NDW",
 )
 
+QUARTER_KEYS = ("indicator", "siteCode", "fiscal_quarter")
+#: When the concordance of the quarters up to ``LAST_PUBLISHED`` was published.
+PUBLISHED = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+LAST_PUBLISHED = "2024Q3"
+
 
 def indicator_result(spark: SparkSession, tables_dir: str, rule: R.Rule) -> DataFrame:
     """One rule's sums per (siteCode, siteName, quarter)."""
@@ -120,16 +127,38 @@ def concordance_report(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 def concordance_by_fiscal_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Concordance per indicator, site and October-year fiscal quarter over all periods."""
+    return _quarterly_concordance(spark, tables_dir)
+
+
+def _quarterly_concordance(spark: SparkSession, tables_dir: str, until: Column | None = None) -> DataFrame:
     rules = R.without_periods()
-    master, ndw = rule_inputs(spark, tables_dir, rules)
+    master, ndw = rule_inputs(spark, tables_dir, rules, until)
     rows = ind.union_all(
         [
             ind.fiscal_quarter_rows(master, [r for r in rules if r.source != "NDW"], "period", system_col="system"),
             ind.fiscal_quarter_rows(ndw, [r for r in rules if r.source == "NDW"], "ReportMonth_Year"),
         ]
     )
-    keys = ("indicator", "siteCode", "fiscal_quarter")
-    return ind.concordance(rows, keys=keys).select(*keys, *REPORT_COLUMNS[2:])
+    return ind.concordance(rows, keys=QUARTER_KEYS).select(*QUARTER_KEYS, *REPORT_COLUMNS[2:])
+
+
+def concordance_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concordance figures of finished fiscal quarters that deliveries after their publication changed."""
+    published = F.to_timestamp(F.lit(PUBLISHED.isoformat()))
+    reports = [_quarterly_concordance(spark, tables_dir, until).filter(F.col("fiscal_quarter") <= LAST_PUBLISHED) for until in (published, None)]
+    return ind.restatements(*reports, keys=QUARTER_KEYS)
+
+
+def concordance_gap_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The few sites behind four fifths of the gap between KHIS and DATIM, per indicator and fiscal quarter."""
+    compared = {r.indicator for r in R.DEFAULT_RULES if r.source == "DATIM"}
+    return ind.gap_drivers(concordance_by_fiscal_quarter(spark, tables_dir).filter(F.col("indicator").isin(*compared)))
+
+
+def indicator_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator totals of each system by county and period, with subtotals and grand totals."""
+    counties = ind.county_of_sites(Tables(spark, tables_dir).analytics_facts)
+    return ind.indicator_subtotals(consolidate_indicators(spark, tables_dir), counties)
 
 
 def site_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -528,3 +557,36 @@ SELECT indicator, siteCode, fiscal_quarter, concordance_KHIS_to_DATIM, concordan
   concordance_KHIS_to_NDW - CASE WHEN lq = CAST(pidx // 4 AS VARCHAR) || 'Q' || CAST(pidx % 4 + 1 AS VARCHAR) THEN ln END
     AS change_concordance_KHIS_to_NDW
 FROM lagged"""
+
+
+CONCORDANCE_GAP_DRIVERS_SQL = f"""WITH gaps AS (
+  SELECT *, abs(KHIS - DATIM) AS gap FROM ({CONCORDANCE_BY_FISCAL_QUARTER_SQL}) WHERE indicator <> 'Infant Profilaxis'),
+ranked AS (
+  SELECT *, CAST(row_number() OVER w AS INT) AS rank, sum(gap) OVER w AS so_far, sum(gap) OVER (PARTITION BY indicator, fiscal_quarter) AS total
+  FROM gaps WINDOW w AS (PARTITION BY indicator, fiscal_quarter ORDER BY gap DESC, siteCode ROWS UNBOUNDED PRECEDING))
+SELECT indicator, fiscal_quarter, rank, siteCode, KHIS, DATIM, gap, so_far / total * 100 AS cumulative_share
+FROM ranked WHERE total > 0 AND so_far - gap < total * 0.8"""
+
+_EARLY = "FROM (SELECT * FROM {} WHERE fetched_at <= TIMESTAMPTZ '2024-10-01 00:00:00+00')"
+_PUBLISHED_SQL = CONCORDANCE_BY_FISCAL_QUARTER_SQL.replace("FROM data_values", _EARLY.format("data_values")).replace(
+    "FROM ndw_items", _EARLY.format("ndw_items")
+)
+
+CONCORDANCE_RESTATEMENTS_SQL = f"""SELECT indicator, siteCode, fiscal_quarter,
+  coalesce(b.KHIS, 0) AS KHIS_before, coalesce(a.KHIS, 0) AS KHIS_after, coalesce(b.DATIM, 0) AS DATIM_before, coalesce(a.DATIM, 0) AS DATIM_after,
+  coalesce(b.NDW, 0) AS NDW_before, coalesce(a.NDW, 0) AS NDW_after,
+  coalesce(b.concordance_KHIS_to_DATIM, 0) AS concordance_before, coalesce(a.concordance_KHIS_to_DATIM, 0) AS concordance_after
+FROM ({_PUBLISHED_SQL}) b FULL JOIN ({CONCORDANCE_BY_FISCAL_QUARTER_SQL}) a USING (indicator, siteCode, fiscal_quarter)
+WHERE fiscal_quarter <= '2024Q3' AND (KHIS_before <> KHIS_after OR DATIM_before <> DATIM_after OR NDW_before <> NDW_after)"""
+
+INDICATOR_SUBTOTALS_SQL = f"""{_WITH}, {_LONG},
+counts AS (SELECT siteCode, countyName, count(*) AS n FROM analytics_facts GROUP BY ALL),
+site_county AS (SELECT siteCode, arg_min(countyName, (-n, countyName)) AS county FROM counts GROUP BY ALL),
+placed AS (SELECT l.*, coalesce(c.county, 'Unknown') AS county FROM long_rows l LEFT JOIN site_county c USING (siteCode))
+SELECT source, indicator, 'county_period' AS level, county, quarter, CAST(sum(value) AS DECIMAL(38,6)) AS value, count(DISTINCT siteCode) AS sites FROM placed GROUP BY ALL
+UNION ALL
+SELECT source, indicator, 'county', county, NULL, CAST(sum(value) AS DECIMAL(38,6)), count(DISTINCT siteCode) FROM placed GROUP BY ALL
+UNION ALL
+SELECT source, indicator, 'period', NULL, quarter, CAST(sum(value) AS DECIMAL(38,6)), count(DISTINCT siteCode) FROM placed GROUP BY ALL
+UNION ALL
+SELECT source, indicator, 'total', NULL, NULL, CAST(sum(value) AS DECIMAL(38,6)), count(DISTINCT siteCode) FROM placed GROUP BY ALL"""

@@ -87,6 +87,9 @@ PAIRS = [
     (checks.khis_pull_reconciliation, checks.KHIS_PULL_RECONCILIATION_SQL),
     (checks.length_limit_report, checks.LENGTH_LIMIT_REPORT_SQL),
     (values.data_value_history, values.DATA_VALUE_HISTORY_SQL),
+    (reports.indicator_subtotals, reports.INDICATOR_SUBTOTALS_SQL),
+    (reports.concordance_gap_drivers, reports.CONCORDANCE_GAP_DRIVERS_SQL),
+    (reports.concordance_restatements, reports.CONCORDANCE_RESTATEMENTS_SQL),
     (history.fact_value_asof, history.FACT_VALUE_ASOF_SQL),
     (history.versions_during_runs, history.VERSIONS_DURING_RUNS_SQL),
 ]
