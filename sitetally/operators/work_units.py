@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CATALOGUE_COLUMNS = ("row_order", "khis_uid", "data_element_name", "data_element_code", "program_area", "dataset")
@@ -128,6 +128,12 @@ def data_value_requests(datasets: DataFrame, start: dt.date, end: dt.date) -> Da
     return datasets.withColumn("path", F.concat(F.lit("/api/dataValueSets?dataSet="), "dataset", dates, root, F.lit("&children=true")))
 
 
+def metadata_requests(spark: SparkSession) -> DataFrame:
+    """Requests of all metadata of both systems: system, kind and path."""
+    asked = [(s, kind, path.format(root=unit)) for s, unit in ROOT_UNITS.items() for kind, path in METADATA_REQUESTS.items()]
+    return spark.createDataFrame(asked, "system string, kind string, path string")
+
+
 def refresh_requests(datasets: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Requests of a full refresh: data values of each (system, dataset), and each system's metadata.
 
@@ -136,8 +142,7 @@ def refresh_requests(datasets: DataFrame, start: dt.date, end: dt.date) -> DataF
     values = data_value_requests(datasets.select("system", "dataset").distinct(), start, end).select(
         "system", F.lit("dataValueSets").alias("kind"), "dataset", "path"
     )
-    metadata = [(s, kind, None, path.format(root=unit)) for s, unit in ROOT_UNITS.items() for kind, path in METADATA_REQUESTS.items()]
-    return values.unionByName(datasets.sparkSession.createDataFrame(metadata, "system string, kind string, dataset string, path string"))
+    return values.unionByName(metadata_requests(datasets.sparkSession), allowMissingColumns=True)
 
 
 def run_units(ranges: DataFrame, catalogue: DataFrame, cutoff: dt.date = OLD_VERSION_CUTOFF) -> DataFrame:

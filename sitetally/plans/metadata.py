@@ -13,22 +13,25 @@ from sitetally.operators.dimensions import (
     metadata_rows,
     refresh_checks,
 )
-from sitetally.sinks.tables import new_table_path, replace_partitions
+from sitetally.sinks.tables import new_table_path, read_latest, replace_table
 from sitetally.sources.tables import Tables
 
 KIND_TO_DIMENSION = {kind: dim for dim, kind in DIMENSION_KINDS.items()}
 
 
 def refresh_dimensions(metadata: DataFrame, table: str) -> DataFrame:
-    """Replaces each (system, kind) partition of the stored dimensions whose refresh is valid.
+    """Replaces each stored dimension (system, kind) whose refresh is valid, all of them at once.
 
-    Returns the validation report. A refused refresh leaves its stored partition as it was; the
-    report has one row per (system, kind), so it is broadcast to select the accepted rows.
+    Returns the validation report. A dimension whose refresh is refused or missing stays as it was. The
+    report has one row per (system, kind), so it is broadcast to select rows.
     """
     checks = refresh_checks(metadata)
     accepted = checks.filter("accepted").select("system", "kind")
     rows = metadata.join(F.broadcast(accepted), ["system", "kind"], "left_semi")
-    replace_partitions(rows, table, ("system", "kind"))
+    stored = read_latest(metadata.sparkSession, table)
+    if stored is not None:
+        rows = rows.unionByName(stored.join(F.broadcast(accepted), ["system", "kind"], "left_anti"))
+    replace_table(rows, table, ("system", "kind"))
     return checks
 
 
@@ -37,7 +40,7 @@ def metadata_refresh(spark: SparkSession, tables_dir: str, table: str | None = N
     t = Tables(spark, tables_dir)
     path = table or new_table_path(spark, "dimensions")
     refresh_dimensions(metadata_rows(t.data_elements, t.option_combos, t.org_units), path)
-    return spark.read.parquet(path).select("system", "kind", "id", "name", "short_name", "code")
+    return read_latest(spark, path).select("system", "kind", "id", "name", "short_name", "code")
 
 
 def replace_dimension(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:

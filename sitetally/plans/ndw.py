@@ -10,7 +10,7 @@ from sitetally.operators import ndw as N
 from sitetally.operators import site_names
 from sitetally.operators.quality import missing_months
 from sitetally.plans.common import NDW_ROWS_SQL, ndw_fact_rows
-from sitetally.sinks.tables import new_table_path, replace_table, work_root
+from sitetally.sinks.tables import new_table_path, read_latest, replace_table
 from sitetally.sources import ndw as S
 from sitetally.sources.tables import Tables
 
@@ -19,7 +19,7 @@ def ndw_extract_load(spark: SparkSession, tables_dir: str, table: str | None = N
     """Typed NDW fact table from landed extract items, replaced whole, and read back."""
     path = table or new_table_path(spark, "ndw_data")
     replace_table(ndw_fact_rows(spark, tables_dir), path)
-    return spark.read.parquet(path).select(*S.NDW_COLUMNS)
+    return read_latest(spark, path).select(*S.NDW_COLUMNS)
 
 
 def read_indicator_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

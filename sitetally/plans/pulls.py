@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitetally.operators import upsert as U
 from sitetally.operators.work_units import NDW_PAGE_SIZE
-from sitetally.sinks.tables import PARTITION_COLUMN, period_partition, read_current, replace_table, upsert_table
+from sitetally.plans.metadata import refresh_dimensions
+from sitetally.sinks.tables import PARTITION_COLUMN, period_partition, read_current, replace_table, saved, upsert_table
 from sitetally.sources.fetch import Transport, failed_requests, fetch_pages, fetch_payloads, land_payloads
 from sitetally.sources.ndw import ndw_rows, read_extract
-from sitetally.sources.payloads import read_data_values
+from sitetally.sources.payloads import read_data_values, read_metadata, read_org_units
 
 #: What a data-value request tells about the rows of its answer.
 DELIVERY = ("system", "dataset", "batch_id", "asked_at")
@@ -55,8 +57,34 @@ def pull_ndw(
     """Fetch every page of NDW extracts and replace the stored NDW table; returns the failed pages.
 
     ``requests`` has request_id, indicator and the path that ``ndw_requests`` gives. ``landing`` is a
-    new folder. The table holds what could be read, so look at the failed pages before using it.
+    new folder. If any page failed, the stored table stays as it was: a table that lacks pages looks like
+    a drop in the numbers. The pages that were read stay in ``landing``.
     """
     pages = land_payloads(spark, fetch_pages(requests, make_transport, page_size, keep=("indicator",)), landing)
-    replace_table(ndw_rows(read_extract(pages.filter("status = 200"), keep=("indicator",))), table)
-    return failed_requests(pages)
+    failed = failed_requests(pages)
+    if failed.isEmpty():
+        replace_table(ndw_rows(read_extract(pages, keep=("indicator",))), table)
+    return failed
+
+
+def pull_metadata(
+    spark: SparkSession, requests: DataFrame, make_transport: Callable[[], Transport], table: str, landing: str
+) -> DataFrame:
+    """Fetch the metadata of the systems and replace the stored dimensions; returns the failed answers.
+
+    ``requests`` has request_id and the columns of ``metadata_requests``, one request or several for each
+    system and kind. ``landing`` is a new folder. A dimension is replaced whole if all its requests were
+    answered and its ids are unique and not missing; otherwise the stored one stays.
+    """
+    asked = ("system", "kind")
+    answers = land_payloads(spark, fetch_payloads(requests, make_transport, keep=asked), landing)
+    failed = failed_requests(answers)
+    # One row for each request.
+    whole = answers.join(F.broadcast(failed.select(*asked).distinct()), list(asked), "left_anti")
+    named = [
+        read_metadata(whole.filter(F.col("kind") == kind), kind, "body", keep=("system",))
+        for kind in ("dataElements", "categoryOptionCombos")
+    ]
+    units = read_org_units(whole.filter("kind = 'organisationUnits'"), "body", keep=("system",)).withColumn("kind", F.lit("organisationUnits"))
+    refresh_dimensions(saved(named[0].unionByName(named[1]).unionByName(units, allowMissingColumns=True)), table)
+    return failed

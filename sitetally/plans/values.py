@@ -17,8 +17,9 @@ from sitetally.sinks.tables import (
     PARTITION_COLUMN,
     new_table_path,
     period_partition,
-    replace_partitions,
     read_current,
+    read_latest,
+    replace_table,
     upsert_table,
 )
 from sitetally.sources.tables import Tables, spread
@@ -94,8 +95,8 @@ def upsert_data_values_three_key(spark: SparkSession, tables_dir: str) -> DataFr
     landed = spread(Tables(spark, tables_dir).data_values)
     merged = U.current_values(landed, key=U.THREE_KEY, keep=U.VALUE_COLUMNS)
     table = new_table_path(spark, "current_values_three_key")
-    replace_partitions(merged.withColumn(PARTITION_COLUMN, period_partition("period")), table, (PARTITION_COLUMN,))
-    return spark.read.parquet(table).select(*U.VALUE_COLUMNS)
+    replace_table(merged.withColumn(PARTITION_COLUMN, period_partition("period")), table, (PARTITION_COLUMN,))
+    return read_latest(spark, table).select(*U.VALUE_COLUMNS)
 
 
 def values_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -164,17 +165,17 @@ def enrich_data_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _master_build(spark: SparkSession, tables_dir: str, system: str, table: str | None) -> DataFrame:
     master = master_for(masters(spark, tables_dir, (system,)), system)
     path = table or new_table_path(spark, f"{system.lower()}_master")
-    replace_partitions(master.withColumn(PARTITION_COLUMN, period_partition("period")), path, (PARTITION_COLUMN,))
-    return spark.read.parquet(path).select(*MASTER_COLUMNS[system])
+    replace_table(master.withColumn(PARTITION_COLUMN, period_partition("period")), path, (PARTITION_COLUMN,))
+    return read_latest(spark, path).select(*MASTER_COLUMNS[system])
 
 
 def datim_master_build(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """The DATIM master table, written with each period's partition overwritten, and read back."""
+    """The DATIM master table, replaced whole, partitioned by period, and read back."""
     return _master_build(spark, tables_dir, "DATIM", table)
 
 
 def khis_master_build(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """The KHIS master table, written with each period's partition overwritten, and read back."""
+    """The KHIS master table, replaced whole, partitioned by period, and read back."""
     return _master_build(spark, tables_dir, "KHIS", table)
 
 

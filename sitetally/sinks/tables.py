@@ -10,7 +10,8 @@ writes one file per table partition it holds (the writer sorts locally), with no
 
 Upserts only append: every load adds its rows with their arrival order, and reading the table keeps
 the latest row of each key. A load that stops midway has added nothing, as Spark moves a write's
-files in at the end; a load that runs twice adds rows that read as one. ``compact_table`` writes the
+files in at the end; a load that runs twice adds rows that read as one. Full refreshes write a new
+version beside the old one and then switch to it. ``compact_table`` writes the
 merged rows to a new path now and then, so that reads stay cheap.
 """
 
@@ -28,6 +29,7 @@ from sitetally.functions.periods import MONTH_PATTERN, QUARTER_PATTERN
 
 PARTITION_COLUMN = "_part"
 OTHER_PARTITION = "other"
+VERSION_LOG = "log"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -117,21 +119,26 @@ def compact_table(spark: SparkSession, path: str, new_path: str, **merge) -> Dat
 
 
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Full refresh: the table at ``path`` becomes exactly ``df``; ``df`` must not read ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Full refresh: the table at ``path`` becomes exactly ``df``, which may read the table itself.
 
-
-def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Overwrite only the partitions present in ``df``; others stay as they are."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    The rows go to a folder of their own, and a line in the table's log then makes them the current ones.
+    So a stop at any moment leaves the old or the new table, and whoever reads the old one can finish.
+    Earlier versions stay until they are cleaned up.
+    """
+    spark = df.sparkSession
+    name = f"version-{uuid.uuid4().hex}"
+    append_rows(df, f"{path}/{name}", partition_by)
+    log = read_table(spark, f"{path}/{VERSION_LOG}")
+    last = log.agg(F.max("number")).first()[0] if log is not None else 0
+    append_rows(spark.createDataFrame([(last + 1, name)], "number long, name string"), f"{path}/{VERSION_LOG}")
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that ``replace_table`` keeps at ``path``, or None when it does not exist yet."""
+    log = read_table(spark, f"{path}/{VERSION_LOG}")
+    if log is None:
+        return None
+    return read_table(spark, f"{path}/{log.orderBy(F.desc('number'), 'name').first().name}")
 
 
 def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

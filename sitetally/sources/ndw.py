@@ -36,7 +36,8 @@ def read_extract(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # As texts, a string that holds an object looks like the object, so the types are read as well. They
     # are missing if some object of the page repeats a key.
     texts = F.from_json("body", "extract array<string>")["extract"].alias("item")
-    types = F.transform(F.from_json("body", "extract array<variant>")["extract"], F.schema_of_variant).alias("type")
+    types = F.transform(F.from_json("body", "extract array<variant>")["extract"], F.schema_of_variant)
+    types = F.coalesce(types, F.array().cast("array<string>")).alias("type")
     items = pages.select(*keep, texts, types).select(*keep, F.inline(F.arrays_zip("item", "type")))
     return items.filter(F.coalesce(F.col("type") != "STRING", F.lit(True))).drop("type")
 

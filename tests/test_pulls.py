@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from sitetally.operators.work_units import data_value_requests, ndw_requests
-from sitetally.plans.pulls import pull_data_values, pull_ndw, pulled_values
+from pyspark.sql import functions as F
+
+from sitetally.operators.work_units import data_value_requests, metadata_requests, ndw_requests
+from sitetally.plans.pulls import pull_data_values, pull_metadata, pull_ndw, pulled_values
+from sitetally.sinks.tables import read_latest
+from sitetally.sources.ndw import ndw_rows, read_extract
 
 #: Made-up answers by delivery; the third is cut off and the fourth is an error page.
 ANSWERS = {
@@ -42,23 +46,63 @@ def test_data_values_from_request_to_stored_rows(spark, scratch):
         ]
 
 
-def test_ndw_rows_do_not_depend_on_the_page_size(spark, scratch):
-    def service():
-        items = [json.dumps({"FacilityCode": f" {i}\t", "period": "202401", "indicator_value": i}) for i in range(7)] + ["12"]
+def _ndw_service(failing: tuple[int, ...] = ()):
+    """A made-up service with seven objects, one of which repeats a key, a number, and a string that holds an object."""
+    items = [json.dumps({"FacilityCode": f" {i}\t", "period": "202401", "indicator_value": i}) for i in range(6)]
+    items += ['{"FacilityCode": "5", "FacilityCode": "6", "indicator_value": 6}', "12"]
 
-        def answer(request):
-            if request["indicator"] == "TXNEW" and request["page"] == 2:
-                return 200, '{"message": "no items here"}'
-            assert f"pageNumber={request['page']}&pageSize={request['page_size']}&" in request["path"]
-            start = (request["page"] - 1) * request["page_size"]
-            return 200, '{"extract": [' + ",".join(items[start : start + request["page_size"]]) + "]}"
+    def answer(request):
+        if request["page"] in failing and request["indicator"] == "TXNEW":
+            return 200, '{"message": "no items here"}'
+        assert f"pageNumber={request['page']}&pageSize={request['page_size']}&" in request["path"]
+        start = (request["page"] - 1) * request["page_size"]
+        return 200, '{"extract": [' + ",".join(items[start : start + request["page_size"]]) + "]}"
 
-        return answer
+    return lambda: answer
 
+
+def test_ndw_pull_is_whole_or_changes_nothing(spark, scratch):
     requests = ndw_requests(spark.createDataFrame([(1, "TXCURR", "202401"), (2, "TXNEW", "202401")], "request_id long, indicator string, period string"))
-    for size, failed_pages, cut in ((2, [2], 2), (4, [2], 4), (100, [], 7)):
-        failed = pull_ndw(spark, requests, service, f"{scratch}/ndw", f"{scratch}/pages{size}", page_size=size)
-        assert [r.page for r in failed.collect()] == failed_pages
-        rows = spark.read.parquet(f"{scratch}/ndw").collect()
-        assert sorted((r.siteCode, r.value) for r in rows if r.indicatorName == "TXCURR") == [(str(i), i) for i in range(7)]
-        assert sum(r.indicatorName == "TXNEW" for r in rows) == cut
+    table = f"{scratch}/ndw"
+    failed = pull_ndw(spark, requests, _ndw_service((2,)), table, f"{scratch}/first", page_size=4)
+    assert [(r.indicator, r.page) for r in failed.collect()] == [("TXNEW", 2)] and read_latest(spark, table) is None
+    for size in (2, 8, 100):
+        assert pull_ndw(spark, requests, _ndw_service(), table, f"{scratch}/pages{size}", page_size=size).isEmpty()
+        rows = read_latest(spark, table).collect()
+        assert sorted((r.indicatorName, r.siteCode, r.value) for r in rows) == [(n, str(i), i) for n in ("TXCURR", "TXNEW") for i in range(7)]
+    assert not pull_ndw(spark, requests, _ndw_service((1,)), table, f"{scratch}/last", page_size=100).isEmpty()
+    assert read_latest(spark, table).count() == 14
+
+
+def test_a_string_that_holds_an_object_is_no_item(spark):
+    page = json.dumps({"extract": [{"FacilityCode": "1"}, '{"FacilityCode": "2"}', 5, ["x"], None]})
+    items = read_extract(spark.createDataFrame([(page, "TXNEW")], "body string, indicator string"), keep=("indicator",))
+    assert [r.siteCode for r in ndw_rows(items).collect()] == ["1"]
+
+
+def test_metadata_is_replaced_by_whole_and_valid_answers_only(spark, scratch):
+    requests = metadata_requests(spark).withColumn("request_id", F.monotonically_increasing_id())
+
+    def service(name: str, broken: tuple[str, ...] = (), repeated: tuple[str, ...] = ()):
+        def answer(request):
+            if request["kind"] in broken:
+                return 503, None
+            assert request["kind"] in request["path"]
+            item = {"id": "a", "name": name, "code": "c"} if "Units" in request["kind"] else {"id": "a", "name": name, "shortName": " s "}
+            return 200, json.dumps({request["kind"]: [item] * (1 + (request["kind"] in repeated))})
+
+        return lambda: answer
+
+    def names():
+        return {(r.system, r.kind): (r["name"], r.short_name, r.code) for r in read_latest(spark, f"{scratch}/dims").collect()}
+
+    assert pull_metadata(spark, requests, service("old"), f"{scratch}/dims", f"{scratch}/a").isEmpty()
+    failed = pull_metadata(spark, requests, service("new", ("dataElements",), ("organisationUnits",)), f"{scratch}/dims", f"{scratch}/b")
+    assert {(r.system, r.kind) for r in failed.collect()} == {("KHIS", "dataElements"), ("DATIM", "dataElements")}
+    assert names() == {
+        (system, kind): row
+        for system in ("KHIS", "DATIM")
+        for kind, row in {
+            "dataElements": ("old", " s ", None), "categoryOptionCombos": ("new", " s ", None), "organisationUnits": ("old", None, "c")
+        }.items()
+    }

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from sitetally.plans.metadata import refresh_dimensions
-from sitetally.sinks.tables import append_rows, read_table
+from sitetally.sinks.tables import append_rows, read_latest, read_table, replace_table
 
 META = "system string, kind string, id string, name string, short_name string, code string"
 
@@ -24,10 +27,28 @@ def test_refused_refresh_keeps_previous_dimension(spark, scratch):
     )
     checks = {r["kind"]: r for r in refresh_dimensions(repeated, table).collect()}
     assert checks["dataElements"]["accepted"] is False and checks["dataElements"]["repeated_ids"] == 1
-    stored = {(r["kind"], r["id"]): r["name"] for r in spark.read.parquet(table).collect()}
+    stored = {(r["kind"], r["id"]): r["name"] for r in read_latest(spark, table).collect()}
     assert stored == {("dataElements", "a"): "A", ("organisationUnits", "o"): "O2"}
 
 
+def test_a_stopped_replacement_leaves_the_old_table(spark, scratch):
+    table = f"{scratch}/t"
+    assert read_latest(spark, table) is None
+    replace_table(spark.range(5), table)
+    reading = read_latest(spark, table)
+    # Stopped while rows are written: one task fails after others have finished.
+    broken = spark.range(8, numPartitions=8).select(F.when(F.col("id") == 7, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, table)
+    # Stopped between the rows and the log.
+    append_rows(spark.range(9), f"{table}/version-made-up")
+    assert read_latest(spark, table).count() == 5
+    replace_table(read_latest(spark, table).filter("id > 1"), table)
+    assert read_latest(spark, table).count() == 3 and reading.count() == 5
+    replace_table(spark.range(0), table)
+    assert read_latest(spark, table).count() == 0
+
+
 def test_append_creates_then_appends(spark, scratch):
     table = f"{scratch}/facts"
     assert read_table(spark, table) is None
