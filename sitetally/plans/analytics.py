@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitetally.functions import periods as P
@@ -189,12 +189,16 @@ def skip_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analytics_load_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests a restarted 2024 analytics run issues: units not completed, five per request."""
     t = Tables(spark, tables_dir)
-    catalogue = W.limit_catalogue(W.filter_catalogue(t.catalogue, W.ALL_AREAS, None), 0)
-    months = W.months_between(RUN_START, RUN_END)
-    units = _run_units(catalogue, months)
-    remaining = A.skip_completed(units, t.load_ledger)
-    batches = W.batch_units(remaining.withColumnRenamed("dx_value", "khis_uid"))
-    return batches.select("period", "batch_no", "dx")
+    return resumed_requests(t.catalogue, t.load_ledger, RUN_START, RUN_END).select("period", "batch_no", "dx")
+
+
+def resumed_requests(catalogue: DataFrame, ledger: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Requests for the months of a run that the ledger doesn't call completed, numbered, with the run's dates."""
+    remaining = A.skip_completed(_run_units(catalogue, W.months_between(start, end)), ledger)
+    batches = W.build_requests(W.batch_units(remaining.withColumnRenamed("dx_value", "khis_uid")))
+    # At most the catalogue times the months of the run, divided by five.
+    number = F.row_number().over(Window.orderBy("period", "batch_no")).cast("long")
+    return batches.select(number.alias("request_id"), "period", "batch_no", "dx", "path", F.lit(start).alias("start_date"), F.lit(end).alias("end_date"))
 
 
 def filter_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:

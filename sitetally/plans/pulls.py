@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sitetally.operators import upsert as U
 from sitetally.operators.work_units import NDW_PAGE_SIZE
+from sitetally.plans.analytics import load_analytics
 from sitetally.plans.metadata import refresh_dimensions
 from sitetally.sinks.tables import PARTITION_COLUMN, period_partition, read_current, replace_table, saved, upsert_table
 from sitetally.sources.fetch import Transport, failed_requests, fetch_pages, fetch_payloads, land_payloads
@@ -88,3 +89,24 @@ def pull_metadata(
     units = read_org_units(whole.filter("kind = 'organisationUnits'"), "body", keep=("system",)).withColumn("kind", F.lit("organisationUnits"))
     refresh_dimensions(saved(named[0].unionByName(named[1]).unionByName(units, allowMissingColumns=True)), table)
     return failed
+
+
+def pull_analytics(
+    spark: SparkSession,
+    requests: DataFrame,
+    catalogue: DataFrame,
+    make_transport: Callable[[], Transport],
+    facts: str,
+    quarantine: str,
+    ledger: str,
+    landing: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Run an analytics load: fetch, store the facts, then record each unit; returns its facts and the failed answers.
+
+    ``requests`` comes from ``resumed_requests`` over the stored ``ledger``, so that a load that stopped is
+    run again by the same call and asks only for what isn't completed. Facts are written before the
+    ledger. So a stop in between may store a fact twice, but never loses one. ``landing`` is a new folder.
+    """
+    run = ("period", "dx", "start_date", "end_date")
+    answers = land_payloads(spark, fetch_payloads(requests, make_transport, keep=run), landing)
+    return load_analytics(spark, answers, catalogue, facts, quarantine, ledger), failed_requests(answers)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitetally.sinks.tables import CSV_OPTIONS
+
 # Sheet headers and the column names used here.
 CATALOGUE_HEADERS = {
     "KHIS UID": "khis_uid",
@@ -21,12 +23,14 @@ CATALOGUE_HEADERS = {
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    """The catalogue CSV at ``path`` with named columns and its 1-based file order."""
-    raw = spark.read.option("header", True).csv(path)
+    """The catalogue CSV at ``path`` with named columns and its 1-based file order.
+
+    Columns are found by their header, in any order. Cells keep their text as it is: spaces at the ends,
+    line breaks and leading zeros too. An empty cell is NULL.
+    """
+    # Cells may hold line breaks, so one task reads the file from end to end.
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=True, inferSchema=False).csv(path)
     raw = raw.toDF(*[c.strip() for c in raw.columns])
-    renamed = raw.select(*[F.col(f"`{h}`").alias(name) for h, name in CATALOGUE_HEADERS.items() if h in raw.columns])
-    ordered = renamed.withColumn("_pos", F.monotonically_increasing_id())
-    w = Window.orderBy("_pos")
-    return ordered.withColumn("row_order", F.row_number().over(w).cast("bigint")).drop("_pos").select(
-        "row_order", *[c for c in CATALOGUE_HEADERS.values() if c in renamed.columns]
-    )
+    cells = [F.nullif(f"`{header}`", F.lit("")).alias(name) for header, name in CATALOGUE_HEADERS.items() if header in raw.columns]
+    place = F.row_number().over(Window.orderBy("_place")).cast("bigint").alias("row_order")
+    return raw.select(*cells, F.monotonically_increasing_id().alias("_place")).select(place, "*").drop("_place")

@@ -8,9 +8,11 @@ import json
 from pyspark.sql import functions as F
 
 from sitetally.operators.work_units import data_value_requests, metadata_requests, ndw_requests
-from sitetally.plans.pulls import pull_data_values, pull_metadata, pull_ndw, pulled_values
-from sitetally.sinks.tables import read_latest
+from sitetally.plans.analytics import resumed_requests
+from sitetally.plans.pulls import pull_analytics, pull_data_values, pull_metadata, pull_ndw, pulled_values
+from sitetally.sinks.tables import append_rows, read_latest
 from sitetally.sources.ndw import ndw_rows, read_extract
+from sitetally.sources.tables import SCHEMAS
 
 #: Made-up answers by delivery; the third is cut off and the fourth is an error page.
 ANSWERS = {
@@ -106,3 +108,40 @@ def test_metadata_is_replaced_by_whole_and_valid_answers_only(spark, scratch):
             "dataElements": ("old", " s ", None), "categoryOptionCombos": ("new", " s ", None), "organisationUnits": ("old", None, "c")
         }.items()
     }
+
+
+def test_analytics_load_stops_and_resumes(spark, scratch):
+    day = dt.date(2024, 1, 1), dt.date(2024, 2, 29)
+    catalogue = spark.createDataFrame(
+        [(i, f"u{i}", f"n{i}", None, "area", "set") for i in range(1, 8)],
+        "row_order long, khis_uid string, data_element_name string, data_element_code string, program_area string, dataset string",
+    )
+    facts, rejected, ledger = (f"{scratch}/{x}" for x in ("facts", "rejected", "ledger"))
+    append_rows(spark.createDataFrame([(1, "u7", "202401", "completed", dt.datetime(2024, 3, 1))], SCHEMAS["load_ledger"]), ledger)
+
+    def service(broken: bool):
+        """A made-up service: February fails at first, and one place has no ward."""
+
+        def answer(request):
+            if broken and request["period"] == "202402":
+                return 504, None
+            cells = [str(i) for i, _ in enumerate(request["dx"].split(";"))]
+            wards = ["W Ward", None] if request["batch_no"] == 1 else []
+            return 200, json.dumps({"rows": [["", "C County", "S Sub County", w, "Clinic", "ou", "", "100", "", *cells] for w in wards]})
+
+        return lambda: answer
+
+    asked = []
+    for n, broken in enumerate((True, False, False)):
+        requests = resumed_requests(catalogue, spark.read.parquet(ledger), *day)
+        asked.append(sorted((r.period, r.dx) for r in requests.collect()))
+        if asked[-1]:
+            _, failed = pull_analytics(spark, requests, catalogue, service(broken), facts, rejected, ledger, f"{scratch}/answers{n}")
+            assert {r.period for r in failed.collect()} == ({"202402"} if broken else set())
+    february = [("202402", "u1;u2;u3;u4;u5"), ("202402", "u6;u7")]
+    assert asked == [[("202401", "u1;u2;u3;u4;u5"), ("202401", "u6"), *february], february, []]
+    stored = sorted((r.period, r.dx_value, r.value, r.countyName) for r in spark.read.parquet(facts).collect())
+    assert stored == [(p, f"u{i + 1}", i, "C") for p in ("202401", "202402") for i in range(5)]
+    assert {tuple(r.reasons) for r in spark.read.parquet(rejected).collect()} == {("wardName is null",)}
+    entries = spark.read.parquet(ledger)
+    assert entries.count() == entries.select("id").distinct().count() == 1 + 6 + 7 + 7

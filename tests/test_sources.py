@@ -130,3 +130,11 @@ def test_incomplete_requests_carry_an_error(spark):
     requests = spark.createDataFrame([(1, "a"), (2, "b")], "request_id long, path string")
     got = fetch_pages(requests, make_transport, page_size=2, max_pages=3).orderBy("request_id", "page").collect()
     assert [(r.request_id, r.page, r.error is not None) for r in got] == [(1, 1, False), (1, 2, False), (1, 3, True), (2, 1, True)]
+
+
+def test_catalogue_cells_keep_their_text(spark, scratch):
+    path = f"{scratch}/sheet.csv"
+    with open(path, "w", newline="") as f:
+        f.write('Dataset , KHIS UID,Data Element Name,Other\n" a ",007,"two\nlines, ""quoted""",x\n,u2, N ,\n"",u2,N,\n')
+    rows = read_catalogue(spark, path).collect()
+    assert [tuple(r) for r in rows] == [(1, "007", 'two\nlines, "quoted"', " a "), (2, "u2", " N ", None), (3, "u2", "N", None)]
