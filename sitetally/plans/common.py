@@ -48,7 +48,7 @@ def ndw_fact_rows(spark: SparkSession, tables_dir: str, indicators: Sequence[str
     items = _fetched(Tables(spark, tables_dir).ndw_items, until)
     if indicators is not None:
         items = items.filter(F.col("indicator").isin(list(indicators)))
-    return ndw_rows(items, keep_request=keep_request)
+    return ndw_rows(items, ("request_id",) if keep_request else ())
 
 
 def rule_inputs(spark: SparkSession, tables_dir: str, rules: Sequence, until: Column | None = None) -> tuple[DataFrame | None, DataFrame | None]:

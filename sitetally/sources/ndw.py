@@ -72,8 +72,8 @@ def period_fields(items: DataFrame) -> DataFrame:
     return p.select("request_id", period.alias("period"), year.alias("year"), month.alias("month"))
 
 
-def ndw_rows(items: DataFrame, keep_request: bool = False) -> DataFrame:
-    """Typed NDW fact rows, one per item that parses as a JSON object, repeats kept."""
+def ndw_rows(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed NDW fact rows after the columns to ``keep``, one per item that is a JSON object, repeats kept."""
     p = parsed_items(items)
     v = F.col("_item")
     period = J.plain_text(v["period"])
@@ -89,6 +89,4 @@ def ndw_rows(items: DataFrame, keep_request: bool = False) -> DataFrame:
         F.lit(None).cast("string").alias("program"),
         F.col("indicator").alias("indicatorName"),
     ]
-    if keep_request:
-        cols = [F.col("request_id")] + cols
-    return p.select(*cols)
+    return p.select(*keep, *cols)
