@@ -58,7 +58,7 @@ def current_values(
     ``keep`` lists the columns returned (default: system, the five key columns, the measured fields
     and the arrival columns). The latest arrival of a key gives every non-key column; with a key
     shorter than five columns the option combos not in the key come from the first arrival instead.
-    Rows with a NULL key part are grouped with their own copies only (same batch_id and seq) and
+    Rows with a NULL key part are grouped with their own copies only (the same place in an arrival) and
     come back as many times as they were landed. ``order`` names the arrival columns: a time, then
     the columns that tell deliveries and their rows apart. ``with_id`` adds the stored-row id: the key's id,
     or for NULL-key rows an id of the delivery position and copy number.
@@ -75,7 +75,7 @@ def current_values(
     null_key = any_null(key)
     grouped = landed.groupBy(
         *partition,
-        F.when(null_key, F.struct(*order[1:])).alias("_null_row"),
+        F.when(null_key, F.struct(*order)).alias("_null_row"),
     ).agg(
         F.max(F.struct(*order, *rest)).alias("_last"),
         *([F.min(F.struct(*order, *fixed)).alias("_first")] if fixed else []),
@@ -98,7 +98,7 @@ def current_values(
         picked.append(
             F.when(
                 is_null_key,
-                row_id_of([F.col("system"), *[F.col("_last")[c] for c in order[1:]], F.col("_copy")]),
+                row_id_of([F.col("system"), F.unix_micros(F.col("_last")[order[0]]), *[F.col("_last")[c] for c in order[1:]], F.col("_copy")]),
             )
             .otherwise(row_id(partition))
             .alias("id")

@@ -104,8 +104,11 @@ def read_current(
     key: tuple[str, ...] = ("id",),
     order: tuple[str, ...] = ("fetched_at", "batch_id", "seq"),
 ) -> DataFrame:
-    """The stored table's current rows: for each key the latest by ``order``. NULLs in a key are equal."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    """The stored table's current rows: for each key the latest by ``order``. NULLs in a key are equal.
+
+    A key always lies in one partition, so a filter on ``_part`` reads and merges only the partitions it names.
+    """
+    w = Window.partitionBy(PARTITION_COLUMN, *key).orderBy(*[F.col(c).desc() for c in order])
     stored = read_table(spark, path)
     if stored is None:
         raise ValueError(f"no table at {path}")

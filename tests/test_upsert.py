@@ -142,3 +142,18 @@ def test_hot_key_and_large_copy_group_stay_exact(spark):
     assert plan.index("partial_max") > plan.index("Exchange hashpartitioning")
     summary = U.change_summary(landed).filter(F.col("batch_id") == 900).first()
     assert (summary["null_key"], summary["inserted"], summary["unchanged"]) == (300, 0, 0)
+
+
+def test_reading_one_period_touches_only_its_partition(spark, scratch):
+    rows = [row(1, i, 0, pe=p, value=str(i)) for i, p in enumerate(["202401", "202402", "202402", "odd"])]
+    load_values(spark, spark.createDataFrame(rows, SCHEMA), f"{scratch}/v")
+    one = read_current(spark, f"{scratch}/v").filter("_part = '202402'")
+    assert [r.value for r in one.collect()] == ["2"]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_part" in plan and "(_part" in plan.split("PartitionFilters")[1][:80]
+
+
+def test_rows_without_a_key_from_two_answers_of_a_batch_both_stay(spark):
+    rows = [row(1, 0, 0, aoc=None, value="1"), row(1, 0, 9, aoc=None, value="2")]
+    current = U.current_values(spark.createDataFrame(rows, SCHEMA), with_id=True)
+    assert sorted(r.value for r in current.collect()) == ["1", "2"] and current.select("id").distinct().count() == 2
