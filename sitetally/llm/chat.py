@@ -45,12 +45,20 @@ def text_parts(text: Column) -> Column:
     ).cast(PARTS)
 
 
-def _visit(part: Column) -> Column:
-    """What one part writes; parts of unknown kinds write their text."""
-    written = escape(F.coalesce(part["text"], F.lit("")))
-    for kind, placeholder in PLACEHOLDERS.items():
-        written = F.when(part["type"] == kind, F.lit(placeholder)).otherwise(written)
-    return written
+def _written(parts: Column) -> Column:
+    """What all parts write together; parts of unknown kinds write their text.
+
+    Texts that follow each other are escaped as one, as a control string could form where they meet.
+    """
+
+    def visit(so_far: Column, part: Column) -> Column:
+        placeholder = F.create_map(*[F.lit(x) for pair in PLACEHOLDERS.items() for x in pair])[part["type"]]
+        text = F.concat(so_far["text"], F.coalesce(part["text"], F.lit("")))
+        other = F.struct(F.concat(so_far["done"], escape(so_far["text"]), placeholder).alias("done"), F.lit("").alias("text"))
+        return F.when(placeholder.isNull(), F.struct(so_far["done"].alias("done"), text.alias("text"))).otherwise(other)
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda end: F.concat(end["done"], escape(end["text"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -70,7 +78,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     assistant content, in order) and attachments (turn, kind, ref, tokens, in order).
     """
     parts = F.coalesce("parts", F.array().cast(PARTS))
-    content = F.array_join(F.transform(parts, _visit), "")
+    content = _written(parts)
     attached = F.transform(
         F.filter(parts, lambda p: p["type"].isin(*PLACEHOLDERS)),
         lambda p: F.struct(F.col("turn").alias("turn"), p["type"].alias("kind"), p["ref"].alias("ref"), _tokens(p).alias("tokens")),

@@ -145,7 +145,7 @@ class _PageTree(HTMLParser):
             self.text.append(" ")
         if tag in VOID_TAGS and tag != "hr":
             return
-        if self.muted or tag in SKIPPED_PHRASES or tag in INLINE_TAGS and (self.unwanted(tag, attrs) or self.named(tag, attrs)):
+        if self.muted or tag in SKIPPED_PHRASES or tag in INLINE_TAGS and self.unwanted(tag, attrs):
             self.muted.append(tag)
             return
         if tag == "a":
@@ -210,6 +210,19 @@ def _block_points(node: _Node) -> float:
     return sum(1 + text.count(",") + min(len(text) / 100, 3) for _, text in node.blocks) if node.tag not in HEADINGS else 0.0
 
 
+def _keep_titles(tree: _PageTree) -> None:
+    """Forget the names of main headings in an article, and of boxes that hold nothing else, such as a banner."""
+    for node in tree.nodes:
+        up = node
+        while up is not None and up.tag not in ("article", "main"):
+            up = up.parent
+        if node.tag == "h1" and up is not None:
+            node.named = False
+            while node.parent is not up and len(node.parent.children) == 1 and not node.parent.blocks:
+                node = node.parent
+                node.named = False
+
+
 def _remove_named(tree: _PageTree) -> None:
     """Take out the parts that are named as something else, unless they have an article or most of the page's points.
 
@@ -272,6 +285,7 @@ def _blocks(node: _Node, path: set[_Node]) -> Iterator[tuple[int, str]]:
 
 
 def _article(tree: _PageTree) -> list[tuple[int, str]]:
+    _keep_titles(tree)
     _remove_named(tree)
     _pass_points(tree)
     scored = [(_score(node), -node.order, node) for node in tree.nodes if not node.skipped]

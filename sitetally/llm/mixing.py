@@ -137,4 +137,4 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     copies = mix_sources(docs).groupBy("doc_id", "source").agg(F.max("copies").alias("n"))
     copies = saved(copies.select(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source"), "n"))
     same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & F.col("source").eqNullSafe(F.col("mixed_source"))
-    return docs.join(join_side(copies), same).select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col("n"))).alias("_n")).drop("_n")
+    return docs.join(copies.hint("merge"), same).select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col("n"))).alias("_n")).drop("_n")

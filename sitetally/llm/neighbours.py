@@ -44,6 +44,14 @@ def _projection(size: int) -> np.ndarray:
     return np.random.default_rng(11).normal(size=(size, PROJECTED))
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors times powers of two that bring their largest components near 1, so that no square over- or underflows.
+
+    This changes no digit of a cosine.
+    """
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
@@ -147,7 +155,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     def build(key: tuple, held: pd.DataFrame) -> pd.DataFrame:
         held = held.sort_values("vec_id")
-        built = _Shard.build(held["vec_id"].to_numpy(np.int64), np.vstack(held["vector"]).astype(np.float64))
+        built = _Shard.build(held["vec_id"].to_numpy(np.int64), _scaled(np.vstack(held["vector"]).astype(np.float64)))
         return pd.DataFrame([{"size": key[0], "shard": key[1], **built.to_row()}])
 
     index = saved(
@@ -171,7 +179,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
             for row in b.itertuples():
                 shard = _Shard.from_row(row)
                 for q in row.asked:
-                    ids, scores = shard.nearest(q["vec_id"], np.asarray(q["vector"]), k)
+                    ids, scores = shard.nearest(q["vec_id"], _scaled(np.asarray(q["vector"], np.float64)[None])[0], k)
                     yield pd.DataFrame({"query_id": q["vec_id"], "vec_id": ids, "score": scores})
 
     found = meetings.select("ids", "vectors", "points", "ends", "asked").mapInPandas(search, "query_id long, vec_id long, score double")

@@ -162,4 +162,4 @@ def without_near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
     groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), max_bits)
     dropped = saved(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id._row").alias("copy")))
-    return rows.join(join_side(dropped), F.col("_row") == F.col("copy"), "left_anti").drop("_row")
+    return rows.join(dropped.hint("merge"), F.col("_row") == F.col("copy"), "left_anti").drop("_row")

@@ -5,9 +5,13 @@ from sitetally.llm import decontaminate
 WORDS = [f"w{i}" for i in range(500)]
 
 
-def _shingles(text):
-    w = (text or "").lower().replace(".", " ").split()
-    return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+def _words(text):
+    return (text or "").lower().replace(".", " ").split()
+
+
+def _shingles(text, item):
+    w, n = _words(text), min(5, len(_words(item)))
+    return {tuple(w[i : i + n]) for i in range(len(w) - n + 1)} if n else set()
 
 
 def test_matches_brute_force(spark):
@@ -19,13 +23,13 @@ def test_matches_brute_force(spark):
         words[len(words) // 3] = "changed" if i % 4 else words[len(words) // 3]
         docs.append((100 + i, docs[i][1] + " " + " ".join(words) + ". " + docs[i + 1][1]))
     expected = {
-        (d, i): len(_shingles(t) & _shingles(x)) / len(_shingles(x))
-        for d, t in docs for i, x in items if _shingles(x) and len(_shingles(t) & _shingles(x)) >= 0.8 * len(_shingles(x))
+        (d, i): len(_shingles(t, x) & _shingles(x, x)) / len(_shingles(x, x))
+        for d, t in docs for i, x in items if _shingles(x, x) and len(_shingles(t, x) & _shingles(x, x)) >= 0.8 * len(_shingles(x, x))
     }
     frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.containment for r in decontaminate.contained_items(*frames).collect()}
-    assert got == expected and len(got) > 10 and (92, 98) in got
-    assert {r.doc_id for r in decontaminate.without_leaks(*frames).collect()} == {d for d, _ in docs} - {d for d, _ in expected}
+    assert got == expected and len(got) > 10 and {(92, 98), (93, 98)} <= got.keys()
+    assert {r.doc_id for r in decontaminate.without_leaks(*frames).collect()} == {d for d, _ in docs} - {d for d, i in expected if i != 98}
 
 
 def test_only_the_leaking_row_goes(spark):

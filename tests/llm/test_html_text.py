@@ -49,3 +49,12 @@ def test_names_of_layouts_and_topics():
         f"<article>{body}</article><div class='comments'>{body * 3}</div>",
     ):
         assert extract_main_text(f"<body>{page}<div>One stray line.</div></body>").split("\n\n") == parts, page
+
+
+def test_inline_names_and_titles_in_banners_lose_no_words():
+    page = (
+        "<body><div class='menu'><h1>Site</h1></div><article><div class='header-banner'><h1 class='share'>The title</h1></div>"
+        "<p>The market <span class='share'>share</span> rose.</p><pre>x = 1 <span class='hljs-comment'># note</span></pre>"
+        "<div class='related'><h3>More</h3><p>Other news, and more of it</p></div></article></body>"
+    )
+    assert extract_main_text(page) == "The title\n\nThe market share rose.\n\nx = 1 # note"

@@ -30,3 +30,10 @@ def test_few_candidates(spark):
     got = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 0")).collect()
     assert [(r.vec_id, round(r.score, 6)) for r in got] == [(1, 0.707107)]
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).isEmpty()
+
+
+def test_very_large_and_very_small_vectors(spark):
+    rows = [(0, [1.0, 1.0]), (1, [1e200, 0.0]), (2, [1e-200, 1e-200]), (3, [0.0, 5e-324]), (4, [-1e308, -1e308])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 0")).collect()
+    assert sorted((r.vec_id, round(r.score, 9)) for r in got) == [(1, 0.707106781), (2, 1.0), (3, 0.707106781), (4, -1.0)]
