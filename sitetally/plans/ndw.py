@@ -10,7 +10,7 @@ from sitetally.operators import ndw as N
 from sitetally.operators import site_names
 from sitetally.operators.quality import missing_months
 from sitetally.plans.common import NDW_ROWS_SQL, ndw_fact_rows
-from sitetally.sinks.tables import new_table_path, read_latest, replace_table
+from sitetally.sinks.tables import new_table_path, read_latest, replace_table, work_root
 from sitetally.sources import ndw as S
 from sitetally.sources.tables import Tables
 

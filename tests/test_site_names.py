@@ -76,3 +76,11 @@ def test_every_name_within_the_edits_is_found(spark):
         spark.createDataFrame(tree, "id string, parent_id string, level int, name string"),
     ).collect()
     assert len(got) == len(want) > 200 and {tuple(x) for x in got} == want
+
+
+def test_landed_items_are_matched_and_counted_once(spark, odd):
+    from sitetally.plans import ndw
+
+    got = ndw.ndw_site_name_match(spark, odd)
+    lacking = ndw.read_indicator_extract(spark, odd).filter("siteCode IS NULL").count()
+    assert got.agg({"items": "sum"}).first()[0] == lacking > 0
