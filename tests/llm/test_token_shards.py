@@ -1,4 +1,3 @@
-import os
 import zlib
 
 import numpy as np
