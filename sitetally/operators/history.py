@@ -112,7 +112,8 @@ def versions_during_runs(requests: DataFrame, versions: DataFrame, tree: DataFra
     ``requests`` has request_id, dx, period, ou_root, start_date and end_date, the last day included.
     ``versions`` comes from ``value_history``. Requests and versions of an element, period and area meet by
     time bins, so those that cover long spans are dealt out over several tasks. A pair is kept in the bin
-    in which the later of the two begins, so no pair comes twice.
+    in which the later of the two begins, so no pair comes twice. Versions of elements and periods that no
+    request covers are dropped first; these pairs are at most the catalogue times the months of the runs.
     """
     covered = requests.select(
         "request_id", "period", "ou_root", F.explode(F.array_distinct(F.split("dx", ";"))).alias("dataElement"),
@@ -132,14 +133,18 @@ def versions_during_runs(requests: DataFrame, versions: DataFrame, tree: DataFra
     areas = facility_areas(tree.filter(F.col("system") == "KHIS")).join(requests.select(F.col("ou_root").alias("area_id")).distinct(), "area_id")
     begins = F.unix_micros("valid_from")
     ends = F.coalesce(F.unix_micros("valid_to"), F.greatest(F.lit(last), begins + 1))
+    asked = F.broadcast(covered.select("dataElement", "period").distinct())
     in_force = (
-        versions.filter((F.col("system") == "KHIS") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
+        versions.join(asked, ["dataElement", "period"], "left_semi")
+        .filter((F.col("system") == "KHIS") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
         .withColumns({"begins": begins, "ends": ends})
         .filter((F.col("begins") < F.lit(last)) & (F.col("ends") > F.lit(first)))
         .join(areas.select(F.col("facility").alias("orgUnit"), F.col("area_id").alias("ou_root")), "orgUnit")
         .withColumn("bin", F.explode(bins(F.col("begins"), F.col("ends"))))
     )
-    runs = covered.withColumn("bin", F.explode(bins(F.col("start"), F.col("end"))))
+    # Spark takes the runs for as small as the requests, though each has a row for every element and bin. So
+    # they are merged, never broadcast.
+    runs = covered.withColumn("bin", F.explode(bins(F.col("start"), F.col("end")))).hint("merge")
     meeting = bin_of(F.greatest("begins", "start"))
     return (
         in_force.join(runs, ["dataElement", "period", "ou_root", "bin"])

@@ -8,6 +8,7 @@ from collections import Counter
 
 from sitetally.operators import history
 from sitetally.operators.upsert import VALUE_COLUMNS
+from sitetally.plans import history as jobs
 
 VALUES = (
     "system string, orgUnit string, dataElement string, period string, categoryOptionCombo string, attributeOptionCombo string, "
@@ -98,3 +99,9 @@ def test_no_requests_no_versions(spark):
     versions = spark.createDataFrame([], VALUES + ", version int, valid_from timestamp, valid_to timestamp")
     tree = spark.createDataFrame([], "id string, system string, name string, parent_id string, level int")
     assert history.versions_during_runs(empty, versions, tree).isEmpty()
+
+
+def test_runs_are_never_broadcast(spark, small, capsys):
+    jobs.versions_during_runs(spark, small).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "bin#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
