@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+from pyarrow import parquet
+from pyspark.sql import functions as F
+
+from sitetally.sources import fetch
 from sitetally.sources import payloads as P
 from sitetally.sources.catalogue import read_catalogue
 from sitetally.sources.fetch import fetch_payloads
@@ -138,3 +144,13 @@ def test_catalogue_cells_keep_their_text(spark, scratch):
         f.write('Dataset , KHIS UID,Data Element Name,Other\n" a ",007,"two\nlines, ""quoted""",x\n,u2, N ,\n"",u2,N,\n')
     rows = read_catalogue(spark, path).collect()
     assert [tuple(r) for r in rows] == [(1, "007", 'two\nlines, "quoted"', " a "), (2, "u2", " N ", None), (3, "u2", "N", None)]
+
+
+def test_large_bodies_are_stored_in_small_row_groups(spark, scratch):
+    # Bodies of 128,000 characters that hardly compress, made up for the test.
+    body = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda k: F.sha2(F.concat("id", F.lit("-"), k), 256)), "")
+    landed = fetch.land_payloads(spark, spark.range(0, 600, 1, 1).select("id", body.alias("body")), f"{scratch}/bodies")
+    assert landed.count() == 600
+    (file,) = Path(f"{scratch}/bodies").glob("*.parquet")
+    groups = parquet.ParquetFile(file).metadata
+    assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= 200
