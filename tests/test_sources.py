@@ -154,3 +154,8 @@ def test_large_bodies_are_stored_in_small_row_groups(spark, scratch):
     (file,) = Path(f"{scratch}/bodies").glob("*.parquet")
     groups = parquet.ParquetFile(file).metadata
     assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= 200
+
+
+def test_fetched_bodies_are_passed_on_in_small_frames():
+    rows = ({"body": "x" * 750_000} for _ in range(40))
+    assert max(frame["body"].str.len().sum() for frame in fetch._small_frames(rows, ["body"])) < 5_000_000
