@@ -2,7 +2,8 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
 from sitetally.llm import token_shards
 from sitetally.llm.jobs import tokenizer_file
@@ -31,3 +32,35 @@ def test_round_trip(spark):
         assert (got[i].start, got[i].n_tokens, got[i].ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert token_shards.tokenized_documents(docs.limit(0), tokenizer_file()).isEmpty()
+
+
+def encoder_of(tokenizer):
+    return token_shards._Encoder(tokenizer.to_str(), token_shards._piece_pattern(tokenizer))
+
+
+def ids_of(tokenizer, text):
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+
+
+def test_words_share_the_ids_of_their_pieces():
+    encoder = encoder_of(Tokenizer.from_file(tokenizer_file()))
+    encoder.encode_text("a stone, stone. stone's stone7 stone;\nstone")
+    assert set(encoder) == {"a", " stone", ",", ".", "'s", "7", ";", "\n", "stone"}
+
+
+def test_every_character_is_encoded_as_by_the_tokenizer():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = encoder_of(tokenizer)
+    codes = [x for x in (*range(0x20000), *range(0xE0000, 0xE0200)) if not 0xD800 <= x < 0xE000]
+    for i in range(0, len(codes), 500):
+        text = "".join(f"a{x}b 1{x}2 !{x}? {x}{x}  {x}'s" for x in map(chr, codes[i : i + 500]))
+        assert encoder.encode_text(text) == ids_of(tokenizer, text), hex(codes[i])
+
+
+def test_tokenizer_with_other_pieces():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    cut = Split(Regex(r" ?\w{1,3}| ?[^\s\w]+|\s+(?!\S)|\s+"), "isolated")
+    tokenizer.pre_tokenizer = Sequence([cut, ByteLevel(add_prefix_space=False, use_regex=False)])
+    encoder = encoder_of(tokenizer)
+    for text in (*filter(None, TEXTS), "seven stones, 12345 of them"):
+        assert encoder.encode_text(text) == ids_of(tokenizer, text)
